@@ -22,12 +22,18 @@ def model_frame(
 def feature_values(
     frame: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row and feature, as ``feature`` and a double ``value``, nulls included.
+    """One row per row and feature: its position as ``feature``, and a double ``value`` or null.
 
-    In this shape a single small aggregate serves any number of features.
+    In this shape a single small aggregate serves any number of features. Positions hash much
+    faster than names; ``name_features`` puts the names back afterwards.
     """
-    doubles = frame.selectExpr(*keep, *(f"double({name}) AS {name}" for name in features))
-    return doubles.unpivot(list(keep), list(features), "feature", "value")
+    values = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
+    return frame.select(*keep, F.posexplode(values).alias("feature", "value"))
+
+
+def name_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace each position in ``feature`` by the feature's name."""
+    return rows.withColumn("feature", F.lit(list(features))[F.col("feature")])
 
 
 def split_summary(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.ml.frame import feature_values
+from matchform.ml.frame import feature_values, name_features
 from matchform.ml.stages import FEATURE_VECTOR, FeaturePreparer
 from matchform.ml.statistics import value_moments
 from matchform.operators.roc import roc_auc
@@ -22,7 +22,7 @@ _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def feature_profile(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Gaps and spread per feature and split, and the mean's drift in training deviations."""
     values = feature_values(frame, features, keep=["split"])
-    profile = values.groupBy("feature", "split").agg(*value_moments())
+    profile = name_features(values.groupBy("feature", "split").agg(*value_moments()), features)
     varies_in_training = in_split(TRAIN) & (F.col("min_value") < F.col("max_value"))
     train_mean, train_std_dev = (
         F.max(F.when(varies_in_training, F.col(name))).over(Window.partitionBy("feature"))
@@ -35,7 +35,7 @@ def feature_auc(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     """The exact AUC of each feature on its own, per split. Below 0.5 it favours the away team."""
     labelled = frame.withColumnRenamed(LABEL, "label")
     values = feature_values(labelled, features, keep=["split", "label"])
-    return roc_auc(values, ["feature", "split"], score="value")
+    return name_features(roc_auc(values, ["feature", "split"], score="value"), features)
 
 
 def approx_quartiles(
@@ -45,11 +45,10 @@ def approx_quartiles(
     quartiles = F.percentile_approx("value", list(_QUARTILES.values()), accuracy)
     estimates = [quartiles[index].alias(name) for index, name in enumerate(_QUARTILES)]
     # One null per feature keeps it in the result even when there are no rows at all.
-    roster = literal_table(
-        rows.sparkSession, {"feature": "string", "value": "double"}, [(f, None) for f in features]
-    )
-    values = feature_values(rows, features).unionByName(roster)
-    return values.groupBy("feature").agg(F.count("value").alias("values_n"), *estimates)
+    roster = rows.sparkSession.range(len(features)).select(F.col("id").cast("int").alias("feature"))
+    values = feature_values(rows, features).unionByName(roster, allowMissingColumns=True)
+    summary = values.groupBy("feature").agg(F.count("value").alias("values_n"), *estimates)
+    return name_features(summary, features)
 
 
 def feature_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

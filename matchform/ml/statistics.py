@@ -1,20 +1,18 @@
 """Each feature's exact median, and its mean and scale once gaps are filled with that median."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from math import inf, sqrt
+from math import inf, isfinite, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.ml.frame import feature_values
+from matchform.ml.frame import feature_values, name_features
 from matchform.operators.quantiles import medians_from_counts
 from matchform.schemas import FEATURES
 from matchform.sources.literal import literal_table
 
-# The sketch errs by at most 1 / accuracy in rank, so these two quantiles enclose the median.
-_SKETCH_ACCURACY = 1_000
-_AROUND_MEDIAN = [0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY]
+_SKETCH_ACCURACY = 2_000
 
 
 class FeatureStatistics(NamedTuple):
@@ -41,36 +39,54 @@ def value_moments() -> list[Column]:
     ]
 
 
-def learn_statistics(rows: DataFrame, features: Sequence[str] = FEATURES) -> Statistics:
-    """The statistics of all features from two passes over ``rows``.
+def learn_statistics(
+    rows: DataFrame, features: Sequence[str] = FEATURES, bracket_deviations: float = 5.0
+) -> Statistics:
+    """The exact statistics of all features, from two passes over ``rows``.
 
-    The first pass takes the moments and brackets each median with a sketch. The second counts
-    the values inside the bracket and pools all others, so under 1% of them are shuffled.
+    As in Floyd and Rivest's selection (1975), the first pass brackets each median from a sample.
+    The second counts every value inside the bracket and pools those on either side, so that few
+    distinct values are shuffled. Should a median lie outside its bracket, which is
+    ``bracket_deviations`` standard errors wide each way, the count is repeated without pooling.
     """
-    values = feature_values(rows, features)
-    bracket = F.percentile_approx("value", _AROUND_MEDIAN, _SKETCH_ACCURACY).alias("bracket")
-    moments = values.groupBy("feature").agg(*value_moments(), bracket).collect()
-
-    brackets = literal_table(
-        rows.sparkSession,
-        {"feature": "string", "low": "double", "high": "double"},
-        [(row.feature, *row.bracket) for row in moments if row.bracket],
+    rows_n = max(rows.count(), 1)
+    sample_n = rows_n ** (2 / 3)
+    reach = min(bracket_deviations / (2 * sqrt(sample_n)) + 1 / _SKETCH_ACCURACY, 0.5)
+    sampled = F.when(F.col("draw") < sample_n / rows_n, F.col("value"))
+    bracket = F.percentile_approx(sampled, [0.5 - reach, 0.5 + reach], _SKETCH_ACCURACY)
+    moments = (
+        feature_values(rows.withColumn("draw", F.rand(seed=0)), features, keep=["draw"])
+        .groupBy("feature")
+        .agg(*value_moments(), bracket.alias("bracket"))
+        .transform(name_features, features)
+        .collect()
     )
-    value = F.col("value")
-    pooled = F.when(value < F.col("low"), -inf).when(value > F.col("high"), inf).otherwise(value)
-    counts = (
-        values.where(value.isNotNull())
-        .join(F.broadcast(brackets), "feature")
-        .groupBy("feature", pooled.alias("value"))
-        .count()
-    )
-    medians = dict(medians_from_counts(counts, ["feature"]).collect())
+
+    medians = _medians(rows, {row.feature: row.bracket or (-inf, inf) for row in moments})
+    missed = [name for name, median in medians.items() if not isfinite(median)]
+    medians |= _medians(rows, dict.fromkeys(missed, (-inf, inf)))
     return {
         name: _after_filling((row for row in moments if row.feature == name), medians.get(name))
         for name in features
     }
 
 
+def _medians(rows: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, float]:
+    """The median of each feature that has values; not finite if it lies outside its bracket."""
+    if not brackets:
+        return {}
+    features = list(brackets)
+    pooled = rows.selectExpr(
+        *(
+            f"CASE WHEN {name} < double('{low!r}') THEN double('-inf') "
+            f"WHEN {name} > double('{high!r}') THEN double('inf') ELSE {name} END AS {name}"
+            for name, (low, high) in brackets.items()
+        )
+    )
+    counts = feature_values(pooled, features).dropna().groupBy("feature", "value").count()
+    return dict(name_features(medians_from_counts(counts, ["feature"]), features).collect())
+
+
 def learn_statistics_before(
     rows: DataFrame, seasons: Sequence[int], features: Sequence[str] = FEATURES
 ) -> dict[int, Statistics]:
@@ -79,12 +95,12 @@ def learn_statistics_before(
     They serve to score ``rows`` themselves, so only features with gaps there get a median.
     """
     by_season = feature_values(rows, features, keep=["season"]).groupBy("feature", "season")
-    moments = by_season.agg(*value_moments()).collect()
+    moments = name_features(by_season.agg(*value_moments()), features).collect()
     medians = {}
     if with_gaps := sorted({row.feature for row in moments if row.missing_n}):
         counts = (
             feature_values(rows, with_gaps, keep=["season"])
-            .where(F.col("value").isNotNull())
+            .dropna()
             .groupBy("feature", "season", "value")
             .count()
             .withColumn("before", F.explode(F.lit(list(seasons))))
@@ -92,8 +108,8 @@ def learn_statistics_before(
             .groupBy("before", "feature", "value")
             .agg(F.sum("count").alias("count"))
         )
-        found = medians_from_counts(counts, ["before", "feature"]).collect()
-        medians = {(season, name): median for season, name, median in found}
+        found = name_features(medians_from_counts(counts, ["before", "feature"]), with_gaps)
+        medians = {(season, name): median for season, name, median in found.collect()}
 
     def before(season: int, name: str) -> FeatureStatistics:
         parts = (row for row in moments if row.feature == name and row.season < season)

@@ -36,7 +36,9 @@ def attach_form(games: DataFrame, team_games: DataFrame, key: str = "game_id") -
         name: F.col(f"home_{feature}") - F.col(f"away_{feature}")
         for name, feature in MATCHUP_DIFFERENCES.items()
     }
-    return games.join(side_features(team_games, key), key, "left").withColumns(differences)
+    # Both sides have a row per game, so neither should be broadcast however well it compresses.
+    form = side_features(team_games, key).hint("merge")
+    return games.join(form, key, "left").withColumns(differences)
 
 
 def build_matchups(games: DataFrame, team_games: DataFrame) -> DataFrame:

@@ -93,13 +93,13 @@ def _form_before_fixture(side: str) -> str:
         coalesce(avg(win), 0.5) AS {side}_pregame_win_pct,
         coalesce(avg(points_for), 0) AS {side}_pregame_points_for_pg,
         coalesce(avg(points_against), 0) AS {side}_pregame_points_against_pg,
-        coalesce(avg(margin), 0) AS {side}_pregame_point_diff_pg,
+        coalesce(avg(points_for) - avg(points_against), 0) AS {side}_pregame_point_diff_pg,
         coalesce(avg(win) FILTER (age <= 3), 0.5) AS {side}_pregame_last3_win_pct,
-        coalesce(avg(margin) FILTER (age <= 3), 0) AS {side}_pregame_last3_point_diff_pg,
+        coalesce(avg(points_for) FILTER (age <= 3) - avg(points_against) FILTER (age <= 3), 0)
+            AS {side}_pregame_last3_point_diff_pg,
         CAST(coalesce(max(days_ago) FILTER (age = 1), 7) AS INTEGER) AS {side}_days_rest_calc
     FROM (
-        SELECT *, CAST(points_for AS BIGINT) - points_against AS margin,
-               row_number() OVER (PARTITION BY fixture ORDER BY {_NEWEST_FIRST}) AS age
+        SELECT *, row_number() OVER (PARTITION BY fixture ORDER BY {_NEWEST_FIRST}) AS age
         FROM (
             SELECT u.game_id AS fixture, u.gameday - t.gameday AS days_ago, t.*
             FROM upcoming u

@@ -1,12 +1,17 @@
-"""Comparing tables regardless of row order."""
+"""Comparing tables regardless of row order, and looking at plans."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | pd.DataFrame
+
 INPUTS = (
     "schedules_raw",
     "teams_raw",
@@ -28,9 +33,13 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
-) -> None:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows. Only doubles may differ, by ``tolerance``."""
     actual, expected = _in_order(actual), _in_order(expected)
     assert _columns(actual) == _columns(expected)
@@ -48,8 +57,8 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
 
-def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+def _in_order(rows: Rows) -> pa.Table:
     """Sorted by the exact columns first, so that tiny differences cannot reorder rows."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = rows.toArrow() if isinstance(rows, DataFrame) else pa.table(rows)
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
