@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchform.functions.scoring import predicted_class
 from matchform.operators.roc import area_under_curve, count_scores, rank_scores
+from matchform.sources.scratch import stage
 
 _BOUNDS = ("accuracy_low", "accuracy_high", "auc_below", "auc_above")
 
@@ -46,6 +47,7 @@ def bootstrap_intervals(
         (correct / games).alias("accuracy"),
         area_under_curve().alias("auc"),
     )
+    exact = stage(exact)
     bands = _score_bands(ranked.join(exact, list(keys)), keys, bands_per_class)
     bounds = _resample(bands, keys, coverage, resamples, seed)
 

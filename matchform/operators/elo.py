@@ -58,7 +58,8 @@ def elo_ratings(
     )
     result = ((F.signum(home_margin()) + 1) / 2).alias("result")
     fixtures = games.select(*_WEEK, "game_id", "home_team", "away_team", result)
-    fixtures = stage(fixtures.join(F.broadcast(calendar), _WEEK), partition_by="step")
+    fixtures = fixtures.join(F.broadcast(calendar), _WEEK).hint("rebalance", "step")
+    fixtures = stage(fixtures, partition_by="step")
 
     ratings, played = literal_table(spark, _RATINGS), []
     for step, weeks in enumerate(steps):

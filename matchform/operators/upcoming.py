@@ -15,6 +15,7 @@ from matchform.functions.games import game_order, has_result
 from matchform.operators.games import latest_listings
 from matchform.operators.history import career_increments, form_from_totals, stack_sides
 from matchform.operators.lookback import Latest, Previous, Total, look_back
+from matchform.operators.lookup import join_lookup
 from matchform.operators.matchups import attach_form
 from matchform.schemas import FEATURES, FIXTURE, GAME_CALENDAR, GAMES
 from matchform.seasons import SEASONS
@@ -63,7 +64,7 @@ def attach_form_as_of(fixtures: DataFrame, records: DataFrame, key: str = "game_
     asking = stack_sides(fixtures, keep=[F.col(key).alias("fixture")]).select(
         "fixture", "is_home", "team_id", *GAME_CALENDAR
     )
-    relevant = records.join(asking.select("team_id").distinct(), "team_id", "left_semi")
+    relevant = join_lookup(records, asking.select("team_id").distinct(), ["team_id"], "left_semi")
     timeline = stage(relevant.unionByName(asking, allowMissingColumns=True))
     is_fixture = F.col("fixture").isNotNull()
 
@@ -72,11 +73,10 @@ def attach_form_as_of(fixtures: DataFrame, records: DataFrame, key: str = "game_
         .join(timeline.where(is_fixture).select(_SIDE_KEY).distinct(), _SIDE_KEY, "left_semi")
         .select(*_SIDE_KEY, F.col("record").alias("own"))
     )
-    order = [*game_order(), "fixture"]
+    before = {"before": Latest(F.col("record"))}
+    answered = look_back(timeline, ["team_id"], [*game_order(), "fixture"], before)
     sides = (
-        look_back(timeline, ["team_id"], order, {"before": Latest(F.col("record"))})
-        .where(is_fixture)
-        .join(own_results, _SIDE_KEY, "left")
+        join_lookup(answered.where(is_fixture), own_results, _SIDE_KEY, "left")
         .withColumns(_totals_without(F.col("own"), F.col("before")))
         .withColumns({**form_from_totals(), key: F.col("fixture")})
     )

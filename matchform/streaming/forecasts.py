@@ -72,7 +72,7 @@ class ForecastResults(StreamingJob):
     name = "forecast_results"
 
     horizon_days: int = 7
-    lanes: int = 4
+    lanes: int = 8
 
     def writer(self) -> DataStreamWriter:
         issued, reported = F.col("issued_at"), F.col("updated_at")

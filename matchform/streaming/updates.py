@@ -74,7 +74,7 @@ class TeamForm(StreamingJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """The scores are merged last, so a replayed batch still sees whose games it replaces."""
         changes = game_changes(updates, self.seasons).select(*self.scores.schema, REMOVED)
-        changes = stage(changes)
+        changes = stage(self.scores.deciding(changes))
         replaced = self.scores.read().join(changes, "game_id", "left_semi")
         affected = replaced.unionByName(changes.drop(REMOVED))
         teams = stage(stack_sides(affected).select("team_id").distinct())
