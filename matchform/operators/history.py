@@ -17,6 +17,13 @@ from matchform.operators.per_key import last_per_key
 from matchform.schemas import FORM, SIDE, TEAM_GAMES
 from matchform.sources.scratch import stage
 
+# Each total over a team's recent games, with the column of a side that it adds up.
+RECENT_TOTALS = {
+    "recent_wins": "win",
+    "recent_points_for": "points_for",
+    "recent_points_against": "points_against",
+}
+
 
 def with_both_sides(games: DataFrame) -> DataFrame:
     """Each row twice, with ``is_home`` 1 and 0."""
@@ -59,8 +66,7 @@ def career_increments() -> dict[str, Column]:
 def form_from_totals() -> dict[str, Column]:
     """The remaining form features of a row that holds its team's totals before the game.
 
-    Those are the ``career_increments`` totals, ``recent_wins``, ``recent_points_for``,
-    ``recent_points_against`` and ``previous_gameday``.
+    Those are the totals of ``career_increments``, the ``RECENT_TOTALS`` and ``previous_gameday``.
     """
     games = F.col("games_played_before")
     scored, allowed = "cum_points_for_before", "cum_points_against_before"
@@ -83,9 +89,7 @@ def form_from_totals() -> dict[str, Column]:
 def _add_form(sides: DataFrame, keys: Sequence[str], increments: Mapping[str, Column]) -> DataFrame:
     measures = {
         **{name: Total(increment) for name, increment in increments.items()},
-        "recent_wins": RecentTotal(F.col("win"), RECENT_GAMES),
-        "recent_points_for": RecentTotal(F.col("points_for"), RECENT_GAMES),
-        "recent_points_against": RecentTotal(F.col("points_against"), RECENT_GAMES),
+        **{name: RecentTotal(F.col(of), RECENT_GAMES) for name, of in RECENT_TOTALS.items()},
         "previous_gameday": Previous(F.col("gameday")),
     }
     return look_back(sides, keys, game_order(), measures).withColumns(form_from_totals())

@@ -5,20 +5,19 @@ that plays in a third of all games, or one model's billions of scores. ``look_ba
 groups into slices, runs the window per slice and repairs the seams exactly:
 
 * a measure that reaches back a few rows sees them as copies lent by the previous slice;
-* a measure that reaches back to the start is combined with an opening value, computed from one
-  summary row per slice.
+* a running total starts from an opening balance, computed from one summary row per slice.
 
 When no group is oversized, the plan is a single plain window.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.operators.per_key import last_per_key
-from matchform.operators.slicing import Slicing, plan_slicing
+from matchform.operators.slicing import plan_slicing
 
 _SLICE, _LENT, _OPENING, _OPENING_OF = "_slice", "_lent", "_opening", "_opening_of"
 
@@ -31,30 +30,7 @@ class Total:
 
     def over(self, window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(self.value).over(earlier), F.lit(0))
-
-    def of_slice(self, position: Column) -> Column:
-        return F.sum(self.value)
-
-    def combine(self, opening: Column, within_slice: Column) -> Column:
-        return F.coalesce(opening, F.lit(0)) + within_slice
-
-
-@dataclass(frozen=True)
-class Latest:
-    """The last non-null value among all earlier rows."""
-
-    value: Column
-
-    def over(self, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(self.value, ignorenulls=True).over(earlier)
-
-    def of_slice(self, position: Column) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
-
-    def combine(self, opening: Column, within_slice: Column) -> Column:
-        return F.coalesce(within_slice, opening)
+        return F.zeroifnull(F.sum(self.value).over(earlier))
 
 
 @dataclass(frozen=True)
@@ -65,7 +41,7 @@ class RecentTotal:
     reach: int
 
     def over(self, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(self.value).over(window.rowsBetween(-self.reach, -1)), F.lit(0))
+        return F.zeroifnull(F.sum(self.value).over(window.rowsBetween(-self.reach, -1)))
 
 
 @dataclass(frozen=True)
@@ -79,9 +55,7 @@ class Previous:
         return F.lag(self.value, self.reach).over(window)
 
 
-Cumulative = Total | Latest
-Nearby = RecentTotal | Previous
-Measure = Cumulative | Nearby
+Measure = Total | RecentTotal | Previous
 
 
 def look_back(
@@ -95,57 +69,51 @@ def look_back(
     ``order`` is ascending and must be unique within a group. ``rows`` is counted and sampled
     while planning, so pass a stored or staged table rather than a costly computation.
     """
-    reach = max((m.reach for m in measures.values() if isinstance(m, Nearby)), default=0)
+    summed = {name: m.value for name, m in measures.items() if isinstance(m, Total)}
+    reach = max((m.reach for name, m in measures.items() if name not in summed), default=0)
     slicing = plan_slicing(rows, keys, order, min_length=reach)
     if slicing is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
+        return _measure(rows, keys, order, measures)
 
     slice_keys = [*keys, _SLICE]
     sliced = rows.withColumns({_SLICE: slicing.slice_no, _LENT: F.lit(False)})
     oversized = sliced.where(slicing.is_sliced)
     if reach:
-        lent = last_per_key(oversized, slice_keys, order, reach)
-        sliced = sliced.unionByName(
-            lent.withColumns({_SLICE: F.col(_SLICE) + 1, _LENT: F.lit(True)})
-        )
+        tails = last_per_key(oversized, slice_keys, order, reach)
+        lent = tails.withColumns({_SLICE: F.col(_SLICE) + 1, _LENT: F.lit(True)})
+        sliced = sliced.unionByName(lent)
 
     is_own = ~F.col(_LENT)
-    cumulative = {
-        name: replace(measure, value=F.when(is_own, measure.value))
-        for name, measure in measures.items()
-        if isinstance(measure, Cumulative)
-    }
-    window = Window.partitionBy(*slice_keys).orderBy(*order)
-    measured = sliced.withColumns(
-        {name: measure.over(window) for name, measure in {**measures, **cumulative}.items()}
-    ).where(is_own)
-
-    if cumulative:
+    own_totals = {name: Total(F.when(is_own, value)) for name, value in summed.items()}
+    measured = _measure(sliced, slice_keys, order, {**measures, **own_totals}).where(is_own)
+    if summed:
         # There is one opening per slice, and plan_slicing bounds the number of slices.
-        openings = F.broadcast(_openings(oversized, keys, slicing, cumulative))
+        openings = F.broadcast(_opening_balances(oversized, keys, summed))
         measured = measured.join(openings, F.struct(*slice_keys) == F.col(_OPENING_OF), "left")
         measured = measured.withColumns(
-            {
-                name: measure.combine(F.col(_OPENING)[name], F.col(name))
-                for name, measure in cumulative.items()
-            }
+            {name: F.zeroifnull(F.col(_OPENING)[name]) + F.col(name) for name in summed}
         )
     return measured.drop(_SLICE, _LENT, _OPENING, _OPENING_OF)
 
 
-def _openings(
-    oversized: DataFrame, keys: Sequence[str], slicing: Slicing, measures: Mapping[str, Cumulative]
+def _measure(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
+
+
+def _opening_balances(
+    oversized: DataFrame, keys: Sequence[str], summed: Mapping[str, Column]
 ) -> DataFrame:
-    """For each slice, the measures over all earlier slices of its group."""
-    summaries = oversized.groupBy(*keys, _SLICE).agg(
-        *(measure.of_slice(slicing.position).alias(name) for name, measure in measures.items())
+    """For each slice, the totals over all earlier slices of its group."""
+    per_slice = oversized.groupBy(*keys, _SLICE).agg(
+        *(F.sum(value).alias(name) for name, value in summed.items())
     )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    opening = [
-        replace(measure, value=F.col(name)).over(slices).alias(name)
-        for name, measure in measures.items()
-    ]
-    return summaries.select(
-        F.struct(*keys, _SLICE).alias(_OPENING_OF), F.struct(*opening).alias(_OPENING)
+    earlier = _measure(per_slice, keys, [_SLICE], {name: Total(F.col(name)) for name in summed})
+    return earlier.select(
+        F.struct(*keys, _SLICE).alias(_OPENING_OF), F.struct(*summed).alias(_OPENING)
     )

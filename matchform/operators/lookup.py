@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from matchform.sources.scratch import stage
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join ``rows`` to a computed ``lookup`` in a way that lets Spark deal with a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregate on the join keys does not. Staged, the lookup also has an exact size, so Spark
     broadcasts it when it is small without first shuffling ``rows``.
     """
-    return rows.join(stage(lookup), list(keys), how)
+    return rows.join(stage(lookup), list(keys))

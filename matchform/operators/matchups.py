@@ -2,43 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.games import home_win
 from matchform.schemas import LABEL, MATCHUP_DIFFERENCES, MATCHUP_FORM
 
-_IS_HOME = {"home": 1, "away": 0}
-
 
 def side_features(
-    team_games: DataFrame,
-    key: str = "game_id",
-    features: Sequence[str] = MATCHUP_FORM,
-    sides: Sequence[str] = ("home", "away"),
+    team_games: DataFrame, key: str = "game_id", features: Sequence[str] = MATCHUP_FORM
 ) -> DataFrame:
-    """One row per game with the features of the given sides, prefixed ``home_`` and ``away_``.
+    """One row per game with the features of both sides, prefixed ``home_`` and ``away_``.
 
     Folding the two rows of a game into one reads ``team_games`` once. A join per side would
     compute its windows twice.
     """
     columns = []
-    for side in sides:
-        is_side = F.col("is_home") == _IS_HOME[side]
+    for side, is_home in (("home", 1), ("away", 0)):
+        is_side = F.col("is_home") == is_home
         columns += [F.max(F.when(is_side, F.col(f))).alias(f"{side}_{f}") for f in features]
     # The two rows of a game rarely share a task, so combining before the shuffle only costs.
     return team_games.repartition(key).groupBy(key).agg(*columns)
 
 
-def attach_form(games: DataFrame, team_games: DataFrame, key: str = "game_id") -> DataFrame:
-    """Add both sides' form, and the home-minus-away differences, to each game."""
-    differences = {
+def form_differences() -> dict[str, Column]:
+    """The home-minus-away columns of a row that holds both sides' form."""
+    return {
         name: F.col(f"home_{feature}") - F.col(f"away_{feature}")
         for name, feature in MATCHUP_DIFFERENCES.items()
     }
-    # Both sides have a row per game, so neither should be broadcast however well it compresses.
+
+
+def attach_form(games: DataFrame, team_games: DataFrame, key: str = "game_id") -> DataFrame:
+    """Add both sides' form, and the differences between them, to each game."""
+    # Both tables have a row per game, so neither should be broadcast however well it compresses.
     form = side_features(team_games, key).hint("merge")
-    return games.join(form, key, "left").withColumns(differences)
+    return games.join(form, key, "left").withColumns(form_differences())
 
 
 def build_matchups(games: DataFrame, team_games: DataFrame) -> DataFrame:

@@ -28,9 +28,6 @@ _OVERSIZED_SLICES = 4
 class Slicing:
     """Expressions that place a row of the planned table in its slice."""
 
-    position: Column
-    """The row's group and order as one comparable value."""
-
     is_sliced: Column
     """Whether the row's group is cut."""
 
@@ -70,7 +67,7 @@ def plan_slicing(
     sorted_starts = F.sort_array(F.from_json(F.lit(f"[{','.join(starts)}]"), starts_type))
     is_sliced = key_hash.isin(sorted(set(key_hashes)))
     slice_no = F.when(is_sliced, _count_at_most(sorted_starts, len(starts), position)).otherwise(0)
-    return Slicing(position, is_sliced, slice_no)
+    return Slicing(is_sliced, slice_no)
 
 
 def _slice_starts(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:

@@ -1,27 +1,33 @@
 """Pregame features for games that have no result yet.
 
-Such a game is in no history. It looks up each team's record as of its own place in the game
-order, which may well lie before games that have been played since. The lookup sorts fixtures and
-records into one timeline per team, so it never pairs a fixture with a whole history.
+Such a fixture is in no history, and its place in the game order may lie before games that have
+been played since. It is sorted into each team's history as a row that adds nothing, which gives
+it the team's totals at that point. The count among those totals then says which numbered games
+make up its recent form. No fixture is ever paired with a whole history.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.form import RECENT_GAMES
 from matchform.functions.games import game_order, has_result
 from matchform.operators.games import latest_listings
-from matchform.operators.history import career_increments, form_from_totals, stack_sides
-from matchform.operators.lookback import Latest, Previous, Total, look_back
-from matchform.operators.lookup import join_lookup
+from matchform.operators.history import (
+    RECENT_TOTALS,
+    career_increments,
+    form_from_totals,
+    stack_sides,
+)
+from matchform.operators.lookback import Total, look_back
 from matchform.operators.matchups import attach_form
-from matchform.schemas import FEATURES, FIXTURE, GAME_CALENDAR, GAMES
+from matchform.schemas import FEATURES, FIXTURE, GAMES
 from matchform.seasons import SEASONS
 from matchform.sources.scratch import stage
 
 _SIDE_KEY = ["game_id", "team_id"]
+_FIXTURE_SIDE = ["fixture", "is_home"]
 
 
 def split_schedule(
@@ -34,75 +40,52 @@ def split_schedule(
 
 def upcoming_matchups(games: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Each upcoming game with the model's features, as if it alone were added to ``games``."""
-    return attach_form_as_of(upcoming, team_records(games)).select(*FIXTURE, *FEATURES)
+    return attach_form_as_of(upcoming, stack_sides(games)).select(*FIXTURE, *FEATURES)
 
 
-def team_records(games: DataFrame) -> DataFrame:
-    """Each team's ``record`` after each of its games: running totals and the latest games.
+def attach_form_as_of(fixtures: DataFrame, histories: DataFrame, key: str = "game_id") -> DataFrame:
+    """Add both sides' form to ``fixtures``, which are unique by ``key``.
 
-    ``record.latest`` lists the newest game first. It holds one game more than recent form needs,
-    so that any single game can be taken out again.
+    ``histories`` holds the played sides of at least the fixtures' teams. If it has a result under
+    a fixture's own game_id, that result is left out of the fixture's form.
     """
-    increments = career_increments()
-    played = F.struct("gameday", *(value.alias(name) for name, value in increments.items()))
-    earlier = {f"played_{age}": Previous(played, age) for age in range(1, RECENT_GAMES + 1)}
-    totals = {name: Total(value) for name, value in increments.items()}
-    record = F.struct(
-        *((F.col(name) + value).alias(name) for name, value in increments.items()),
-        F.array(played, *earlier).alias("latest"),
+    asking = stack_sides(fixtures, keep=[F.col(key).alias("fixture")])
+    timeline = histories.unionByName(asking, allowMissingColumns=True)
+    is_played, increments = F.col("fixture").isNull(), career_increments()
+    totals = {name: Total(F.when(is_played, value)) for name, value in increments.items()}
+    counted = stage(look_back(timeline, ["team_id"], [*game_order(), "fixture"], totals))
+
+    played = counted.where(is_played).withColumn("game_no", F.col("games_played_before"))
+    sides = _leave_out_own_result(counted.where(~is_played), played)
+    form = (
+        sides.withColumn("game_no", F.explode("recent_game_nos"))
+        .select(*_FIXTURE_SIDE, *totals, "team_id", "game_no", F.col("gameday").alias("day"))
+        .join(played.drop(*_FIXTURE_SIDE, *totals), ["team_id", "game_no"], "left")
+        .groupBy(*_FIXTURE_SIDE, *totals, "day")
+        .agg(
+            *(F.sum(column).alias(name) for name, column in RECENT_TOTALS.items()),
+            F.max_by("gameday", "game_no").alias("previous_gameday"),
+        )
+        .withColumnsRenamed({"fixture": key, "day": "gameday"})
+        .withColumns(form_from_totals())
     )
-    sides = look_back(stack_sides(games), ["team_id"], game_order(), {**totals, **earlier})
-    return sides.select("team_id", *GAME_CALENDAR, record.alias("record"))
+    return attach_form(fixtures, form, key)
 
 
-def attach_form_as_of(fixtures: DataFrame, records: DataFrame, key: str = "game_id") -> DataFrame:
-    """Add both sides' form to ``fixtures``, which are unique by ``key``.
+def _leave_out_own_result(sides: DataFrame, played: DataFrame) -> DataFrame:
+    """Take a fixture's own earlier result out of its totals, and list its ``recent_game_nos``."""
+    increments = career_increments()
+    own = F.struct("game_no", *(value.alias(name) for name, value in increments.items()))
+    own_no, earlier_n = F.col("own.game_no"), F.col("games_played_before")
+    holds_own = own_no < earlier_n
 
-    If ``records`` already holds a result under a fixture's game_id, that result is left out of
-    the fixture's history.
-    """
-    asking = stack_sides(fixtures, keep=[F.col(key).alias("fixture")]).select(
-        "fixture", "is_home", "team_id", *GAME_CALENDAR
-    )
-    relevant = join_lookup(records, asking.select("team_id").distinct(), ["team_id"], "left_semi")
-    timeline = stage(relevant.unionByName(asking, allowMissingColumns=True))
-    is_fixture = F.col("fixture").isNotNull()
-
-    own_results = (
-        timeline.where(~is_fixture)
-        .join(timeline.where(is_fixture).select(_SIDE_KEY).distinct(), _SIDE_KEY, "left_semi")
-        .select(*_SIDE_KEY, F.col("record").alias("own"))
-    )
-    before = {"before": Latest(F.col("record"))}
-    answered = look_back(timeline, ["team_id"], [*game_order(), "fixture"], before)
-    sides = (
-        join_lookup(answered.where(is_fixture), own_results, _SIDE_KEY, "left")
-        .withColumns(_totals_without(F.col("own"), F.col("before")))
-        .withColumns({**form_from_totals(), key: F.col("fixture")})
-    )
-    return attach_form(fixtures, sides, key)
-
-
-def _totals_without(own: Column, before: Column) -> dict[str, Column]:
-    """The totals of the record ``before``, less the game that ended the record ``own``."""
-    own_age = before["games_played_before"] - own["games_played_before"]
-    holds_own = own_age >= 0
-    recent = [
-        F.when(own_age.between(0, age), before["latest"][age + 1]).otherwise(before["latest"][age])
-        for age in range(RECENT_GAMES)
-    ]
-
-    def career(total: str) -> Column:
-        own_share = F.when(holds_own, own["latest"][0][total]).otherwise(0)
-        return F.coalesce(before[total], F.lit(0)) - own_share
-
-    def lately(total: str) -> Column:
-        return sum(F.coalesce(game[total].cast("bigint"), F.lit(0)) for game in recent)
-
-    return {
-        **{total: career(total) for total in career_increments()},
-        "recent_wins": lately("cum_wins_before"),
-        "recent_points_for": lately("cum_points_for_before"),
-        "recent_points_against": lately("cum_points_against_before"),
-        "previous_gameday": recent[0]["gameday"],
+    totals = {
+        name: F.col(name) - F.when(holds_own, F.col("own")[name]).otherwise(0)
+        for name in increments
     }
+    # Counting back from the latest game, the numbers step over that of the own result.
+    numbers = [earlier_n - age for age in range(1, RECENT_GAMES + 1)]
+    recent = [F.when(holds_own & (no <= own_no), no - 1).otherwise(no) for no in numbers]
+    return sides.join(played.select(*_SIDE_KEY, own.alias("own")), _SIDE_KEY, "left").withColumns(
+        {**totals, "recent_game_nos": F.array(*recent)}
+    )

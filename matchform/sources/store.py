@@ -30,6 +30,11 @@ class Store:
         version = UPDATE_VERSION if name == "games" else None
         return self.table(name, TABLE_SCHEMAS[name], TABLE_KEYS[name], version)
 
+    def require(self, *names: str) -> None:
+        """Refuse to work on linked tables that were never stored, as after a mistyped path."""
+        if absent := [name for name in names if not self.linked_table(name).exists()]:
+            raise FileNotFoundError(f"{self.folder} holds no {', '.join(absent)}; seed it first")
+
     @property
     def teams(self) -> KeyedTable:
         return self.linked_table("teams")

@@ -46,6 +46,7 @@ class ForecastAccuracy(StreamingJob):
         return self.store.table(self.name, _WEEKLY, list(_MODEL_WEEK))
 
     def writer(self) -> DataStreamWriter:
+        self.store.require("games")
         return self.for_each_batch(self.feed("forecasts"), self.apply)
 
     def apply(self, forecasts: DataFrame, batch_id: int) -> None:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchform.operators.upcoming import attach_form_as_of, team_records
+from matchform.operators.history import stack_sides
+from matchform.operators.lookup import join_lookup
+from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import is_upsert, usable_updates
+from matchform.schemas import RESULT
 from matchform.seasons import DEFAULT_SPLIT
-from matchform.sources import folders
 from matchform.sources.keyed_table import KeyedTable
 from matchform.sources.scratch import stage
-from matchform.sources.store import write_table
 from matchform.streaming.job import StreamingJob
 
 WIN_PROBABILITIES = {
@@ -24,8 +25,6 @@ WIN_PROBABILITIES = {
     "probability": "double",
 }
 
-_RECORDS = "win_probability_records"
-
 
 @dataclass(frozen=True, kw_only=True)
 class WinProbability(StreamingJob):
@@ -44,17 +43,18 @@ class WinProbability(StreamingJob):
     def scores(self) -> KeyedTable:
         return self.store.table(self.name, WIN_PROBABILITIES, ["update_id"])
 
+    @property
+    def history(self) -> KeyedTable:
+        return self.store.table("win_probability_history", RESULT, ["game_id"])
+
     @cached_property
     def model(self) -> PipelineModel:
         return PipelineModel.load(self.model_folder)
 
-    @cached_property
-    def records(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.store.path(_RECORDS))
-
     def writer(self) -> DataStreamWriter:
-        if not folders.is_complete(self.store.spark, self.store.path(_RECORDS)):
-            write_table(team_records(self.store.games.read()), self.store.folder, _RECORDS)
+        if not self.history.exists():
+            self.store.require("games")
+            self.history.replace(self.store.games.read())
         unplayed = F.col("home_score").isNull() & F.col("away_score").isNull()
         pregame = usable_updates(self.feed("schedule_updates"), self.seasons).where(
             is_upsert() & unplayed & (F.col("week") >= self.first_week)
@@ -64,7 +64,9 @@ class WinProbability(StreamingJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         distinct = updates.dropDuplicates(["update_id"])
         unscored = stage(distinct.join(self.scores.read(), "update_id", "left_anti"))
-        features = attach_form_as_of(unscored, self.records, key="update_id")
+        teams = stack_sides(unscored).select("team_id").distinct()
+        histories = stage(join_lookup(stack_sides(self.history.read()), teams, ["team_id"]))
+        features = attach_form_as_of(unscored, histories, key="update_id")
         self.scores.merge(self.model.transform(features))
 
     def result(self) -> DataFrame:

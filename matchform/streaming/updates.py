@@ -67,6 +67,7 @@ class TeamForm(StreamingJob):
 
     def writer(self) -> DataStreamWriter:
         if not self.form.exists():
+            self.store.require("games")
             self.scores.replace(self.store.games.read(with_removed=True))
             self.form.replace(current_form(stack_sides(self.scores.read())))
         return self.for_each_batch(self.feed("schedule_updates"), self.apply)

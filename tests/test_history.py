@@ -2,10 +2,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.history import build_team_games, continue_team_games
+from matchform.operators.history import build_team_games, continue_team_games, stack_sides
 from matchform.operators.matchups import build_matchups
 from matchform.operators.summaries import recent_form_summary, season_summary
-from matchform.operators.upcoming import attach_form_as_of, team_records
+from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import usable_updates
 from matchform.plans import inputs
 from matchform.schemas import FORM, MATCHUPS, TEAM_GAMES
@@ -125,6 +125,6 @@ def test_form_as_of_a_fixture_leaves_out_its_own_stored_result(spark, awkward_fo
         for fixture in fixtures.toArrow().to_pylist()
     ).astype({"home_days_rest_calc": "int32", "away_days_rest_calc": "int32"})
 
-    actual = attach_form_as_of(fixtures, team_records(games), key="update_id")
+    actual = attach_form_as_of(fixtures, stack_sides(games), key="update_id")
 
     assert_same_rows(actual.select(*expected.columns), expected, tolerance=0)

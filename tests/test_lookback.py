@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchform.operators.lookback import Latest, Previous, RecentTotal, Total, look_back
+from matchform.operators.lookback import Previous, RecentTotal, Total, look_back
 from matchform.operators.per_key import first_per_key
 from matchform.operators.slicing import plan_slicing
 from matchform.sources.literal import literal_table
@@ -26,10 +26,9 @@ def by_loops(rows, reach):
     for _, group in groupby(sorted(rows, key=lambda r: (str(r[0]), r[1])), key=lambda r: r[0]):
         earlier = []
         for row in group:
-            known = [value for value in earlier if value is not None]
             recent = sum(filter(None, earlier[-reach:]))
             previous = earlier[-reach] if len(earlier) >= reach else None
-            yield (*row, sum(known), known[-1] if known else None, recent, previous)
+            yield (*row, sum(filter(None, earlier)), recent, previous)
             earlier.append(row[2])
 
 
@@ -41,7 +40,6 @@ def test_sliced_measures_equal_plain_loops(spark, entries, reach):
     table, value = literal_table(spark, SCHEMA, rows), F.col("value")
     measures = {
         "total": Total(value),
-        "latest": Latest(value),
         "recent": RecentTotal(value, reach),
         "previous": Previous(value, reach),
     }
