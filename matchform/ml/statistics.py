@@ -12,7 +12,8 @@ from matchform.operators.quantiles import medians_from_counts
 from matchform.schemas import FEATURES
 from matchform.sources.literal import literal_table
 
-_SKETCH_ACCURACY = 2_000
+_SKETCH_ACCURACY = 1_000
+_UNBOUNDED = (-inf, inf)
 
 
 class FeatureStatistics(NamedTuple):
@@ -42,48 +43,47 @@ def value_moments() -> list[Column]:
 def learn_statistics(
     rows: DataFrame, features: Sequence[str] = FEATURES, bracket_deviations: float = 5.0
 ) -> Statistics:
-    """The exact statistics of all features, from two passes over ``rows``.
+    """The exact statistics of all features.
 
-    As in Floyd and Rivest's selection (1975), the first pass brackets each median from a sample.
-    The second counts every value inside the bracket and pools those on either side, so that few
-    distinct values are shuffled. Should a median lie outside its bracket, which is
-    ``bracket_deviations`` standard errors wide each way, the count is repeated without pooling.
+    As in Floyd and Rivest's selection (1975), each median is first bracketed from a sample. A
+    full pass then counts every value inside the bracket and pools those on either side, so that
+    few distinct values are shuffled. Should a median lie outside its bracket, which reaches
+    ``bracket_deviations`` standard errors each way, the count is repeated without pooling.
     """
-    rows_n = max(rows.count(), 1)
-    sample_n = rows_n ** (2 / 3)
-    reach = min(bracket_deviations / (2 * sqrt(sample_n)) + 1 / _SKETCH_ACCURACY, 0.5)
-    sampled = F.when(F.col("draw") < sample_n / rows_n, F.col("value"))
-    bracket = F.percentile_approx(sampled, [0.5 - reach, 0.5 + reach], _SKETCH_ACCURACY)
-    moments = (
-        feature_values(rows.withColumn("draw", F.rand(seed=0)), features, keep=["draw"])
-        .groupBy("feature")
-        .agg(*value_moments(), bracket.alias("bracket"))
-        .transform(name_features, features)
-        .collect()
-    )
-
-    medians = _medians(rows, {row.feature: row.bracket or (-inf, inf) for row in moments})
+    by_feature = feature_values(rows, features).groupBy("feature")
+    moments = name_features(by_feature.agg(*value_moments()), features).collect()
+    if not moments:
+        return dict.fromkeys(features, FeatureStatistics(missing_n=0))
+
+    medians = _medians(rows, _brackets(rows, moments[0].rows_n, features, bracket_deviations))
     missed = [name for name, median in medians.items() if not isfinite(median)]
-    medians |= _medians(rows, dict.fromkeys(missed, (-inf, inf)))
+    medians |= _medians(rows, dict.fromkeys(missed, _UNBOUNDED))
     return {
         name: _after_filling((row for row in moments if row.feature == name), medians.get(name))
         for name in features
     }
 
 
+def _brackets(
+    rows: DataFrame, rows_n: int, features: Sequence[str], deviations: float
+) -> dict[str, Sequence[float]]:
+    """For each feature, two values that almost surely enclose its median."""
+    sample_n = rows_n ** (2 / 3)
+    reach = min(deviations / (2 * sqrt(sample_n)) + 1 / _SKETCH_ACCURACY, 0.5)
+    bracket = F.percentile_approx("value", [0.5 - reach, 0.5 + reach], _SKETCH_ACCURACY)
+    sample = feature_values(rows.sample(sample_n / rows_n, seed=0), features).dropna()
+    found = name_features(sample.groupBy("feature").agg(bracket), features).collect()
+    return dict.fromkeys(features, _UNBOUNDED) | dict(found)
+
+
 def _medians(rows: DataFrame, brackets: Mapping[str, Sequence[float]]) -> dict[str, float]:
     """The median of each feature that has values; not finite if it lies outside its bracket."""
     if not brackets:
         return {}
-    features = list(brackets)
-    pooled = rows.selectExpr(
-        *(
-            f"CASE WHEN {name} < double('{low!r}') THEN double('-inf') "
-            f"WHEN {name} > double('{high!r}') THEN double('inf') ELSE {name} END AS {name}"
-            for name, (low, high) in brackets.items()
-        )
-    )
-    counts = feature_values(pooled, features).dropna().groupBy("feature", "value").count()
+    features, value = list(brackets), F.col("value")
+    low, high = (F.lit(list(ends))[F.col("feature")] for ends in zip(*brackets.values()))
+    pooled = F.when(value < low, -inf).when(value > high, inf).otherwise(value).alias("value")
+    counts = feature_values(rows, features).dropna().groupBy("feature", pooled).count()
     return dict(name_features(medians_from_counts(counts, ["feature"]), features).collect())
 
 
