@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs import build, ingest, maintain, modelling
 from matchform.ml.forest import DEFAULT_FOREST, ForestSettings
+from matchform.operators.upcoming import split_schedule
 from matchform.plans import (
     audits,
     deliveries,
@@ -110,8 +111,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Score the schedule's unplayed games with a saved model."""
-    listings = read_schedules(spark, args.input)
-    modelling.forecast_upcoming(listings, args.model, args.output, args.seasons)
+    games, upcoming = split_schedule(read_schedules(spark, args.input), args.seasons)
+    modelling.forecast_upcoming(games, upcoming, args.model, args.output)
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,6 @@
 """Training and choosing a model, and putting the chosen one to work."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -17,8 +16,8 @@ from matchform.ml.training import TrainingSet
 from matchform.operators.forecasts import rank_models, selected_predictions
 from matchform.operators.metrics import classification_report, confusion_matrix
 from matchform.operators.roc import roc_curve
-from matchform.operators.upcoming import split_schedule, upcoming_matchups
-from matchform.seasons import DEFAULT_SPLIT, SEASONS, SeasonSplit
+from matchform.operators.upcoming import upcoming_matchups
+from matchform.seasons import DEFAULT_SPLIT, SeasonSplit
 from matchform.session import run_concurrently
 from matchform.sources.export import Export
 from matchform.sources.folders import child
@@ -85,15 +84,15 @@ def _log_choice(candidates: DataFrame) -> str | None:
 
 @logged_job
 def forecast_upcoming(
-    listings: DataFrame,
+    games: DataFrame,
+    upcoming: DataFrame,
     model_folder: str,
     output_folder: str,
-    seasons: Sequence[int] = SEASONS,
     first_week: int = DEFAULT_SPLIT.first_week,
 ) -> DataFrame:
-    """Score the schedule's unplayed games with a saved model, as ``upcoming_forecasts``."""
-    upcoming = upcoming_matchups(*split_schedule(listings, seasons))
-    scored = PipelineModel.load(model_folder).transform(upcoming.where(F.col("week") >= first_week))
+    """Score unplayed games with a saved model, and write them as ``upcoming_forecasts``."""
+    features = upcoming_matchups(games, upcoming.where(F.col("week") >= first_week))
+    scored = PipelineModel.load(model_folder).transform(features)
     winner = winner_team(F.col("prediction")).alias("predicted_winner")
     forecasts = scored.select(
         "game_id", "season", "week", "home_team", "away_team", "probability", winner

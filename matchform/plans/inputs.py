@@ -69,10 +69,11 @@ def store_of_games(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def save_logistic_model(stored_frame: DataFrame) -> str:
-    """Fit the logistic model, save it to scratch space and return its folder."""
-    model_folder = child(new_scratch_folder(stored_frame.sparkSession), "model")
-    fit_logistic(TrainingSet.from_frame(stored_frame)).save(model_folder)
+def save_logistic_model(stored_games: DataFrame) -> str:
+    """Fit the logistic model on the games, save it to scratch space and return its folder."""
+    rows = stage(model_frame(build_matchups(stored_games, build_team_games(stored_games))))
+    model_folder = child(new_scratch_folder(rows.sparkSession), "model")
+    fit_logistic(TrainingSet.from_frame(rows)).save(model_folder)
     return model_folder
 
 

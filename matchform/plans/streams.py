@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.ml.frame import model_frame
-from matchform.operators.history import build_team_games
-from matchform.operators.matchups import build_matchups
 from matchform.plans import inputs
 from matchform.schemas import ddl
-from matchform.sources.scratch import stage
 from matchform.streaming.deliveries import ScheduleFiles
 from matchform.streaming.forecasts import ForecastAccuracy, ForecastResults
 from matchform.streaming.scoring import WIN_PROBABILITIES, WinProbability
@@ -53,6 +49,5 @@ def stream_forecast_results(spark: SparkSession, folder: str) -> DataFrame:
 def stream_win_probability(spark: SparkSession, folder: str) -> DataFrame:
     """A saved model's probability for a coming game after each change to its lines."""
     store = inputs.store_of_games(spark, folder)
-    games = store.games.read()
-    frame = stage(model_frame(build_matchups(games, build_team_games(games))))
-    return WinProbability(store, folder, model_folder=inputs.save_logistic_model(frame)).catch_up()
+    model_folder = inputs.save_logistic_model(store.games.read())
+    return WinProbability(store, folder, model_folder=model_folder).catch_up()

@@ -1,7 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -20,8 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites whole folders and marks them complete, whatever the defaults."""
+    return rows.write.option("partitionOverwriteMode", "static").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
+    )
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished the write that made ``folder``."""
+    """Whether a ``marked_writer`` finished writing ``folder``."""
     return exists(spark, child(folder, "_SUCCESS"))
 
 

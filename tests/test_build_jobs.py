@@ -11,7 +11,7 @@ from matchform.schemas import SCHEDULE_REQUIRED, TABLE_SCHEMAS
 from matchform.sources.export import Export
 from matchform.sources.raw import read_schedules, read_teams
 from tests.compare import assert_same_rows, physical_plan, run_duckdb
-from tests.made_up import THREE_TEAMS, delivery, numbered, write_inputs
+from tests.made_up import THREE_TEAMS, delivery, games_of, numbered, write_inputs
 
 TABLE_SQL = {
     "teams": tables_sql.TEAMS_SQL,
@@ -78,6 +78,20 @@ def test_publishing_replaces_names_and_reports_sizes(spark, export, three_teams,
     assert "matchups has 6 rows and 56 columns" in caplog.text
 
 
+def test_a_table_is_replaced_whole_whatever_the_session_defaults(spark, export):
+    defaults = {
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    session = spark.newSession()
+    for name, value in defaults.items():
+        session.conf.set(name, value)
+    games = games_of(session, THREE_TEAMS)
+    export.write("games", games)
+
+    assert export.write("games", games.where("season = 2023")).count() == 2
+
+
 def test_dropped_listings_are_set_aside_whole(spark, export, three_teams):
     build_tables(three_teams, export)
     rejects = quarantine_rejects(three_teams, export)
@@ -101,6 +115,7 @@ def test_appending_a_season_twice_equals_a_build_and_spares_earlier_files(export
     append_season(awkward_folder, export, 2024)
 
     assert_complete(export, awkward_folder)
+    assert export.spark.table("matchups").count() == export.read("games").count()
     assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
     with pytest.raises(ValueError, match="2024"):
         append_season(awkward_folder, export, 2023)

@@ -106,8 +106,8 @@ def assert_scored_like_the_optimum(scores, folder):
 
 
 def test_each_pregame_update_is_scored_once(spark, awkward_folder, tmp_path):
-    model_folder = inputs.save_logistic_model(inputs.staged_frame(spark, awkward_folder))
     store = inputs.store_of_games(spark, awkward_folder)
+    model_folder = inputs.save_logistic_model(store.games.read())
     job = WinProbability(store, str(tmp_path), files_per_batch=1, model_folder=model_folder)
 
     scores = run_with_interruptions(job, tmp_path, "win_probability")
