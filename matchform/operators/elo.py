@@ -58,6 +58,7 @@ def elo_ratings(
     )
     result = ((F.signum(home_margin()) + 1) / 2).alias("result")
     fixtures = games.select(*_WEEK, "game_id", "home_team", "away_team", result)
+    # The calendar has one row per week, however many games there are.
     fixtures = fixtures.join(F.broadcast(calendar), _WEEK).hint("rebalance", "step")
     fixtures = stage(fixtures, partition_by="step")
 
@@ -75,7 +76,6 @@ def elo_ratings(
 def _plan_steps(games: DataFrame, max_task_games: int) -> list[list[tuple[int, int]]]:
     """The weeks of each step. A step of several weeks never exceeds ``max_task_games``."""
     steps, games_n = [[]], 0
-    # One row per week of the calendar, however many games there are.
     for season, week, count in sorted(games.groupBy(*_WEEK).count().collect()):
         if steps[-1] and games_n + count > max_task_games:
             steps.append([])

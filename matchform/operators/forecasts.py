@@ -80,7 +80,7 @@ def rank_models(scored: DataFrame) -> DataFrame:
 
 def selected_predictions(scored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The test predictions of the one selected candidate, with its ``validation_auc``."""
-    chosen = F.broadcast(candidates.where("selected").select("model", "validation_auc"))
+    chosen = F.broadcast(candidates.where("selected").select("model", "validation_auc").limit(1))
     return (
         scored.where(in_split(TEST))
         .join(chosen, "model")

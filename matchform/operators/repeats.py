@@ -1,0 +1,25 @@
+"""Dropping redelivered copies of a message."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_repeats(messages: DataFrame, message_id: str) -> DataFrame:
+    """One row per value of the non-null ``message_id``, however far apart its copies arrive.
+
+    On a stream, Spark shuffles every copy to the task that holds the id's state. Copies are
+    therefore thinned out first within each Arrow batch, so that a flood of one message does not
+    land on one task. On a table Spark does as much by itself.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[message_id].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    if messages.isStreaming:
+        messages = messages.mapInArrow(thin_out, messages.schema)
+    return messages.dropDuplicates([message_id])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchform.functions.scoring import predicted_class
 from matchform.operators.forecasts import GAME_IDENTITY, states_probability, usable_forecasts
 from matchform.operators.metrics import accuracy_measures
+from matchform.operators.repeats import drop_repeats
 from matchform.operators.updates import reports_result, usable_updates
 from matchform.schemas import FORECAST_VERSION, ddl
 from matchform.seasons import DEFAULT_SPLIT, SeasonSplit
@@ -96,7 +97,7 @@ class ForecastResults(StreamingJob):
         return (
             self.feed("forecasts")
             .where(states_probability())
-            .dropDuplicates(["forecast_id"])
+            .transform(drop_repeats, "forecast_id")
             .withColumns({"period": self._period("issued_at"), "lane": lane})
         )
 
@@ -107,7 +108,7 @@ class ForecastResults(StreamingJob):
             usable_updates(self.feed("schedule_updates"), self.seasons)
             .where(reports_result())
             .select(*GAME_IDENTITY, "update_id", "updated_at", "game_id", label)
-            .dropDuplicates(["update_id"])
+            .transform(drop_repeats, "update_id")
             .withColumn("period", F.explode(F.array(period - 1, period)))
             .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
         )

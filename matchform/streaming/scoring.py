@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matchform.operators.history import stack_sides
 from matchform.operators.lookup import join_lookup
+from matchform.operators.repeats import drop_repeats
 from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import is_upsert, usable_updates
 from matchform.schemas import RESULT
@@ -62,7 +63,7 @@ class WinProbability(StreamingJob):
         return self.for_each_batch(pregame, self.apply)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        distinct = updates.dropDuplicates(["update_id"])
+        distinct = drop_repeats(updates, "update_id")
         unscored = stage(distinct.join(self.scores.read(), "update_id", "left_anti"))
         teams = stack_sides(unscored).select("team_id").distinct()
         histories = stage(join_lookup(stack_sides(self.history.read()), teams, ["team_id"]))

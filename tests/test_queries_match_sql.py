@@ -1,5 +1,7 @@
 """Every query that SQL can state, held against DuckDB."""
 
+import re
+
 import pytest
 
 from matchform.plans import (
@@ -22,7 +24,7 @@ from matchform.plans import (
     tables,
     tables_sql,
 )
-from tests.compare import assert_same_rows, run_duckdb
+from tests.compare import assert_same_rows, physical_plan, run_duckdb
 
 SQL_OF = {
     tables.build_teams: tables_sql.TEAMS_SQL,
@@ -102,4 +104,7 @@ def test_sliced_plans_on_awkward_rows(spark, awkward_folder, query):
 
 @pytest.mark.parametrize("query", SQL_OF)
 def test_plain_plans_on_generated_tables(spark, small_folder, query):
-    assert_same_rows(query(spark, small_folder), run_duckdb(SQL_OF[query], small_folder))
+    result = query(spark, small_folder)
+
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_rows(result, run_duckdb(SQL_OF[query], small_folder))
