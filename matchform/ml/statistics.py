@@ -1,7 +1,7 @@
 """Each feature's exact median, and its mean and scale once gaps are filled with that median."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from math import inf, isfinite, sqrt
+from math import hypot, inf, isfinite, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -133,9 +133,9 @@ def _after_filling(moments: Iterable[Row], median: float | None) -> FeatureStati
     if missing_n:
         parts.append((missing_n, median, 0.0))
     rows_n = sum(part.rows_n for part in moments)
-    mean = sum(count * centre for count, centre, _ in parts) / rows_n
-    squares = sum(count * (spread**2 + (centre - mean) ** 2) for count, centre, spread in parts)
-    return FeatureStatistics(missing_n, median, mean, sqrt(squares / rows_n) or 1.0)
+    mean = sum(n * centre for n, centre, _ in parts) / rows_n
+    scale = hypot(*(sqrt(n / rows_n) * hypot(spread, centre - mean) for n, centre, spread in parts))
+    return FeatureStatistics(missing_n, median, mean, scale or 1.0)
 
 
 def statistics_table(spark: SparkSession, statistics: Statistics) -> DataFrame:

@@ -1,7 +1,5 @@
 """Comparing tables regardless of row order, and looking at plans."""
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,9 +32,8 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` would print. Capturing its output instead is not safe across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from matchform.operators.slicing import MIN_SLICE_ROWS_SETTING
 from matchform.plans import (
     audits,
     audits_sql,
@@ -24,6 +25,7 @@ from matchform.plans import (
     tables,
     tables_sql,
 )
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, physical_plan, run_duckdb
 
 SQL_OF = {
@@ -94,17 +96,35 @@ SQL_OF = {
 }
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.fixture(scope="module")
+def sliced_results(request, spark, awkward_folder):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    session.sql("CREATE DATABASE IF NOT EXISTS sliced")
+    session.catalog.setCurrentDatabase("sliced")
+    yield from run_ahead(request, lambda query: query(session, awkward_folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def plain_results(request, spark, small_folder):
+    def plan_and_rows(query):
+        result = query(spark, small_folder)
+        return physical_plan(result), result.toArrow()
+
+    yield from run_ahead(request, plan_and_rows)
+
+
 @pytest.mark.parametrize("query", SQL_OF)
-def test_sliced_plans_on_awkward_rows(spark, awkward_folder, query):
+def test_sliced_plans_on_awkward_rows(sliced_results, awkward_folder, query):
     expected = run_duckdb(SQL_OF[query], awkward_folder)
+
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_folder), expected)
+    assert_same_rows(sliced_results[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", SQL_OF)
-def test_plain_plans_on_generated_tables(spark, small_folder, query):
-    result = query(spark, small_folder)
+def test_plain_plans_on_generated_tables(plain_results, small_folder, query):
+    plan, rows = plain_results[query].result()
 
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_same_rows(result, run_duckdb(SQL_OF[query], small_folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert_same_rows(rows, run_duckdb(SQL_OF[query], small_folder))

@@ -3,6 +3,7 @@
 import pytest
 
 from matchform.plans import steps, steps_sql
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, run_duckdb
 
 SQL_OF = {
@@ -43,6 +44,11 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("step", SQL_OF)
-def test_step_on_awkward_rows(spark, awkward_folder, step):
-    assert_same_rows(step(spark, awkward_folder), run_duckdb(SQL_OF[step], awkward_folder))
+@pytest.fixture(scope="module")
+def step_results(request, spark, awkward_folder):
+    yield from run_ahead(request, lambda query: query(spark, awkward_folder).toArrow())
+
+
+@pytest.mark.parametrize("query", SQL_OF)
+def test_step_on_awkward_rows(step_results, awkward_folder, query):
+    assert_same_rows(step_results[query].result(), run_duckdb(SQL_OF[query], awkward_folder))
