@@ -8,7 +8,7 @@ when their ``scratch_scope`` ends, or else when the application exits.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -52,14 +52,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, path = open_path(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _release(spark, folder)
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, and return them as a table without lineage."""
-    spark = rows.sparkSession
+    return _write(rows, new_scratch_folder(rows.sparkSession), partition_by, compression)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and release everything it staged on the way."""
     folder = new_scratch_folder(spark)
-    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _write(compute(), folder)
+
+
+class LoopState:
+    """The table that an iteration works on. Each version is released once the next is written."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._folder = new_scratch_folder(rows.sparkSession)
+        self.rows = _write(rows, self._folder)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the current version. Plans over the former one can no longer be run."""
+        spent, self._folder = self._folder, new_scratch_folder(rows.sparkSession)
+        self.rows = _write(rows, self._folder)
+        _release(rows.sparkSession, spent)
+        return self.rows
+
+
+def _write(
+    rows: DataFrame, folder: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _release(spark: SparkSession, scratch_folder: str) -> None:
+    file_system, path = open_path(spark, scratch_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
