@@ -1,0 +1,86 @@
+"""Joins and running totals that stay spread out when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matchform.sources.scratch import stage
+
+# Bounds the broadcast at 16 bytes a key. Any key beyond it holds under 0.01% of the rows.
+MAX_HEAVY_KEYS = 10_000
+SALTS = "_salts"
+
+_ROWS_PER_SALT = 64
+_KEY_HASH, _SALT, _RANGE, _SLICE, _OPENING = "_key_hash", "_salt", "_range", "_slice", "_opening"
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the most frequent keys, each with the number of salts to spread it over."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(partitions))
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+        .count()
+        .where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), _KEY_HASH)
+        .limit(MAX_HEAVY_KEYS)
+        .select(_KEY_HASH, salts.alias(SALTS))
+    )
+
+
+def with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the column ``SALTS``, which is 1 for a key that is not among the ``heavy_keys``."""
+    marked = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col(_KEY_HASH), "left")
+    return marked.withColumn(SALTS, F.coalesce(SALTS, F.lit(1))).drop(_KEY_HASH)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that deals the rows of a heavy key out by ``spread_by``.
+
+    ``lookup`` has few rows per key, which are repeated for each salt; the keys have the same
+    types on both sides. ``rows`` is read twice, so pass a stored or staged table.
+    """
+    heavy = heavy_keys(rows, keys)
+    own_salt = F.pmod(F.xxhash64(*spread_by), F.col(SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
+    dealt = with_salts(rows, heavy, keys).withColumn(_SALT, own_salt).drop(SALTS)
+    repeated = with_salts(lookup, heavy, keys).withColumn(_SALT, every_salt).drop(SALTS)
+    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add, for each of ``values``, its sum over the rows of the same key up to and with each row.
+
+    Rows are cut into ranges of equal length whatever their keys, and no window spans two ranges:
+    each starts from the totals of the ranges before it. Null is a key like any other.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+    # Range bounds are sampled anew on every run, so they are fixed by writing them down.
+    sliced = stage(ranged).withColumn(_SLICE, F.struct(*keys, _RANGE))
+
+    def total(value: Column | str, window: Window, last_row: int) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+    per_slice = sliced.groupBy(*keys, _RANGE).agg(
+        *(F.sum(value).alias(name) for name, value in values.items())
+    )
+    slices = Window.partitionBy(*keys).orderBy(_RANGE)
+    openings = per_slice.select(
+        F.struct(*keys, _RANGE).alias(_SLICE),
+        F.struct(*(total(name, slices, -1).alias(name) for name in values)).alias(_OPENING),
+    )
+    within = Window.partitionBy(_SLICE).orderBy(*order)
+    totals = {
+        name: F.zeroifnull(F.col(_OPENING)[name]) + total(value, within, Window.currentRow)
+        for name, value in values.items()
+    }
+    return sliced.join(openings, _SLICE).withColumns(totals).drop(_RANGE, _SLICE, _OPENING)
