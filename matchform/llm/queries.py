@@ -12,14 +12,23 @@ from matchform.llm.byte_bpe import ByteBpe, read_ranks
 from matchform.llm.exact_dedup import exact_duplicates
 from matchform.llm.expressions import describe_spans
 from matchform.llm.mixing import Recipe, plan_mix
+from matchform.llm.near_dedup import Similarity, near_duplicates
+from matchform.llm.neighbours import Index
 from matchform.llm.secret_scan import BASE_RULES, Ledger
 from matchform.llm.tables import read_table, tokenizer_file
 from matchform.llm.token_files import read_token_files, write_tokenized
+from matchform.llm.toxicity import Chain, fit_chain
 from matchform.sources.scratch import new_scratch_folder
 
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 nearest of all the others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return Index.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document, by a first scan into a new ledger."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -48,6 +57,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is ``toxic``, and the probabilities along the chain."""
+    classified = labelled_chain(spark, folder).classify(read_table(spark, folder, "documents"))
+    return classified.select(
+        "doc_id",
+        F.array_contains("flagged", "toxic").alias("toxic"),
+        F.col("probabilities.toxic").alias("toxic_probability"),
+        F.col("probabilities.junk").alias("junk_probability"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where links join texts that share 85% of their word triples."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates(docs, Similarity(width=3, threshold=0.85))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays and how many there are."""
     groups = exact_duplicates(read_table(spark, folder, "documents"))
@@ -62,6 +88,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def labelled_chain(spark: SparkSession, folder: str) -> Chain:
+    """A chain over the two categories that ``labels`` has: ``junk`` (quality 0), then ``toxic``."""
+    labels = read_table(spark, folder, "labels").withColumn("junk", F.col("quality") == 0)
+    return fit_chain(read_table(spark, folder, "documents"), labels, ["junk", "toxic"])
+
+
 def standard_byte_bpe(spark: SparkSession) -> ByteBpe:
     """The byte-level vocabulary of 50,000 tokens in ``TOKENIZER_DIR``."""
     return ByteBpe(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))

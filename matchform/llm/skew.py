@@ -41,13 +41,15 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of a heavy key out by ``spread_by``.
 
     ``lookup`` has few rows per key, which are repeated for each salt; the keys have the same
-    types on both sides. ``rows`` is read twice, so pass a stored or staged table.
+    types on both sides. Heavy keys are found by reading ``rows`` once more, so pass a stored or
+    staged table, or name one with the same keys as ``counted_in``.
     """
-    heavy = heavy_keys(rows, keys)
+    heavy = heavy_keys(rows if counted_in is None else counted_in, keys)
     own_salt = F.pmod(F.xxhash64(*spread_by), F.col(SALTS))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
     dealt = with_salts(rows, heavy, keys).withColumn(_SALT, own_salt).drop(SALTS)
