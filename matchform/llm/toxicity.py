@@ -10,6 +10,7 @@ frequency, so an insult weighs the same in a long text as in a short one.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from matchform.operators.per_key import first_per_key
 from matchform.session import map_concurrently
 from matchform.sources.scratch import scratch_scope, stage
 
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (4, 6, 8)
 _LONGEST_TERM = 64
+# Imagined holders of every term, split as the classes are, draw the ratios of rare terms towards 0.
+_PRIOR_HOLDERS = 10
 # The log-odds given to a category whose training rows are all of one class.
 _CERTAIN = 30.0
 
@@ -44,7 +47,7 @@ class Training:
     """The most terms per category: those most associated with it."""
 
     folds: int = 3
-    penalty: float = 0.002
+    penalty: float = 0.0005
 
 
 @dataclass(frozen=True)
@@ -117,8 +120,8 @@ def fit_chain(
 
     ``labels`` has ``doc_id`` and a 0/1 column per category. A null label leaves the row out for
     that category; of conflicting labels, 1 counts. Labels without an id or a document are
-    ignored, and of documents with one id a single one is used. A category with one class always
-    predicts it, and one without any label predicts 0.
+    ignored, and of documents with one id or one text a single one is used. A category with one
+    class always predicts it, and one without any label predicts 0.
     """
     links = []
     with scratch_scope(docs.sparkSession):
@@ -146,10 +149,11 @@ def _examples(
         terms, owners, codes = _present_terms(own_texts)
         return list_array(terms.take(codes), np.bincount(owners, minlength=len(own_texts)))
 
-    # Copies of a text share a fold, or one would vouch for the other.
-    return first_per_key(texts, ["doc_id"], [F.xxhash64("text")]).select(
+    texts = first_per_key(texts.withColumn("body", F.xxhash64("text")), ["doc_id"], ["body"])
+    # A text counts once, or its copies would make each of its words look telling.
+    return first_per_key(texts, ["body"], [F.desc("labels")]).select(
         "labels",
-        F.pmod(F.xxhash64("text"), F.lit(training.folds)).alias("fold"),
+        F.pmod("body", F.lit(training.folds)).alias("fold"),
         map_slices(F.col("text"), "array<string>", lambda: list_terms).alias("terms"),
     )
 
@@ -172,7 +176,7 @@ def _fit_link(
             scored = unseen.withColumn("score", F.lit(float(most or 0)))
             return np.zeros(len(ratios) + place), _CERTAIN if most else -_CERTAIN, scored
         model = LogisticRegression(
-            regParam=training.penalty, elasticNetParam=0.8, standardization=False, maxIter=60
+            regParam=training.penalty, elasticNetParam=0.5, standardization=False, maxIter=60
         ).fit(seen)
         scored = model.transform(unseen).withColumn("score", vector_to_array("probability")[1])
         return model.coefficients.toArray(), model.intercept, scored.select(*rows.columns, "score")
@@ -181,9 +185,7 @@ def _fit_link(
     *folds, (weights, intercept, _) = map_concurrently(
         rows.sparkSession, fit_without, range(training.folds + 1)
     )
-    held_out = folds[0][2]
-    for _, _, scored in folds[1:]:
-        held_out = held_out.unionByName(scored)
+    held_out = reduce(DataFrame.unionByName, (scored for _, _, scored in folds))
     held_out = stage(held_out.drop("features"))
     rounded = held_out.select(F.lit(category).alias("kind"), F.round("score", 3), "label")
     threshold = calibrated_thresholds(rounded.toDF("kind", "score", "label"), 0.5)
@@ -208,9 +210,8 @@ def _telling_terms(labelled: DataFrame, count: int) -> dict[str, float]:
     association = F.try_divide(
         (inside * negatives - outside * positives) ** 2, holders * (positives + negatives - holders)
     )
-    # One imagined holder, split as the classes are, draws the ratios of rare terms towards 0.
-    prior = (positives + 1) / (positives + negatives + 2)
-    ratio = F.log((inside + prior) / prior) - F.log((outside + 1 - prior) / (1 - prior))
+    prior = _PRIOR_HOLDERS * (positives + 1) / (positives + negatives + 2)
+    ratio = F.log1p(inside / prior) - F.log1p(outside / (_PRIOR_HOLDERS - prior))
     best = (
         labelled.select("label", F.explode("terms").alias("term"))
         .where(F.length("term") <= _LONGEST_TERM)
