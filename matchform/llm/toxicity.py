@@ -15,6 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -165,8 +166,10 @@ def _fit_link(
     labelled = examples.withColumn("label", F.col("labels")[place])
     ratios = _telling_terms(labelled, training.max_terms)
     earlier = [f"probability_{before}" for before in range(place)]
+    # An earlier probability is penalised no more than the most telling term.
+    scales = np.array([*ratios.values(), *[max(map(abs, ratios.values()))] * place])
     # The sample is bounded, and each pass of the optimiser starts a task per partition.
-    rows = stage(_with_features(labelled, ratios, earlier)).coalesce(2)
+    rows = stage(_with_features(labelled, list(ratios), earlier, scales)).coalesce(2)
 
     def fit_without(fold: int) -> tuple[np.ndarray, float, DataFrame]:
         seen = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
@@ -174,7 +177,7 @@ def _fit_link(
         least, most = seen.agg(F.min("label"), F.max("label")).first()
         if least == most:
             scored = unseen.withColumn("score", F.lit(float(most or 0)))
-            return np.zeros(len(ratios) + place), _CERTAIN if most else -_CERTAIN, scored
+            return np.zeros(len(scales)), _CERTAIN if most else -_CERTAIN, scored
         model = LogisticRegression(
             regParam=training.penalty, elasticNetParam=0.5, standardization=False, maxIter=60
         ).fit(seen)
@@ -190,11 +193,11 @@ def _fit_link(
     rounded = held_out.select(F.lit(category).alias("kind"), F.round("score", 3), "label")
     threshold = calibrated_thresholds(rounded.toDF("kind", "score", "label"), 0.5)
 
-    own = zip(ratios.items(), weights.tolist(), strict=False)
+    weights = (weights * scales).tolist()
     link = Link(
         category,
-        term_weights={term: weight * ratio for (term, ratio), weight in own if weight},
-        earlier_weights=tuple(weights[len(ratios) :].tolist()),
+        term_weights={term: weight for term, weight in zip(ratios, weights, strict=False) if weight},
+        earlier_weights=tuple(weights[len(ratios) :]),
         intercept=intercept,
         threshold=threshold.get(category) or 0.5,
     )
@@ -224,16 +227,16 @@ def _telling_terms(labelled: DataFrame, count: int) -> dict[str, float]:
     return dict(best.select("term", ratio).collect()) or {"": 0.0}
 
 
-def _with_features(rows: DataFrame, ratios: dict[str, float], earlier: list[str]) -> DataFrame:
-    """Add ``features``: each present term's ratio, followed by the earlier probabilities."""
+def _with_features(
+    rows: DataFrame, terms: list[str], earlier: list[str], scales: np.ndarray
+) -> DataFrame:
+    """Add ``features``: the presence of each term and the earlier probabilities, all scaled."""
     stages = [
-        CountVectorizerModel.from_vocabulary(list(ratios), "terms", "present"),
-        ElementwiseProduct(scalingVec=list(ratios.values()), inputCol="present", outputCol="scaled"),
-        VectorAssembler(inputCols=["scaled", *earlier], outputCol="features"),
+        CountVectorizerModel.from_vocabulary(terms, "terms", "present"),
+        VectorAssembler(inputCols=["present", *earlier], outputCol="unscaled"),
+        ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features"),
     ]
-    for transformer in stages:
-        rows = transformer.transform(rows)
-    return rows.drop("present", "scaled")
+    return PipelineModel(stages).transform(rows).drop("present", "unscaled")
 
 
 def _present_terms(
