@@ -17,24 +17,29 @@ _SLICE_BYTES = 2 << 20
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def map_slices(values: Column, result_type: str, prepare: Callable[[], ArrayFunction]) -> Column:
-    """Apply to non-null strings, bytes or lists the function that ``prepare`` makes once per task."""
+def map_slices(
+    values: Column,
+    result_type: str,
+    prepare: Callable[[], ArrayFunction],
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
+    """Apply to non-null strings or lists the function that ``prepare`` makes once per task."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            yield from map(compute, _slices(batch))
+            yield from map(compute, _slices(batch, slice_bytes))
 
     # The flag keeps Catalyst from repeating the call in each filter or column that uses the result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
+def _slices(values: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
     else:
         sizes = pc.binary_length(values).to_numpy()
-    slice_of = offsets_of(sizes)[:-1] // _SLICE_BYTES
+    slice_of = offsets_of(sizes)[:-1] // slice_bytes
     starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
     for start, stop in pairwise([*starts, len(values)]):
         yield values[start:stop]
@@ -77,21 +82,3 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-
-
-class Memo(dict):
-    """The results of ``compute`` for short strings, forgotten when there are too many."""
-
-    CAPACITY = 400_000
-    LONGEST_KEY = 64
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        result = self.compute(key)
-        if len(self) >= self.CAPACITY:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
-            self[key] = result
-        return result

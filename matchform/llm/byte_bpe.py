@@ -9,7 +9,7 @@ pre-tokens are encoded one by one, so no merge crosses their bounds. Nothing is
 import base64
 import struct
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.batches import ArrayFunction, Memo, list_array, map_slices
+from matchform.llm.batches import ArrayFunction, list_array, map_slices
 
 # The customary pre-tokens: contractions, then runs of letters, digits, symbols or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -116,6 +116,24 @@ def _to_bytes(piece: str) -> bytes:
     return piece.translate(_LETTER_TO_BYTE).encode("latin-1")
 
 
+class _Memo(dict):
+    """The results of ``compute`` for short strings, forgotten when there are too many."""
+
+    CAPACITY = 400_000
+    LONGEST_KEY = 64
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        result = self.compute(key)
+        if len(self) >= self.CAPACITY:
+            self.clear()
+        if len(key) <= self.LONGEST_KEY:
+            self[key] = result
+        return result
+
+
 def _encoder(model: bytes, pattern: str) -> ArrayFunction:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     unknown = processor.unk_id()
@@ -129,7 +147,7 @@ def _encoder(model: bytes, pattern: str) -> ArrayFunction:
         whole = processor.piece_to_id(letters)
         return array("i", processor.encode(letters) if whole == unknown else [whole]).tobytes()
 
-    ids_of = Memo(encode_pre_token).__getitem__
+    ids_of = _Memo(encode_pre_token).__getitem__
 
     def encode(texts: pa.Array) -> pa.Array:
         packed = [b"".join(map(ids_of, splitter.findall(text))) for text in texts.to_pylist()]

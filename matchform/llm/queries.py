@@ -17,6 +17,7 @@ from matchform.llm.neighbours import Index
 from matchform.llm.secret_scan import BASE_RULES, Ledger
 from matchform.llm.tables import read_table, tokenizer_file
 from matchform.llm.token_files import read_token_files, write_tokenized
+from matchform.llm.tokenizing import TextEncoder
 from matchform.llm.toxicity import Chain, fit_chain
 from matchform.sources.scratch import new_scratch_folder
 
@@ -83,7 +84,8 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     docs, files = read_table(spark, folder, "documents"), new_scratch_folder(spark)
-    write_tokenized(docs, files, tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
+    encoder = TextEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
+    write_tokenized(docs, files, encoder)
     read_back = read_token_files(spark, files)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

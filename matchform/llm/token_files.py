@@ -13,7 +13,6 @@ write cannot be read.
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType
-from tokenizers import Tokenizer
-
-from matchform.llm.batches import (
-    ArrayFunction,
-    Memo,
-    list_array,
-    map_slices,
-    offsets_of,
-    split_words,
-)
+
+from matchform.llm.batches import map_slices, offsets_of
 from matchform.llm.expressions import whole_text
 from matchform.llm.rans import Coder, scale_counts
+from matchform.llm.tokenizing import TextEncoder, id_type, pack_ids
 from matchform.sources import folders
 from matchform.sources.literal import literal_table
 from matchform.sources.scratch import scratch_scope, stage
@@ -57,28 +49,13 @@ _DOCUMENT = pa.schema(
 _MANIFEST = {"frequencies": "array<bigint>", "shard_starts": "array<bigint>"}
 
 
-def write_tokenized(
-    docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id: int, by_word: bool = False
-) -> None:
-    """Encode each whole text with a ``tokenizers`` file, append ``end_id``, and write the ids.
+def write_tokenized(docs: DataFrame, folder: str, encoder: TextEncoder) -> None:
+    """Encode each whole text and write its ids. A null or empty text is the end id alone.
 
-    No special tokens are added, so a null or empty text is the end id alone. ``by_word`` encodes
-    each distinct word once per task, which is many times faster. It is for tokenizers that drop
-    white space and never look across it; one that is seen to do otherwise is refused. For all
-    else, see ``write_token_files``.
+    For all else, see ``write_token_files``.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word:
-        _require_independent_words(tokenizer)
-    vocabulary_size = max(*tokenizer.get_vocab().values(), end_id) + 1
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    id_type = _id_type(vocabulary_size)
-    ids = map_slices(
-        whole_text(), "binary", lambda: _text_encoder(definition.value, end_id, id_type, by_word)
-    )
-    write_token_files(docs.select("doc_id", ids.alias("ids")), folder, vocabulary_size)
+    tokens = docs.select("doc_id", encoder.encode(whole_text()).alias("ids"))
+    write_token_files(tokens, folder, encoder.vocabulary_size)
 
 
 def write_token_files(
@@ -92,7 +69,7 @@ def write_token_files(
     document that takes it to ``block_tokens``, so a document of any length stays in one block.
     Other columns are ignored. An empty table gives files that read back as no rows.
     """
-    spark, id_type = tokens.sparkSession, _id_type(vocabulary_size)
+    spark, kind = tokens.sparkSession, id_type(vocabulary_size)
     blocks_folder = folders.child(folder, "blocks")
     with scratch_scope(spark):
         ids = _packed_ids(tokens, vocabulary_size).alias("ids")
@@ -102,9 +79,9 @@ def write_token_files(
 
         def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coder, shard, offset = Coder(shared.value), TaskContext.get().partitionId(), 0
-            for doc_ids, contents in _fill_blocks(batches, block_tokens * id_type.itemsize):
-                block = coder.encode(np.frombuffer(b"".join(contents), id_type))
-                lengths = [len(content) // id_type.itemsize for content in contents]
+            for doc_ids, contents in _fill_blocks(batches, block_tokens * kind.itemsize):
+                block = coder.encode(np.frombuffer(b"".join(contents), kind))
+                lengths = [len(content) // kind.itemsize for content in contents]
                 block.update(shard=shard, shard_offset=offset, doc_ids=doc_ids, lengths=lengths)
                 yield pa.RecordBatch.from_pylist([block], _BLOCK)
                 offset += block["n_tokens"]
@@ -162,10 +139,6 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_BLOCK)).parquet(folders.child(folder, "blocks"))
 
 
-def _id_type(vocabulary_size: int) -> np.dtype:
-    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
-
-
 def _packed_ids(tokens: DataFrame, vocabulary_size: int) -> Column:
     if tokens.schema["ids"].dataType == BinaryType():
         return F.coalesce("ids", F.lit(b""))
@@ -174,9 +147,8 @@ def _packed_ids(tokens: DataFrame, vocabulary_size: int) -> Column:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         if ((ids < 0) | (ids >= vocabulary_size)).any():
             raise ValueError(f"ids must lie from 0 to {vocabulary_size - 1}")
-        bounds = offsets_of(pc.list_value_length(id_lists).to_numpy())
-        own = np.split(ids.astype(_id_type(vocabulary_size)), bounds[1:-1])
-        return pa.array([part.tobytes() for part in own], pa.binary())
+        lengths = pc.list_value_length(id_lists).to_numpy()
+        return pack_ids(ids.astype(id_type(vocabulary_size)), lengths)
 
     id_lists = F.coalesce(F.col("ids").cast("array<int>"), F.array())
     return map_slices(id_lists, "binary", lambda: pack)
@@ -188,7 +160,7 @@ def _count_ids(packed: DataFrame, vocabulary_size: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary_size, np.int64)
         for _, contents in _fill_blocks(batches, 1 << 21):
-            ids = np.frombuffer(b"".join(contents), _id_type(vocabulary_size))
+            ids = np.frombuffer(b"".join(contents), id_type(vocabulary_size))
             counts += np.bincount(ids, minlength=vocabulary_size)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": seen, "n": counts[seen]})
@@ -214,34 +186,3 @@ def _fill_blocks(
                 doc_ids, contents, size = [], [], 0
     if doc_ids:
         yield doc_ids, contents
-
-
-def _require_independent_words(tokenizer: Tokenizer) -> None:
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    probe = " One of\tthe  it 's 1 2\n\n. , \u0301e\r\n"
-    if encode(probe) != [token for word in probe.split() for token in encode(word)]:
-        raise ValueError("this tokenizer does not encode words independently; drop by_word")
-
-
-def _text_encoder(definition: str, end_id: int, id_type: np.dtype, by_word: bool) -> ArrayFunction:
-    tokenizer = Tokenizer.from_str(definition)
-    end = np.array([end_id], id_type).tobytes()
-
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, id_type).tobytes()
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.array([encode(text) + end for text in texts.to_pylist()], pa.binary())
-
-    ids_of = Memo(encode).__getitem__
-
-    def encode_words(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(ids_of, distinct)), pa.binary()).take(words.codes)
-        joined = pc.binary_join(list_array(encoded, words.counts), b"")
-        return pc.binary_join_element_wise(joined, end, b"")
-
-    return encode_words if by_word else encode_whole
