@@ -28,8 +28,10 @@ from matchform.operators.per_key import first_per_key
 from matchform.sources.scratch import stage, stage_result
 
 # A block is not made smaller than the first for parallelism, nor on average larger than the others.
-_SMALL_BLOCK_DOCS, _MAX_BLOCK_DOCS, _MAX_BLOCK_SHINGLES = 64, 1024, 500_000
+_SMALL_BLOCK_DOCS, _MAX_BLOCK_DOCS, _MAX_BLOCK_SHINGLES = 32, 1024, 500_000
 _TREE_FAN_OUT = 8
+# Bounds the broadcast bitmap of ids. Once ids outnumber its bits, it merely lets more rows through.
+_BITMAP_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,9 @@ def near_duplicates(
         )
         members = comparable.select("node", "body", "n_shingles").distinct()
         members = stage(members.join(neighbourhoods, "node"))
-        components = _confirmed_components(stage(texts.join(members, ["node", "body"])), similarity)
+        wanted, _ = _screen(texts, members, "node")
+        members = stage(wanted.join(members.hint("merge"), ["node", "body"]))
+        components = _confirmed_components(members, similarity)
 
         component = F.coalesce("parent", "node")
         rows = signed.select("node", "body", "n_shingles")
@@ -90,17 +94,34 @@ def drop_near_duplicates(
 
     Of rows with the same id one stays, chosen by a hash of its values.
     """
-    dropped = near_duplicates(docs, similarity, forest).where(~F.col("kept")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    identified = rows.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
-    survivors = first_per_key(identified, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))])
-    return survivors.union(rows.where(F.col("doc_id").isNull())).select("row.*")
+    verdicts = near_duplicates(docs, similarity, forest).dropna(subset="doc_id")
+    affected = stage(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    doubtful, clear = _screen(rows, affected, "doc_id")
+    spared = doubtful.join(affected.where("NOT kept").hint("merge"), "doc_id", "left_anti")
+    spared = first_per_key(spared, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))])
+    return spared.union(clear).select("row.*")
+
+
+def _screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``key`` may be ``listed``, and those whose key surely is not.
+
+    The list grows with the corpus and cannot be broadcast, but a bitmap of fixed size can. Only
+    the texts that pass it need to be shuffled for the exact join.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    passes = F.zeroifnull(F.col("bits").bitwiseAND(bit)) != 0
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The exact components within each ``hood``, as from ``connected_components``."""
     members = members.withColumn("label", F.col("node"))
-    blocks = stage(members.groupBy("hood").agg(_block_count(members).alias("blocks")))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stage(members.groupBy("hood").agg(_block_count(tasks, F.lit(True)).alias("blocks")))
     dealt = salted_join(members, blocks, ["hood"], ["node", "body"])
     dealt = dealt.withColumn("block", _block_among(F.col("blocks")))
     first = connected_components(_compare(dealt, _adjacent_in_tree(), similarity))
@@ -109,13 +130,13 @@ def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFra
     large = stage(large.withColumn("label", F.coalesce("parent", "node")).select(members.columns))
     if large.isEmpty():
         return first
-    merged = connected_components(_compare_stragglers(large, similarity))
+    merged = connected_components(_compare_stragglers(large, tasks, similarity))
     above = merged.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
     relabelled = salted_join(first, above, ["parent"], ["node"], "left")
     return relabelled.select("node", F.coalesce("above", "parent").alias("parent")).union(merged)
 
 
-def _compare_stragglers(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_stragglers(members: DataFrame, tasks: int, similarity: Similarity) -> DataFrame:
     """Links between labels, from all blocks outside a neighbourhood's largest component."""
     sizes = members.groupBy("hood", "label").count()
     largest = first_per_key(sizes, ["hood"], [F.desc("count"), "label"])
@@ -123,8 +144,8 @@ def _compare_stragglers(members: DataFrame, similarity: Similarity) -> DataFrame
     is_straggler = F.col("label") != F.col("largest")
     marked = salted_join(members, largest, ["hood"], ["node", "body"])
     layout = marked.groupBy("hood", "largest").agg(
-        _block_count(members, is_straggler).alias("outer"),
-        _block_count(members, ~is_straggler).alias("inner"),
+        _block_count(2 * math.isqrt(tasks), is_straggler).alias("outer"),
+        _block_count(2 * math.isqrt(tasks), ~is_straggler).alias("inner"),
     )
 
     outer, inner = F.col("outer"), F.col("inner")
@@ -135,12 +156,11 @@ def _compare_stragglers(members: DataFrame, similarity: Similarity) -> DataFrame
     return _compare(dealt.withColumn("block", block), partners, similarity)
 
 
-def _block_count(members: DataFrame, counted: Column | None = None) -> Column:
-    """An aggregate: enough blocks to fit in memory, and for their pairs to fill the cluster."""
-    sizes = F.col("n_shingles") if counted is None else F.when(counted, F.col("n_shingles"))
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _block_count(wanted: int, counted: Column) -> Column:
+    """An aggregate: the blocks ``wanted`` to fill the cluster, or as many as it takes to fit."""
+    sizes = F.when(counted, F.col("n_shingles"))
     return F.greatest(
-        F.least(F.ceil(F.count(sizes) / _SMALL_BLOCK_DOCS), F.lit(2 * math.isqrt(partitions))),
+        F.least(F.ceil(F.count(sizes) / _SMALL_BLOCK_DOCS), F.lit(wanted)),
         F.ceil(F.count(sizes) / _MAX_BLOCK_DOCS),
         F.ceil(F.sum(sizes) / _MAX_BLOCK_SHINGLES),
     )
