@@ -6,6 +6,8 @@ each path its length and score, and the same joins in reverse list the messages
 A path of n messages thus takes about 2 log2(n) joins of ids; texts are joined only at the end.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def _chosen_steps(nodes: DataFrame, branches: int) -> DataFrame:
     """The messages on the best paths, each with ``branch``, ``score`` and ``position`` from 1."""
     levels = _climb(nodes)
     answered = levels[0].select("conv_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = levels[-1].where(F.col("ancestor").isNull()).join(answered, _MESSAGE, "left_anti")
+    arrived = (level.where(F.col("has_climbed") & F.col("ancestor").isNull()) for level in levels)
+    leaves = reduce(DataFrame.unionByName, arrived).join(answered, _MESSAGE, "left_anti")
     paths = leaves.select(
         *_MESSAGE,
         F.col("length").alias("position"),
@@ -87,12 +90,14 @@ def _chosen_steps(nodes: DataFrame, branches: int) -> DataFrame:
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """At place k: each message's ``ancestor`` 2**k steps up, null beyond the root, with the
-    ``length`` and ``total`` score of the path below that ancestor."""
+    ``length`` and ``total`` score of the path below that ancestor. A conversation takes part only
+    until all its messages have arrived, so a few deep ones do not keep the rest in the joins."""
     start = nodes.select(
         *_MESSAGE,
         F.col("parent_id").alias("ancestor"),
         F.lit(1).cast("long").alias("length"),
         F.col("own_score").alias("total"),
+        F.lit(True).alias("has_climbed"),
     )
     levels, climbed_n = [stage(start)], None
     while True:
@@ -102,6 +107,8 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         if (climbing_n := climbing.count()) in (0, climbed_n):
             return levels
         climbed_n = climbing_n
+        unfinished = climbing.select("conv_id").distinct()
+        table = salted_join(table, unfinished, ["conv_id"], ["message_id"], "left_semi")
         above = table.select(
             "conv_id",
             F.col("message_id").alias("ancestor"),
@@ -113,5 +120,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
             "above.ancestor",
             (F.col("length") + F.zeroifnull("above.length")).alias("length"),
             (F.col("total") + F.zeroifnull("above.total")).alias("total"),
+            "has_climbed",
         )
-        levels.append(stage(doubled.unionByName(table.where(F.col("ancestor").isNull()))))
+        resting = table.where(F.col("ancestor").isNull()).withColumn("has_climbed", F.lit(False))
+        levels.append(stage(doubled.unionByName(resting)))
