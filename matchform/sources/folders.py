@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -44,3 +46,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as a catalog needs it."""
     file_system, hadoop_path = open_path(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, hadoop_path = open_path(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if it exists."""
+    file_system, hadoop_path = open_path(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

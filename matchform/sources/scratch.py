@@ -4,13 +4,14 @@ A result that is read several times, or that ends an iteration, is written there
 then survives the loss of any executor, and later readers get column pruning and exact sizes.
 
 Every folder is created here under a fresh random name, and only such folders are ever removed:
-when their ``scratch_scope`` ends, or else when the application exits.
+when their ``scratch_scope`` ends or their iteration is spent, or else when the application exits.
 """
 
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchform-"))
+    temporary = Path(tempfile.mkdtemp(prefix="matchform-")).as_uri()
+    file_system, path = open_path(spark, temporary)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -26,10 +26,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def generated_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """The smallest of the generated data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder() -> str:
+    """A generated data set with more than 10,000 training games."""
+    return generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import pytest
 
 from matchform.session import map_concurrently
 from matchform.sources import folders
-from matchform.sources.scratch import scratch_scope, shared_folder, stage
+from matchform.sources.scratch import LoopState, scratch_scope, shared_folder, stage, stage_result
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):
@@ -30,3 +30,21 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_spent_iterations_and_the_steps_to_a_result_are_released(spark):
+    versions = []
+
+    def iterate():
+        state = LoopState(spark.range(5))
+        for _ in range(2):
+            versions.append(state.rows.inputFiles()[0])
+            state.advance(state.rows.selectExpr("id + 1 AS id"))
+            assert not folders.exists(spark, versions[-1])
+        versions.append(state.rows.inputFiles()[0])
+        return state.rows
+
+    result = stage_result(spark, iterate)
+
+    assert not folders.exists(spark, versions[-1])
+    assert sorted(row.id for row in result.collect()) == [2, 3, 4, 5, 6]
