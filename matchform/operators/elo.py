@@ -1,29 +1,32 @@
 """Elo ratings, updated one match week at a time.
 
 Each week's ratings depend on the previous week's, and games between leagues link all teams, so
-weeks must follow one another. The ratings stay a distributed table: a step joins them to its
-games, averages each team's changes and stages the result.
-
-A large week is a step of its own and runs wholly as joins and aggregates, with adaptive execution
-splitting any team that dominates it. Small weeks would spend their time on scheduling, so
-consecutive ones share a step, up to a fixed number of games, and are replayed in one task.
+weeks must follow one another. The sides of all games are stored once, by week. A week then joins
+its sides to the ratings, with a much-playing team salted, and writes the next ratings. At the end
+all those tables are read as one, to give every game its ratings in a single join.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.games import home_margin
 from matchform.operators.history import own_value, with_both_sides
+from matchform.operators.salting import SALT, SALTS, for_every_salt, salts_for, with_own_salts
+from matchform.schemas import ddl
+from matchform.sources.folders import child
 from matchform.sources.literal import literal_table
-from matchform.sources.scratch import stage
+from matchform.sources.scratch import new_scratch_folder, stage_result
 
-_WEEK = ["season", "week"]
-_RATINGS = {"team_id": "string", "rating": "double"}
+_SIDE = {
+    "game_id": "string",
+    "team_id": "string",
+    "is_home": "int",
+    "result": "double",
+    SALT: "bigint",
+}
+_RATING = {"team_id": "string", "rating": "double", SALTS: "bigint"}
 
 
 @dataclass(frozen=True)
@@ -41,92 +44,68 @@ class EloRule:
 STANDARD_ELO = EloRule()
 
 
-def elo_ratings(
-    games: DataFrame, rule: EloRule = STANDARD_ELO, max_task_games: int = 100_000
-) -> DataFrame:
+def elo_ratings(games: DataFrame, rule: EloRule = STANDARD_ELO) -> DataFrame:
     """Both teams' ratings before each game's week, and the home team's expected result.
 
     After a week, a team's rating moves by the mean of its changes in that week, so a pooled code
     with many games moves no further than any other team. Ratings never reset.
     """
-    spark = games.sparkSession
-    steps = _plan_steps(games, max_task_games)
-    calendar = literal_table(
-        spark,
-        {"season": "int", "week": "int", "step": "int"},
-        [(*week, step) for step, weeks in enumerate(steps) for week in weeks],
-    )
-    result = ((F.signum(home_margin()) + 1) / 2).alias("result")
-    fixtures = games.select(*_WEEK, "game_id", "home_team", "away_team", result)
-    # The calendar has one row per week, however many games there are.
-    fixtures = fixtures.join(F.broadcast(calendar), _WEEK).hint("rebalance", "step")
-    fixtures = stage(fixtures, partition_by="step")
-
-    ratings, played = literal_table(spark, _RATINGS), []
-    for step, weeks in enumerate(steps):
-        if played:
-            ratings = stage(_ratings_after(played[-1], ratings, rule))
-        rated = _attach_ratings(fixtures.where(F.col("step") == step), ratings, rule)
-        played.append(stage(_replay_weeks(rated, rule) if len(weeks) > 1 else rated))
-    return reduce(DataFrame.unionByName, played).select(
-        "game_id", "home_rating", "away_rating", rule.expected_home().alias("expected_home")
-    )
-
+    return stage_result(games.sparkSession, lambda: _play_all_weeks(games, rule))
 
-def _plan_steps(games: DataFrame, max_task_games: int) -> list[list[tuple[int, int]]]:
-    """The weeks of each step. A step of several weeks never exceeds ``max_task_games``."""
-    steps, games_n = [[]], 0
-    for season, week, count in sorted(games.groupBy(*_WEEK).count().collect()):
-        if steps[-1] and games_n + count > max_task_games:
-            steps.append([])
-            games_n = 0
-        steps[-1].append((season, week))
-        games_n += count
-    return steps
-
-
-def _attach_ratings(fixtures: DataFrame, ratings: DataFrame, rule: EloRule) -> DataFrame:
-    for side in ("home", "away"):
-        team, rating = f"{side}_team", f"{side}_rating"
-        fixtures = fixtures.join(ratings.toDF(team, rating), team, "left")
-    return fixtures.fillna(rule.initial_rating, ["home_rating", "away_rating"])
 
+def _play_all_weeks(games: DataFrame, rule: EloRule) -> DataFrame:
+    spark = games.sparkSession
+    sides_folder, ratings_folder = new_scratch_folder(spark), new_scratch_folder(spark)
+    weeks = sorted(games.select("season", "week").distinct().collect())
+    sides = _sides_by_step(games, weeks)
+
+    busiest_week = salts_for(spark, F.max("count"))
+    teams = sides.groupBy("team_id", "step").count().groupBy("team_id").agg(busiest_week)
+    teams = teams.withColumn("rating", F.lit(float(rule.initial_rating)))
+    teams.write.parquet(child(ratings_folder, "step=0"))
+    stored_sides, stored_ratings = spark.read.schema(ddl(_SIDE)), spark.read.schema(ddl(_RATING))
+    teams = stored_ratings.parquet(child(ratings_folder, "step=0"))
+    sides = with_own_salts(sides, teams, ["team_id"], spread_by=["game_id"])
+    sides.hint("rebalance", "step").write.parquet(sides_folder, mode="append", partitionBy="step")
 
-def _ratings_after(played: DataFrame, ratings: DataFrame, rule: EloRule) -> DataFrame:
-    """Each team's rating after its last week in ``played``; idle teams keep theirs."""
     home_change = rule.k_factor * (F.col("result") - rule.expected_home())
-    changes = played.withColumns({"home_change": home_change, "away_change": -home_change})
-    weekly = (
-        with_both_sides(changes)
-        .groupBy(own_value("team").alias("team_id"), *_WEEK)
-        .agg((F.max(own_value("rating")) + F.avg(own_value("change"))).alias("rating"))
+    changes = F.stack(F.lit(2), "home_team", home_change, "away_team", -home_change)
+    moved = (F.max("rating") + F.zeroifnull(F.avg("change"))).alias("rating")
+    for step in range(len(weeks) - 1):
+        ratings = stored_ratings.parquet(child(ratings_folder, f"step={step}"))
+        rated = _rated_games(stored_sides.parquet(child(sides_folder, f"step={step}")), ratings)
+        (
+            rated.select(changes.alias("team_id", "change"))
+            .unionByName(ratings, allowMissingColumns=True)
+            .groupBy("team_id")
+            .agg(moved, F.max(SALTS).alias(SALTS))
+            .write.parquet(child(ratings_folder, f"step={step + 1}"))
+        )
+
+    all_sides = spark.read.schema(ddl({**_SIDE, "step": "int"})).parquet(sides_folder)
+    all_ratings = spark.read.schema(ddl({**_RATING, "step": "int"})).parquet(ratings_folder)
+    return _rated_games(all_sides, all_ratings, "step").select(
+        "game_id", "home_rating", "away_rating", rule.expected_home().alias("expected_home")
     )
-    return (
-        weekly.unionByName(ratings, allowMissingColumns=True)
-        .groupBy("team_id")
-        .agg(F.max_by("rating", F.struct(*_WEEK)).alias("rating"))
+
+
+def _sides_by_step(games: DataFrame, weeks: list[tuple[int, int]]) -> DataFrame:
+    """Both sides of each game, with the home team's ``result`` and the week's number as ``step``."""
+    steps = [(*week, step) for step, week in enumerate(weeks)]
+    # The calendar has one row per week, however many games there are.
+    calendar = literal_table(games.sparkSession, dict.fromkeys(["season", "week", "step"], "int"), steps)
+    result = ((F.signum(home_margin()) + 1) / 2).alias("result")
+    return with_both_sides(games.join(F.broadcast(calendar), ["season", "week"])).select(
+        "step", "game_id", own_value("team").alias("team_id"), "is_home", result
     )
 
 
-def _replay_weeks(rated: DataFrame, rule: EloRule) -> DataFrame:
-    """Advance the ratings of one step's games from the start of the step to their own week."""
-    k_factor, scale = rule.k_factor, rule.scale
-
-    # A nested function is shipped whole, so executors need not have this package installed.
-    def replay(step: pd.DataFrame) -> pd.DataFrame:
-        codes, teams = pd.factorize(step[["home_team", "away_team"]].to_numpy().ravel())
-        sides = codes.reshape(-1, 2)
-        before = step[["home_rating", "away_rating"]].to_numpy(copy=True)
-        results = step["result"].to_numpy()
-        current = np.empty(len(teams))
-        current[sides] = before
-        for _, week in sorted(step.groupby(_WEEK).indices.items()):
-            before[week] = current[sides[week]]
-            home, away = before[week].T
-            change = k_factor * (results[week] - 1 / (1 + 10 ** ((away - home) / scale)))
-            playing, slot = np.unique(sides[week].ravel(), return_inverse=True)
-            totals = np.bincount(slot, np.column_stack([change, -change]).ravel())
-            current[playing] += totals / np.bincount(slot)
-        return step.assign(home_rating=before[:, 0], away_rating=before[:, 1])
-
-    return rated.groupBy("step").applyInPandas(replay, rated.schema)
+def _rated_games(sides: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
+    """One row per game with both teams and their ratings, from a single join."""
+    both_sides = [
+        F.expr(f"max({column}) FILTER (WHERE is_home = {is_home}) AS {side}_{name}")
+        for side, is_home in (("home", 1), ("away", 0))
+        for name, column in (("team", "team_id"), ("rating", "rating"))
+    ]
+    rated = sides.join(for_every_salt(ratings), [*keys, "team_id", SALT])
+    return rated.groupBy("game_id", "result").agg(*both_sides)

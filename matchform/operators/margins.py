@@ -6,57 +6,51 @@ A season's ratings solve, for every team,
 
 where the added 1 draws teams with few games towards 0. The system is symmetric and positive
 definite, so preconditioned conjugate gradients solve it in a few dozen passes over the pairings,
-where plain averaging would need hundreds. A season known to be small is solved inside one task;
-larger ones are iterated together as joins and aggregates.
+where plain averaging would need hundreds. All seasons are iterated together as joins and
+aggregates, and a team that most others have met is salted.
 """
 
 from collections.abc import Mapping
 from itertools import chain
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.games import margin
 from matchform.operators.history import stack_sides
-from matchform.sources.scratch import stage
+from matchform.operators.salting import SALT, SALTS, for_every_salt, salts_for, with_own_salts
+from matchform.sources.scratch import LoopState, stage, stage_result
 
-_TEAM = ["season", "team_id"]
-_NOT_CONVERGED = "margin ratings did not converge; raise max_iterations"
+_TEAM, _OPPONENT = ["season", "team_id"], ["season", "opponent_team"]
 
 
 def margin_ratings(
-    games: DataFrame,
-    tolerance: float = 1e-6,
-    max_iterations: int = 1_000,
-    max_task_pairings: int = 500_000,
+    games: DataFrame, tolerance: float = 1e-6, max_iterations: int = 1_000
 ) -> DataFrame:
     """One row per season and team, each equation holding to within ``tolerance`` points."""
-    pairings = stage(
-        stack_sides(games)
-        .groupBy(*_TEAM, "opponent_team")
-        .agg(
-            F.count("*").alias("meetings"),
-            F.sum(margin("points_for", "points_against")).alias("margin"),
+    spark = games.sparkSession
+
+    def rate() -> DataFrame:
+        pairings = stage(
+            stack_sides(games)
+            .groupBy(*_TEAM, "opponent_team")
+            .agg(
+                F.count("*").alias("meetings"),
+                F.sum(margin("points_for", "points_against")).alias("margin"),
+            )
         )
-    )
-    teams = pairings.groupBy(*_TEAM).agg(
-        F.sum("meetings").alias("games_n"), F.sum("margin").alias("margin")
-    )
-    sizes = pairings.groupBy("season").count().collect()
-    large_seasons = [season for season, count in sizes if count > max_task_pairings]
-    is_large = F.col("season").isin(large_seasons)
+        totals = F.sum("meetings").alias("games_n"), F.sum("margin").alias("margin")
+        teams = stage(pairings.groupBy(*_TEAM).agg(*totals, salts_for(spark, F.count("*"))))
+        opponents = teams.select(*_TEAM, SALTS).toDF(*_OPPONENT, SALTS)
+        dealt = with_own_salts(pairings, opponents, _OPPONENT, spread_by=["team_id"])
+        solved = _solve(stage(dealt.drop("margin")), teams, tolerance, max_iterations)
+        mean_margin = (F.col("margin") / F.col("games_n")).alias("mean_margin")
+        return solved.select(*_TEAM, "games_n", mean_margin, "rating")
 
-    ratings = _solve_in_tasks(pairings.where(~is_large), tolerance, max_iterations)
-    if large_seasons:
-        large = pairings.where(is_large), teams.where(is_large)
-        ratings = ratings.unionByName(_solve_by_joins(*large, tolerance, max_iterations))
-    mean_margin = (F.col("margin") / F.col("games_n")).alias("mean_margin")
-    return teams.join(ratings, _TEAM).select(*_TEAM, "games_n", mean_margin, "rating")
+    return stage_result(spark, rate)
 
 
-def _solve_by_joins(
+def _solve(
     pairings: DataFrame, teams: DataFrame, tolerance: float, max_iterations: int
 ) -> DataFrame:
     """Conjugate gradients with one table per iteration; only a few sums per season are collected.
@@ -65,18 +59,18 @@ def _solve_by_joins(
     sizes from one aggregate. ``gap`` is by how much a team's rating misses its equation.
     """
     weight, gap = F.col("games_n") + 1, F.col("gap")
-    state = teams.select(*_TEAM, "games_n", (F.col("margin") / weight).alias("gap")).withColumns(
+    start = teams.withColumn("gap", F.col("margin") / weight).withColumns(
         dict.fromkeys(("rating", "direction", "direction_effect"), F.lit(0.0))
     )
+    state = LoopState(_with_gap_effect(start, pairings))
     energies, strides = {}, {}
     for _ in range(max_iterations):
-        state = stage(_with_gap_effect(state, pairings))
-        sums = state.groupBy("season").agg(
+        sums = state.rows.groupBy("season").agg(
             F.max(F.abs(gap)), F.sum(weight * gap * gap), F.sum(weight * gap * F.col("gap_effect"))
         )
         unsolved = [row for row in sums.collect() if row[1] > tolerance]
         if not unsolved:
-            return state.select(*_TEAM, "rating")
+            return state.rows
 
         momenta, previous_strides, strides = {}, strides, {}
         for season, _, energy, curvature in unsolved:
@@ -88,7 +82,7 @@ def _solve_by_joins(
         momentum, stride = _per_season(momenta), _per_season(strides)
         direction = gap + momentum * F.col("direction")
         effect = F.col("gap_effect") + momentum * F.col("direction_effect")
-        state = state.withColumns(
+        moved = state.rows.withColumns(
             {
                 "direction": direction,
                 "direction_effect": effect,
@@ -96,14 +90,15 @@ def _solve_by_joins(
                 "gap": gap - stride * effect,
             }
         )
-    raise RuntimeError(_NOT_CONVERGED)
+        state.advance(_with_gap_effect(moved, pairings))
+    raise RuntimeError("margin ratings did not converge; raise max_iterations")
 
 
 def _with_gap_effect(state: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add how much each team's gap would shrink if every rating moved by its own gap."""
-    opponents = state.select("season", F.col("team_id").alias("opponent_team"), "gap")
+    opponents = state.select("season", F.col("team_id").alias("opponent_team"), "gap", SALTS)
     pulls = (
-        pairings.join(opponents, ["season", "opponent_team"])
+        pairings.join(for_every_salt(opponents), [*_OPPONENT, SALT])
         .groupBy(*_TEAM)
         .agg(F.sum(F.col("meetings") * F.col("gap")).alias("pull"))
     )
@@ -115,28 +110,3 @@ def _per_season(values: Mapping[int, float]) -> Column:
     """The value of the row's season, or 0 for a season that has none."""
     lookup = F.create_map(*map(F.lit, chain.from_iterable(values.items()))).cast("map<int,double>")
     return F.coalesce(F.try_element_at(lookup, "season"), F.lit(0.0))
-
-
-def _solve_in_tasks(pairings: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    """Conjugate gradients on arrays, one task per season."""
-
-    # A nested function is shipped whole, so executors need not have this package installed.
-    def solve(key: tuple, season: pd.DataFrame) -> pd.DataFrame:
-        team, names = pd.factorize(season["team_id"])
-        opponent = names.get_indexer(season["opponent_team"])
-        meetings = season["meetings"].to_numpy()
-        weight = np.bincount(team, meetings) + 1
-        direction = gap = np.bincount(team, season["margin"]) / weight
-        rating = np.zeros(len(names))
-        for _ in range(max_iterations):
-            if np.abs(gap).max() <= tolerance:
-                return pd.DataFrame({"season": key[0], "team_id": names, "rating": rating})
-            effect = direction - np.bincount(team, meetings * direction[opponent]) / weight
-            energy = np.sum(weight * gap * gap)
-            stride = energy / np.sum(weight * direction * effect)
-            rating, gap = rating + stride * direction, gap - stride * effect
-            direction = gap + np.sum(weight * gap * gap) / energy * direction
-        raise RuntimeError(_NOT_CONVERGED)
-
-    schema = "season int, team_id string, rating double"
-    return pairings.groupBy("season").applyInPandas(solve, schema)

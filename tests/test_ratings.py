@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from matchform.operators.elo import elo_ratings
 from matchform.operators.margins import margin_ratings
@@ -21,16 +20,10 @@ def test_elo_equals_a_plain_loop_over_all_weeks(spark, small_folder):
     assert_same_rows(form.elo_ratings(spark, small_folder), expected)
 
 
-def test_elo_carries_ratings_from_step_to_step(games):
-    assert_same_rows(elo_ratings(games, max_task_games=150), brute_force.elo(games.toPandas()))
+def test_elo_of_awkward_games_with_idle_teams(games):
+    seasons = games.where("season >= 2022")
 
-
-def test_elo_of_weeks_too_large_for_one_task(games):
-    few_weeks = games.where("season >= 2023 AND week BETWEEN 1 AND 3")
-
-    actual = elo_ratings(few_weeks, max_task_games=0)
-
-    assert_same_rows(actual, brute_force.elo(few_weeks.toPandas()))
+    assert_same_rows(elo_ratings(seasons), brute_force.elo(seasons.toPandas()))
 
 
 def test_elo_moves_a_team_by_the_mean_of_its_week(spark):
@@ -48,26 +41,20 @@ def test_margin_ratings_equal_a_direct_solution(spark, small_folder):
     assert_same_rows(form.margin_ratings(spark, small_folder), expected, tolerance=1e-4)
 
 
-def test_margin_ratings_of_seasons_too_large_for_one_task(games):
-    sizes = games.groupBy("season").agg(
-        2 * F.count_distinct(F.sort_array(F.array("home_team", "away_team")))
-    )
-    smallest = min(pairings for _, pairings in sizes.collect())
-
-    actual = margin_ratings(games, max_task_pairings=smallest)
+def test_margin_ratings_of_awkward_games(games):
+    expected = brute_force.margin_ratings(games.toPandas())
 
-    assert_same_rows(actual, brute_force.margin_ratings(games.toPandas()), tolerance=1e-4)
+    assert_same_rows(margin_ratings(games), expected, tolerance=1e-4)
 
 
-@pytest.mark.parametrize("max_task_pairings", [0, 100])
-def test_margin_ratings_of_a_season_of_ties_are_zero(spark, max_task_pairings):
+def test_margin_ratings_of_a_season_of_ties_are_zero(spark):
     games = games_of(spark, [listing(2020, 1, None, "AAA", "BBB", (3, 3))])
 
-    ratings = margin_ratings(games, max_task_pairings=max_task_pairings)
+    ratings = margin_ratings(games)
 
     assert ratings.select("rating").collect() == [(0.0,), (0.0,)]
 
 
 def test_margin_ratings_never_return_an_unfinished_solution(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
-        margin_ratings(games_of(spark, THREE_TEAMS), max_iterations=1, max_task_pairings=0)
+        margin_ratings(games_of(spark, THREE_TEAMS), max_iterations=1)
