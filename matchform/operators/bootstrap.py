@@ -1,23 +1,28 @@
-"""Bootstrap intervals for accuracy and AUC, at a cost that does not grow with the resamples.
+"""Bootstrap intervals for accuracy and AUC, without ever copying rows per resample.
 
-Drawing n rows with replacement is a multinomial draw over groups of interchangeable rows. Spark
-therefore reduces all rows to class counts in a bounded number of score bands, and only those
-counts are resampled.
+Drawing n rows with replacement is a multinomial draw over the class counts of each distinct score.
+It is made in two steps, which is the same distribution: how many draws fall into each range of
+scores, and then where within the range. A task resamples one range and reports four totals per
+resample, from which Spark puts together every resample's exact accuracy and AUC.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from matchform.functions.scoring import predicted_class
 from matchform.operators.roc import area_under_curve, count_scores, rank_scores
+from matchform.operators.salting import salted_join
 from matchform.sources.scratch import stage
 
-_BOUNDS = ("accuracy_low", "accuracy_high", "auc_below", "auc_above")
+# How a group is divided among tasks. The distribution of its resamples does not depend on it.
+_MIN_RANGE_ROWS, _MAX_RANGES = 4_096, 4_096
+_DRAWS_AT_ONCE = 1 << 21
+_TOTALS = "range_no long, resample long, positives double, negatives double, won double, correct double"
 
 
 def bootstrap_intervals(
@@ -25,83 +30,76 @@ def bootstrap_intervals(
     keys: Sequence[str],
     coverage: float = 0.95,
     resamples: int = 2_000,
-    bands_per_class: int = 1_000,
     seed: int = 42,
 ) -> DataFrame:
     """Each group's exact accuracy and AUC, with percentile intervals around them.
 
-    Bands never straddle the decision threshold, so accuracy is resampled exactly. So is AUC up
-    to ``bands_per_class`` rows of each class. Beyond that, scores within a band count as tied,
-    and the spread of the resamples is laid around the exact AUC.
+    A resample with one class has no AUC and is left out of that interval.
     """
-    ranked = rank_scores(count_scores(scored, keys), keys).withColumn(
-        "prediction", predicted_class(F.col("score"))
-    )
-    positives, negatives = F.col("positives"), F.col("negatives")
+    keys, positives, negatives = list(keys), F.col("positives"), F.col("negatives")
+    ranked = rank_scores(count_scores(scored, keys), keys)
+    ranked = stage(ranked.withColumn("prediction", predicted_class(F.col("score"))))
     games = F.sum(positives + negatives)
     correct = F.sum(F.when(F.col("prediction") == 1, positives).otherwise(negatives))
-    exact = ranked.groupBy(*keys).agg(
-        F.sum(positives).alias("positives_n"),
-        F.sum(negatives).alias("negatives_n"),
-        games.alias("games_n"),
-        (correct / games).alias("accuracy"),
-        area_under_curve().alias("auc"),
-    )
+    accuracy = F.try_divide(correct, games).alias("accuracy")
+    exact = ranked.groupBy(*keys).agg(games.alias("games_n"), accuracy, area_under_curve().alias("auc"))
     exact = stage(exact)
-    bands = _score_bands(ranked.join(exact, list(keys)), keys, bands_per_class)
-    bounds = _resample(bands, keys, coverage, resamples, seed)
-
-    auc, has_auc = F.col("auc"), F.col("auc").isNotNull()
-    return exact.join(bounds, list(keys)).select(
-        *keys,
-        "games_n",
-        "accuracy",
-        "accuracy_low",
-        "accuracy_high",
-        auc,
-        F.when(has_auc, F.greatest(auc + F.col("auc_below"), F.lit(0.0))).alias("auc_low"),
-        F.when(has_auc, F.least(auc + F.col("auc_above"), F.lit(1.0))).alias("auc_high"),
-    )
 
+    range_rows = F.greatest(F.ceil(F.col("games_n") / _MAX_RANGES), F.lit(_MIN_RANGE_ROWS))
+    range_no = F.floor((F.col("positives_below") + F.col("negatives_below")) / range_rows)
+    scores = salted_join(ranked.where(positives + negatives > 0), exact, keys, ["score"])
+    totals = _resample_ranges(scores.withColumn("range_no", range_no), keys, resamples, seed)
+
+    ranges_so_far = Window.partitionBy(*keys, "resample").orderBy("range_no")
+    negatives_below = F.sum(negatives).over(ranges_so_far) - negatives
+    measured = (
+        totals.withColumn("won", F.col("won") + positives * negatives_below)
+        .groupBy(*keys, "resample")
+        .agg(
+            (F.sum("correct") / games).alias("accuracy"),
+            F.try_divide(F.sum("won"), F.sum(positives) * F.sum(negatives)).alias("auc"),
+        )
+    )
 
-def _score_bands(ranked: DataFrame, keys: Sequence[str], bands_per_class: int) -> DataFrame:
-    """Class counts in consecutive score bands; at most ``4 * bands_per_class + 2`` per group.
+    def bounds(measure: str) -> list[Column]:
+        tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
+        return [F.percentile(measure, at).alias(f"{measure}_{end}") for end, at in tails.items()]
 
-    A band ends wherever either class passes one of its own quantiles. That keeps a rare class
-    finely resolved and gives a heavily tied score a band to itself.
-    """
-    steps = []
-    for name in ("positives", "negatives"):
-        twice_midrank = 2 * F.col(f"{name}_below") + F.col(name)
-        steps.append(F.floor(twice_midrank * bands_per_class / F.greatest(f"{name}_n", F.lit(1))))
-    return ranked.groupBy(*keys, "prediction", sum(steps).alias("band")).agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
+    intervals = measured.groupBy(*keys).agg(*bounds("accuracy"), *bounds("auc"))
+    return exact.join(intervals, keys, "left").select(
+        *keys, "games_n", "accuracy", "accuracy_low", "accuracy_high", "auc", "auc_low", "auc_high"
     )
 
 
-def _resample(
-    bands: DataFrame, keys: Sequence[str], coverage: float, resamples: int, seed: int
-) -> DataFrame:
-    """Percentiles of the resampled accuracy, and of the resampled AUC's offset from its own."""
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-
-    # Nested functions are shipped whole, so executors need not have this package installed.
-    def auc_of(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-        pairs = positives.sum(axis=1) * negatives.sum(axis=1)
-        won = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
-        return won[pairs > 0] / pairs[pairs > 0]
-
-    def percentiles(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["prediction", "band"])
-        counts = np.concatenate([group["positives"], group["negatives"]])
-        rows_n = counts.sum()
-        draws = np.random.default_rng(seed).multinomial(rows_n, counts / rows_n, size=resamples)
-        positives, negatives = np.hsplit(draws.astype(float), 2)
-        accuracies = np.where(group["prediction"] == 1, positives, negatives).sum(axis=1) / rows_n
-        observed = auc_of(*np.hsplit(counts[np.newaxis].astype(float), 2))
-        offsets = auc_of(positives, negatives) - observed
-        auc_offsets = np.quantile(offsets, tails) if offsets.size else [0.0, 0.0]
-        return pd.DataFrame([[*key, *np.quantile(accuracies, tails), *auc_offsets]])
-
-    fields = [bands.schema[key] for key in keys] + [StructField(n, DoubleType()) for n in _BOUNDS]
-    return bands.groupBy(*keys).applyInPandas(percentiles, StructType(fields))
+def _resample_ranges(scores: DataFrame, keys: list[str], resamples: int, seed: int) -> DataFrame:
+    """Per range and resample: rows drawn of each class, pairs won within it, and right calls."""
+    sizes = scores.groupBy(*keys, "range_no").agg(F.expr("sum(positives + negatives) AS rows_n"))
+    in_order = Window.partitionBy(*keys).orderBy("range_no")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    layout = sizes.withColumns(
+        {"place": F.row_number().over(in_order), "sizes": F.collect_list("rows_n").over(whole_group)}
+    )
+    schema = StructType([*(scores.schema[key] for key in keys), *StructType.fromDDL(_TOTALS)])
+
+    # A nested function is shipped whole, so executors need not have this package installed.
+    def resample(key: tuple[pa.Scalar, ...], own: pa.Table, cells: pa.Table) -> pa.Table:
+        place, sizes = own["place"][0].as_py(), np.array(own["sizes"][0].as_py())
+        # Every task of a group repeats this draw, and takes its own range's share of it.
+        shares = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        cells = cells.sort_by("score")
+        counts = np.concatenate([cells["positives"], cells["negatives"]])
+        predicts_win = cells["prediction"].to_numpy() == 1
+        random, step = np.random.default_rng([seed, place]), max(1, _DRAWS_AT_ONCE // len(counts))
+        totals = []
+        for first in range(0, resamples, step):
+            drawn = random.multinomial(shares[first : first + step, place - 1], counts / counts.sum())
+            positives, negatives = np.hsplit(drawn.astype(float), 2)
+            won = positives * (negatives.cumsum(axis=1) - negatives / 2)
+            correct = np.where(predicts_win, positives, negatives)
+            totals.append([part.sum(axis=1) for part in (positives, negatives, won, correct)])
+        labels = [pa.repeat(value, resamples) for value in key]
+        return pa.table([*labels, np.arange(resamples), *np.hstack(totals)], schema.names)
+
+    cells = scores.select(*keys, "range_no", "score", "prediction", "positives", "negatives")
+    ranges = stage(layout).groupBy(*keys, "range_no").cogroup(cells.groupBy(*keys, "range_no"))
+    return ranges.applyInArrow(resample, schema)

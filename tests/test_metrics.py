@@ -139,14 +139,16 @@ def assert_close_to_resampling(row, games):
         assert actual == approx((low, high), abs=(high - low) / 10 + 1 / len(games))
 
 
-@pytest.mark.parametrize("bands_per_class", [1_000, 10])
-def test_bootstrap_agrees_with_resampling_row_by_row(spark, bands_per_class):
+@pytest.mark.parametrize("range_rows", [4_096, 4])
+def test_bootstrap_agrees_with_resampling_row_by_row(spark, monkeypatch, range_rows):
+    monkeypatch.setattr("matchform.operators.bootstrap._MIN_RANGE_ROWS", range_rows)
     models = {"many": random_games(300), "few": np.array(SEVEN_GAMES)}
+    models["tied"] = random_games(300).round(1)
     rows = scored(spark, **models)
 
-    intervals = bootstrap_intervals(rows, MODEL, bands_per_class=bands_per_class).collect()
+    intervals = bootstrap_intervals(rows, MODEL).collect()
 
-    assert len(intervals) == 2
+    assert len(intervals) == 3
     for row in intervals:
         assert_close_to_resampling(row, models[row.model])
 
@@ -169,3 +171,20 @@ def test_bootstrap_is_repeatable_and_gives_one_class_no_auc(spark):
 
     assert_same_rows(intervals, bootstrap_intervals(rows.repartition(5), MODEL), tolerance=0)
     assert intervals.where("model = 'lone'").first() == ("lone", 1, 1, 1, 1, None, None, None)
+
+
+def test_bootstrap_of_a_large_group_has_the_spread_that_theory_gives(spark):
+    labels, probabilities = (games := random_games(20_000)).T
+    wins, losses = np.sort(probabilities[labels == 1]), np.sort(probabilities[labels == 0])
+    placements = losses.searchsorted(wins) / len(losses), wins.searchsorted(losses) / len(wins)
+
+    row = bootstrap_intervals(scored(spark, large=games), MODEL).first()
+
+    errors = {
+        "accuracy": np.sqrt(row.accuracy * (1 - row.accuracy) / len(games)),
+        "auc": np.sqrt(sum(part.var() / len(part) for part in placements)),
+    }
+    assert row.auc == approx(placements[0].mean())
+    for name, error in errors.items():
+        expected = row[name] - 1.96 * error, row[name] + 1.96 * error
+        assert (row[f"{name}_low"], row[f"{name}_high"]) == approx(expected, abs=error / 4)
