@@ -7,7 +7,7 @@ as a loss for both sides.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.form import RECENT_GAMES, margin_per_game, per_game, rest_days, win_rate
@@ -106,8 +106,8 @@ def build_team_games(games: DataFrame, reset_each_season: bool = False) -> DataF
     return add_pregame_form(stack_sides(games), reset_each_season)
 
 
-def continue_team_games(team_games: DataFrame, later_games: DataFrame) -> DataFrame:
-    """The team_games rows of games that follow everything in a stored ``team_games``.
+def continue_histories(team_games: DataFrame, later_sides: DataFrame) -> DataFrame:
+    """The team_games rows of sides that follow all of their team's stored ``team_games``.
 
     Only each team's last few stored rows are shuffled. They supply the recent form and the
     previous gameday, and the very last one brings the team's totals with it.
@@ -115,7 +115,7 @@ def continue_team_games(team_games: DataFrame, later_games: DataFrame) -> DataFr
     tail = last_per_key(team_games, ["team_id"], game_order(), RECENT_GAMES, rank_as="age")
     sides = stage(
         tail.select(*SIDE, *career_increments(), "age").unionByName(
-            stack_sides(later_games), allowMissingColumns=True
+            later_sides, allowMissingColumns=True
         )
     )
     is_new, is_last_stored = F.col("age").isNull(), F.col("age") == 1
@@ -126,18 +126,45 @@ def continue_team_games(team_games: DataFrame, later_games: DataFrame) -> DataFr
     return _add_form(sides, ["team_id"], increments).where(is_new).select(*TEAM_GAMES)
 
 
+def carried_totals(sides: DataFrame) -> dict[str, Column]:
+    """What each row adds to its team's totals on behalf of games that ``condense`` left out."""
+    if "carried" not in sides.columns:
+        return dict.fromkeys(career_increments(), F.lit(0))
+    return {name: F.zeroifnull(F.col("carried")[name]) for name in career_increments()}
+
+
+def full_increments(sides: DataFrame) -> dict[str, Column]:
+    """What each row adds to its team's totals, for its own game and those that it carries."""
+    carried = carried_totals(sides)
+    return {name: own + carried[name] for name, own in career_increments().items()}
+
+
+def condense(sides: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each team's last few sides per value of ``keys``, standing in for all of them.
+
+    The oldest row kept has the totals of those left out as ``carried``. The form after these
+    games is the same as from all of them, and condensed rows can be condensed again.
+    """
+    group, increments = ["team_id", *keys], full_increments(sides)
+    totals = sides.groupBy(*group).agg(*(F.sum(v).alias(name) for name, v in increments.items()))
+    kept = last_per_key(sides.select(*SIDE, *keys), group, game_order(), RECENT_GAMES, "age")
+    team = Window.partitionBy(*group)
+    left_out = F.struct(
+        *((F.col(name) - F.sum(v).over(team)).alias(name) for name, v in career_increments().items())
+    )
+    carried = F.when(F.col("age") == F.max("age").over(team), left_out)
+    return kept.join(totals, group).select(*SIDE, *keys, carried.alias("carried"))
+
+
 def current_form(sides: DataFrame) -> DataFrame:
-    """Each team's form after its latest game, as it would enter its next one.
+    """Each team's form after its latest game, from its whole or its condensed history.
 
     Both the totals and the last games are reduced before the shuffle, so a long history
     weighs on no single task.
     """
-    careers = sides.groupBy("team_id").agg(
-        F.count("*").alias("games_n"),
-        F.sum("win").alias("wins_n"),
-        F.sum("points_for").alias("points_for"),
-        F.sum("points_against").alias("points_against"),
-    )
+    names = ("games_n", "wins_n", "points_for", "points_against")
+    totals = zip(names, full_increments(sides).values(), strict=True)
+    careers = sides.groupBy("team_id").agg(*(F.sum(value).alias(name) for name, value in totals))
     recent_games = F.count("*")
     recent_margin = margin_per_game(F.sum("points_for"), F.sum("points_against"), recent_games)
     recent = (

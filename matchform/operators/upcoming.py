@@ -17,16 +17,18 @@ from matchform.operators.games import latest_listings
 from matchform.operators.history import (
     RECENT_TOTALS,
     career_increments,
+    carried_totals,
     form_from_totals,
+    full_increments,
     stack_sides,
 )
 from matchform.operators.lookback import Total, look_back
 from matchform.operators.matchups import attach_form
-from matchform.schemas import FEATURES, FIXTURE, GAMES
+from matchform.operators.salting import salted_join
+from matchform.schemas import FEATURES, FIXTURE, GAMES, SIDE
 from matchform.seasons import SEASONS
 from matchform.sources.scratch import stage
 
-_SIDE_KEY = ["game_id", "team_id"]
 _FIXTURE_SIDE = ["fixture", "is_home"]
 
 
@@ -43,24 +45,33 @@ def upcoming_matchups(games: DataFrame, upcoming: DataFrame) -> DataFrame:
     return attach_form_as_of(upcoming, stack_sides(games)).select(*FIXTURE, *FEATURES)
 
 
-def attach_form_as_of(fixtures: DataFrame, histories: DataFrame, key: str = "game_id") -> DataFrame:
+def attach_form_as_of(
+    fixtures: DataFrame, histories: DataFrame, key: str = "game_id", views: Sequence[str] = ()
+) -> DataFrame:
     """Add both sides' form to ``fixtures``, which are unique by ``key``.
 
-    ``histories`` holds the played sides of at least the fixtures' teams. If it has a result under
-    a fixture's own game_id, that result is left out of the fixture's form.
+    ``histories`` holds the played sides of at least the fixtures' teams; those before all fixtures
+    may be condensed. If it has a result under a fixture's own game_id, that result is left out of
+    the fixture's form. With ``views``, columns of both tables, a fixture sees only the history
+    that has its own values there.
     """
-    asking = stack_sides(fixtures, keep=[F.col(key).alias("fixture")])
+    team = ["team_id", *views]
+    asking = stack_sides(fixtures, keep=[F.col(key).alias("fixture"), *views])
     timeline = histories.unionByName(asking, allowMissingColumns=True)
-    is_played, increments = F.col("fixture").isNull(), career_increments()
+    is_played, increments = F.col("fixture").isNull(), full_increments(histories)
     totals = {name: Total(F.when(is_played, value)) for name, value in increments.items()}
-    counted = stage(look_back(timeline, ["team_id"], [*game_order(), "fixture"], totals))
-
-    played = counted.where(is_played).withColumn("game_no", F.col("games_played_before"))
-    sides = _leave_out_own_result(counted.where(~is_played), played)
+    counted = stage(look_back(timeline, team, [*game_order(), "fixture"], totals))
+
+    game_no = F.col("games_played_before") + carried_totals(histories)["games_played_before"]
+    played = counted.where(is_played).select(*SIDE, *views, game_no.alias("game_no"))
+    wanted = stage(
+        _leave_out_own_result(counted.where(~is_played), played, ["game_id", *team])
+        .withColumn("game_no", F.explode("recent_game_nos"))
+        .select(*_FIXTURE_SIDE, *totals, *team, "game_no", F.col("gameday").alias("day"))
+    )
+    # All coming games of a pooled team ask for the same few rows.
     form = (
-        sides.withColumn("game_no", F.explode("recent_game_nos"))
-        .select(*_FIXTURE_SIDE, *totals, "team_id", "game_no", F.col("gameday").alias("day"))
-        .join(played.drop(*_FIXTURE_SIDE, *totals), ["team_id", "game_no"], "left")
+        salted_join(wanted, played.drop("is_home"), [*team, "game_no"], ["fixture"], "left")
         .groupBy(*_FIXTURE_SIDE, *totals, "day")
         .agg(
             *(F.sum(column).alias(name) for name, column in RECENT_TOTALS.items()),
@@ -72,7 +83,7 @@ def attach_form_as_of(fixtures: DataFrame, histories: DataFrame, key: str = "gam
     return attach_form(fixtures, form, key)
 
 
-def _leave_out_own_result(sides: DataFrame, played: DataFrame) -> DataFrame:
+def _leave_out_own_result(sides: DataFrame, played: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take a fixture's own earlier result out of its totals, and list its ``recent_game_nos``."""
     increments = career_increments()
     own = F.struct("game_no", *(value.alias(name) for name, value in increments.items()))
@@ -86,6 +97,5 @@ def _leave_out_own_result(sides: DataFrame, played: DataFrame) -> DataFrame:
     # Counting back from the latest game, the numbers step over that of the own result.
     numbers = [earlier_n - age for age in range(1, RECENT_GAMES + 1)]
     recent = [F.when(holds_own & (no <= own_no), no - 1).otherwise(no) for no in numbers]
-    return sides.join(played.select(*_SIDE_KEY, own.alias("own")), _SIDE_KEY, "left").withColumns(
-        {**totals, "recent_game_nos": F.array(*recent)}
-    )
+    matched = salted_join(sides, played.select(*keys, own.alias("own")), keys, ["fixture"], "left")
+    return matched.withColumns({**totals, "recent_game_nos": F.array(*recent)})

@@ -11,6 +11,7 @@ from matchform.plans.tables_sql import (
     TEAMS_SQL,
     VALID_LISTINGS,
     over,
+    team_games_of_games,
 )
 from matchform.schemas import GAMES, MATCHUPS, TEAMS
 
@@ -74,6 +75,28 @@ UPSERTED_TEAMS_SQL = over(
     """,
 )
 
+CORRECTED_TOTALS_SQL = over(
+    """
+    SELECT 'teams' AS table_name, count(*) AS rows_n, 5 AS columns_n, count(DISTINCT team_id) AS keys_n,
+           NULL::BIGINT AS points_total, NULL::BIGINT AS prior_wins_total FROM teams
+    UNION ALL
+    SELECT 'games', count(*), 25, count(DISTINCT game_id),
+           coalesce(sum(home_score) + sum(away_score), 0)::BIGINT, NULL FROM games
+    UNION ALL
+    SELECT 'team_games', count(*), 24, count(DISTINCT (game_id, team_id)),
+           coalesce(sum(points_for), 0)::BIGINT, coalesce(sum(cum_wins_before), 0)::BIGINT
+    FROM team_games
+    UNION ALL
+    SELECT 'matchups', count(*), 56, count(DISTINCT game_id),
+           coalesce(sum(home_score) + sum(away_score), 0)::BIGINT,
+           coalesce(sum(home_cum_wins_before + away_cum_wins_before), 0)::BIGINT FROM matchups
+    """,
+    teams=UPSERTED_TEAMS_SQL,
+    games=MERGED_GAMES_SQL,
+    team_games=team_games_of_games(),
+    matchups=MATCHUPS_OF_GAMES,
+)
+
 PREGAME_LINES_SQL = f"""
 SELECT game_id, count(*) AS quotes_n,
        first(q.spread_line ORDER BY q.updated_at, q.update_id) AS opening_spread,

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs.build import build_tables, publish_tables
-from matchform.operators import history, matchups, ordering
+from matchform.operators import history, ordering
 from matchform.plans import inputs
-from matchform.schemas import GAME_CALENDAR, GAMES
-from matchform.sources.export import register_views
+from matchform.schemas import GAME_CALENDAR
 
 SEASON_COVERAGE = """
 WITH seen AS (
@@ -78,13 +77,9 @@ def publish_exported_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, folder: str, sql: str = FAVOURITES_BY_CONFERENCE) -> DataFrame:
-    """Answer SQL over the four tables; by default, how favoured hosts in form do by conference."""
-    games = inputs.staged_games(spark, folder, GAMES)
-    team_games = history.build_team_games(games)
-    register_views(
-        teams=inputs.teams(spark, folder),
-        games=games,
-        team_games=team_games,
-        matchups=matchups.build_matchups(games, team_games),
-    )
+    """Publish the four tables and answer SQL over them.
+
+    By default it tells how favoured hosts in form do by conference.
+    """
+    build_tables(folder, inputs.scratch_export(spark))
     return spark.sql(sql)

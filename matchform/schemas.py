@@ -126,6 +126,13 @@ FORM = {
 
 TEAM_GAMES = {**SIDE, **FORM}
 
+# A side that also stands for earlier games of its team.
+CONDENSED_SIDE = {
+    **SIDE,
+    "carried": "struct<games_played_before: bigint, cum_wins_before: bigint, "
+    "cum_points_for_before: bigint, cum_points_against_before: bigint>",
+}
+
 # The form features that a matchup carries for each side.
 MATCHUP_FORM = (
     "games_played_before",

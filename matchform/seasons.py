@@ -1,4 +1,4 @@
-"""Which seasons are loaded, and how they are divided for modelling."""
+"""Which seasons are loaded, and how they are divided for modelling and for storage."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +10,9 @@ SEASONS = range(2010, 2025)
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+# Stored tables are partitioned by these, so changing either needs a new store.
+_STRETCHES_PER_SEASON, _WEEKS_PER_STRETCH = 3, 6
+
 
 @dataclass(frozen=True)
 class SeasonSplit:
@@ -52,3 +55,17 @@ DEFAULT_SPLIT = SeasonSplit()
 def in_split(*names: str) -> Column:
     """Whether a row's ``split`` is one of ``names``."""
     return F.col("split").isin(*names)
+
+
+def stretch() -> Column:
+    """The third of its season that a row's ``week`` lies in, as in 20240, 20241 and 20242.
+
+    A game's key fixes its stretch, and a live feed mostly concerns the current one.
+    """
+    within = F.floor((F.greatest("week", F.lit(1)) - 1) / _WEEKS_PER_STRETCH)
+    return (F.col("season") * 10 + F.least(within, F.lit(_STRETCHES_PER_SEASON - 1))).cast("int")
+
+
+def stretches_between(first_season: int = 0, last_season: int = 9999) -> range:
+    """A range that holds the stretches of those seasons and of no other."""
+    return range(first_season * 10, (last_season + 1) * 10)

@@ -3,12 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.schemas import TABLE_KEYS, TABLE_SCHEMAS, UPDATE_VERSION, Schema
-from matchform.sources.folders import child
+from matchform.seasons import stretch
+from matchform.sources.folders import child, exists
 from matchform.sources.keyed_table import KeyedTable
 
+# Stored tables are partitioned by this, so changing it needs a new store.
+_TEAM_BUCKETS = 16
+
+
+def team_bucket() -> Column:
+    """The partition of a table that is looked up by ``team_id``."""
+    return F.pmod(F.xxhash64("team_id"), F.lit(_TEAM_BUCKETS))
+
 
 @dataclass(frozen=True)
 class Store:
@@ -21,14 +31,20 @@ class Store:
         return child(self.folder, *names)
 
     def table(
-        self, name: str, schema: Schema, keys: Sequence[str], version: Schema | None = None
+        self,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        version: Schema | None = None,
+        partition: Column | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys, version)
+        return KeyedTable(self.spark, self.path(name), schema, keys, version, partition)
 
     def linked_table(self, name: str) -> KeyedTable:
         """One of the four linked tables. Games remember the update that last decided them."""
         version = UPDATE_VERSION if name == "games" else None
-        return self.table(name, TABLE_SCHEMAS[name], TABLE_KEYS[name], version)
+        partition = team_bucket() if name == "teams" else stretch()
+        return self.table(name, TABLE_SCHEMAS[name], TABLE_KEYS[name], version, partition)
 
     def require(self, *names: str) -> None:
         """Refuse to work on linked tables that were never stored, as after a mistyped path."""
@@ -63,3 +79,15 @@ def set_aside(rows: DataFrame, folder: str, kind: str, batch_id: int | None = No
     """Keep unusable input under ``quarantine/<kind>``. A repeated batch replaces its own rows."""
     batch = [] if batch_id is None else [f"batch_id={batch_id}"]
     return write_table(rows, folder, "quarantine", kind, *batch)
+
+
+def add_to_quarantine(rows: DataFrame, folder: str, kind: str, key: str) -> None:
+    """Add to ``quarantine/<kind>`` one row for each number in ``key`` that it does not hold yet."""
+    spark, path = rows.sparkSession, child(folder, "quarantine", kind)
+    new = rows.dropDuplicates([key])
+    if exists(spark, path):
+        # Messages are numbered on arrival, so this range lets the scan skip earlier batches.
+        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        held = spark.read.schema(rows.schema).parquet(path).where(in_range)
+        new = new.join(held, key, "left_anti")
+    new.write.parquet(path, mode="append")

@@ -1,12 +1,12 @@
 """Loading schedule files as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchform.jobs.ingest import set_aside_bad_schedules
 from matchform.operators.summaries import season_summary
 from matchform.schemas import DELIVERY_VERSION, GAMES
+from matchform.seasons import stretch, stretches_between
 from matchform.sources.deliveries import delivered_games
 from matchform.sources.keyed_table import KeyedTable
 from matchform.streaming.job import StreamingJob
@@ -22,13 +22,14 @@ class ScheduleFiles(StreamingJob):
     """Keeps a table of delivered games, and its season summary, current.
 
     A game remembers the delivery it came from, so an older file that is read late changes nothing.
+    A batch reads and summarises only the seasons that its files concern.
     """
 
     name = "schedule_files"
 
     @property
     def games(self) -> KeyedTable:
-        return self.store.table("streamed_games", GAMES, ["game_id"], DELIVERY_VERSION)
+        return self.store.table("streamed_games", GAMES, ["game_id"], DELIVERY_VERSION, stretch())
 
     @property
     def summary(self) -> KeyedTable:
@@ -40,9 +41,9 @@ class ScheduleFiles(StreamingJob):
     def apply(self, files: DataFrame, batch_id: int) -> None:
         set_aside_bad_schedules(files, self.store.folder, batch_id)
         merged = self.games.merge(delivered_games(files, self.seasons))
-        # At most one row per loaded season.
-        seasons = F.broadcast(merged.select("season").distinct())
-        self.summary.merge(season_summary(self.games.read().join(seasons, "season", "left_semi")))
+        seasons = [row.season for row in merged.select("season").distinct().collect()]
+        touched = {part for season in seasons for part in stretches_between(season, season)}
+        self.summary.merge(season_summary(self.games.read(touched)))
 
     def result(self) -> DataFrame:
         return self.summary.read().orderBy("season")

@@ -9,16 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchform.functions.scoring import predicted_class
 from matchform.operators.forecasts import GAME_IDENTITY, states_probability, usable_forecasts
 from matchform.operators.metrics import accuracy_measures
-from matchform.operators.repeats import drop_repeats
+from matchform.operators.salting import salted_join
 from matchform.operators.updates import reports_result, usable_updates
-from matchform.schemas import FORECAST_VERSION, ddl
-from matchform.seasons import DEFAULT_SPLIT, SeasonSplit
+from matchform.schemas import FIXTURE, FORECAST_VERSION, FORECASTS, UPDATE_VERSION
+from matchform.seasons import DEFAULT_SPLIT, SeasonSplit, stretch
+from matchform.session import map_concurrently, run_concurrently
 from matchform.sources.keyed_table import KeyedTable
+from matchform.sources.scratch import stage
 from matchform.streaming.job import StreamingJob
 
 _MODEL_WEEK = {"model": "string", "season": "int", "week": "int"}
 _GRADED = {**_MODEL_WEEK, "game_id": "string", "label": "int", "prediction": "int"}
 _WEEKLY = {**_MODEL_WEEK, "games_n": "bigint", "correct_n": "bigint", "accuracy": "double"}
+_REPORTS = {**FIXTURE, **UPDATE_VERSION, "home_win": "int"}
 _PAIRS = {
     "forecast_id": "bigint",
     "update_id": "bigint",
@@ -34,8 +37,8 @@ _PAIRS = {
 class ForecastAccuracy(StreamingJob):
     """Keeps each model's weekly accuracy against the store's games.
 
-    A revision replaces a model's earlier forecast of a game, and the weeks it touches are
-    counted again.
+    A revision replaces a model's earlier forecast of a game, and only the stretches of a season
+    that a batch touches are read and counted again.
     """
 
     name = "forecast_accuracy"
@@ -44,7 +47,7 @@ class ForecastAccuracy(StreamingJob):
 
     @property
     def weekly(self) -> KeyedTable:
-        return self.store.table(self.name, _WEEKLY, list(_MODEL_WEEK))
+        return self.store.table(self.name, _WEEKLY, list(_MODEL_WEEK), partition=F.col("season"))
 
     def writer(self) -> DataStreamWriter:
         self.store.require("games")
@@ -52,11 +55,10 @@ class ForecastAccuracy(StreamingJob):
 
     def apply(self, forecasts: DataFrame, batch_id: int) -> None:
         keys = ["game_id", "model"]
-        graded = self.store.table("graded_forecasts", _GRADED, keys, FORECAST_VERSION)
-        merged = graded.merge(usable_forecasts(forecasts, self.store.games.read(), self.split))
-        weeks = merged.select(*_MODEL_WEEK).distinct()
-        counts = graded.read().groupBy(*_MODEL_WEEK).agg(*accuracy_measures())
-        self.weekly.merge(counts.join(weeks, list(_MODEL_WEEK), "left_semi"))
+        graded = self.store.table("graded_forecasts", _GRADED, keys, FORECAST_VERSION, stretch())
+        games = self.store.games.read_near(forecasts.where(self.split.covers()))
+        merged = graded.merge(usable_forecasts(forecasts, games, self.split))
+        self.weekly.merge(graded.read_near(merged).groupBy(*_MODEL_WEEK).agg(*accuracy_measures()))
 
     def result(self) -> DataFrame:
         return self.weekly.read()
@@ -66,52 +68,68 @@ class ForecastAccuracy(StreamingJob):
 class ForecastResults(StreamingJob):
     """Pairs each forecast with every result of its game reported within ``horizon_days``.
 
-    This is a stream-stream join whose state holds both sides, so either may arrive first and
-    however late. Two extra join keys keep a much-forecast game from becoming one large group:
-    the period in time, and one of several ``lanes`` over which its forecasts are spread.
+    Either side may arrive first and however late, so each message is stored, once. A batch joins
+    its new messages to the stored ones of the same stretch of a season. The period in time as a
+    further key, and salting, keep a much-forecast game from becoming one large group.
     """
 
     name = "forecast_results"
 
     horizon_days: int = 7
-    lanes: int = 8
+
+    @property
+    def forecasts(self) -> KeyedTable:
+        return self.store.table("paired_forecasts", FORECASTS, ["forecast_id"], partition=stretch())
+
+    @property
+    def reports(self) -> KeyedTable:
+        return self.store.table("paired_reports", _REPORTS, ["update_id"], partition=stretch())
+
+    @property
+    def pairs(self) -> KeyedTable:
+        schema, keys = {**_PAIRS, **_MODEL_WEEK}, ["forecast_id", "update_id"]
+        return self.store.table(self.name, schema, keys, partition=stretch())
 
     def writer(self) -> DataStreamWriter:
+        forecasts = self.feed("forecasts").dropna(subset=GAME_IDENTITY)
+        forecasts = forecasts.where(states_probability() & F.col("season").isin(list(self.seasons)))
+        updates = usable_updates(self.feed("schedule_updates"), self.seasons)
+        reports = updates.where(reports_result()).select(*_REPORTS)
+        messages = forecasts.unionByName(reports, allowMissingColumns=True)
+        return self.for_each_batch(messages, self.apply)
+
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """The messages are stored last, so a replayed batch finds any pairs it has not written."""
+
+        def unseen(table: KeyedTable) -> DataFrame:
+            own = messages.select(*table.schema).dropna(subset=table.keys)
+            stored = table.read_near(own)
+            return stage(own.dropDuplicates(table.keys).join(stored, table.keys, "left_anti"))
+
+        spark = self.store.spark
+        forecasts, reports = map_concurrently(spark, unseen, [self.forecasts, self.reports])
+        of_new = self._pair(forecasts, self.reports.read_near(forecasts).unionByName(reports))
+        self.pairs.merge(of_new.unionByName(self._pair(self.forecasts.read_near(reports), reports)))
+        run_concurrently(
+            spark, lambda: self.forecasts.merge(forecasts), lambda: self.reports.merge(reports)
+        )
+
+    def _pair(self, forecasts: DataFrame, reports: DataFrame) -> DataFrame:
         issued, reported = F.col("issued_at"), F.col("updated_at")
-        deadline = issued + F.make_dt_interval(F.lit(self.horizon_days))
-        correct = predicted_class(F.col("probability")) == F.col("label")
-        pairs = (
-            self._forecasts()
-            .join(self._results(), [*GAME_IDENTITY, "period", "lane"])
-            .where((reported > issued) & (reported <= deadline))
-            .withColumn("correct", correct)
-            .select(*_PAIRS)
+        period = self._period(reported)
+        matched = salted_join(
+            forecasts.withColumn("period", self._period(issued)),
+            reports.withColumn("period", F.explode(F.array(period - 1, period))),
+            [*GAME_IDENTITY, "period"],
+            spread_by=["forecast_id"],
         )
-        return pairs.writeStream.format("parquet").option("path", self.store.path(self.name))
-
-    def _period(self, moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / self.horizon_days)
-
-    def _forecasts(self) -> DataFrame:
-        lane = F.pmod(F.hash("forecast_id"), F.lit(self.lanes))
-        return (
-            self.feed("forecasts")
-            .where(states_probability())
-            .transform(drop_repeats, "forecast_id")
-            .withColumns({"period": self._period("issued_at"), "lane": lane})
+        deadline, label = issued + F.make_dt_interval(F.lit(self.horizon_days)), F.col("home_win")
+        return matched.where((reported > issued) & (reported <= deadline)).withColumns(
+            {"label": label, "correct": predicted_class(F.col("probability")) == label}
         )
 
-    def _results(self) -> DataFrame:
-        """Each result in every lane of the two periods in which its forecasts can lie."""
-        period, label = self._period("updated_at"), F.col("home_win").alias("label")
-        return (
-            usable_updates(self.feed("schedule_updates"), self.seasons)
-            .where(reports_result())
-            .select(*GAME_IDENTITY, "update_id", "updated_at", "game_id", label)
-            .transform(drop_repeats, "update_id")
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
-        )
+    def _period(self, moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / self.horizon_days)
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.schema(ddl(_PAIRS)).parquet(self.store.path(self.name))
+        return self.pairs.read().select(*_PAIRS)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchform.operators.history import stack_sides
-from matchform.operators.lookup import join_lookup
-from matchform.operators.repeats import drop_repeats
+from matchform.operators.history import condense, stack_sides
+from matchform.operators.salting import salted_join
 from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import is_upsert, usable_updates
-from matchform.schemas import RESULT
-from matchform.seasons import DEFAULT_SPLIT
+from matchform.schemas import CONDENSED_SIDE, GAME_CALENDAR
+from matchform.seasons import DEFAULT_SPLIT, stretch
 from matchform.sources.keyed_table import KeyedTable
 from matchform.sources.scratch import stage
 from matchform.streaming.job import StreamingJob
@@ -32,7 +31,8 @@ class WinProbability(StreamingJob):
     """Scores every pregame update once, with the model saved in ``model_folder``.
 
     Team histories are those of the store's games when the job first starts. They are kept with
-    the job, so a score does not depend on when its update happens to be processed.
+    the job, so a score does not depend on when its update happens to be processed. Each season's
+    part begins with the earlier ones condensed, so a batch reads only the seasons it concerns.
     """
 
     name = "win_probability"
@@ -42,11 +42,13 @@ class WinProbability(StreamingJob):
 
     @property
     def scores(self) -> KeyedTable:
-        return self.store.table(self.name, WIN_PROBABILITIES, ["update_id"])
+        schema = {**WIN_PROBABILITIES, **GAME_CALENDAR}
+        return self.store.table(self.name, schema, ["update_id"], partition=stretch())
 
     @property
     def history(self) -> KeyedTable:
-        return self.store.table("win_probability_history", RESULT, ["game_id"])
+        schema, keys = {**CONDENSED_SIDE, "as_of": "int"}, ["as_of", "game_id", "team_id"]
+        return self.store.table("win_probability_history", schema, keys, partition=F.col("as_of"))
 
     @cached_property
     def model(self) -> PipelineModel:
@@ -55,7 +57,7 @@ class WinProbability(StreamingJob):
     def writer(self) -> DataStreamWriter:
         if not self.history.exists():
             self.store.require("games")
-            self.history.replace(self.store.games.read())
+            self.history.replace(self._by_season(stack_sides(self.store.games.read())))
         unplayed = F.col("home_score").isNull() & F.col("away_score").isNull()
         pregame = usable_updates(self.feed("schedule_updates"), self.seasons).where(
             is_upsert() & unplayed & (F.col("week") >= self.first_week)
@@ -63,12 +65,24 @@ class WinProbability(StreamingJob):
         return self.for_each_batch(pregame, self.apply)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        distinct = drop_repeats(updates, "update_id")
-        unscored = stage(distinct.join(self.scores.read(), "update_id", "left_anti"))
-        teams = stack_sides(unscored).select("team_id").distinct()
-        histories = stage(join_lookup(stack_sides(self.history.read()), teams, ["team_id"]))
-        features = attach_form_as_of(unscored, histories, key="update_id")
+        scored = self.scores.read_near(updates)
+        unscored = updates.dropDuplicates(["update_id"]).join(scored, "update_id", "left_anti")
+        unscored = stage(unscored.withColumn("as_of", F.col("season")))
+        teams = stack_sides(unscored, keep=["as_of"]).select("team_id", "as_of").distinct()
+        sides = self.history.read_near(unscored)
+        histories = stage(salted_join(sides, teams, teams.columns, ["game_id"], "left_semi"))
+        features = attach_form_as_of(unscored, histories, key="update_id", views=["as_of"])
         self.scores.merge(self.model.transform(features))
 
+    def _by_season(self, sides: DataFrame) -> DataFrame:
+        """For each season, as ``as_of``: its own sides and the condensed ones before it."""
+        earlier = (
+            condense(sides.withColumn("as_of", F.col("season")), ["as_of"])
+            .withColumn("as_of", F.explode(F.lit(list(self.seasons))))
+            .where(F.col("as_of") > F.col("season"))
+        )
+        own = sides.withColumn("as_of", F.col("season"))
+        return condense(earlier, ["as_of"]).unionByName(own, allowMissingColumns=True)
+
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().select(*WIN_PROBABILITIES)

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchform.functions.market import spread_bucket
 from matchform.jobs.maintain import merge_updates
-from matchform.operators.history import current_form, stack_sides
-from matchform.operators.summaries import spread_bucket_summary
+from matchform.operators.history import condense, current_form, stack_sides
+from matchform.operators.salting import salted_join
 from matchform.operators.updates import feed_activity, game_changes
-from matchform.schemas import GAMES, REMOVED, RESULT, UPDATE_VERSION
+from matchform.schemas import (
+    CONDENSED_SIDE,
+    GAME_CALENDAR,
+    GAMES,
+    REMOVED,
+    RESULT,
+    UPDATE_VERSION,
+    ddl,
+)
+from matchform.seasons import stretch
 from matchform.sources.keyed_table import KeyedTable
 from matchform.sources.scratch import stage
+from matchform.sources.store import team_bucket
 from matchform.streaming.job import StreamingJob
 
 _TEAM_FORM = {
@@ -24,7 +35,15 @@ _TEAM_FORM = {
     "last_game_id": "string",
     "last_gameday": "date",
 }
-_PRICED_RESULT = {"game_id": "string", "spread_line": "double", "home_win": "int"}
+_PART_KEY = ["team_id", "stretch"]
+_FORM_PART = {"team_id": "string", "stretch": "int", "sides": f"array<struct<{ddl(CONDENSED_SIDE)}>>"}
+_PRICED_RESULT = {**GAME_CALENDAR, "spread_line": "double", "home_win": "int"}
+_SPREAD_COUNTS = {
+    "stretch": "int",
+    "spread_bucket": "string",
+    "games_n": "bigint",
+    "wins_n": "bigint",
+}
 _SPREAD_BUCKETS = {"spread_bucket": "string", "games_n": "bigint", "home_win_rate": "double"}
 _ACTIVITY = {
     "update_day": "date",
@@ -41,7 +60,7 @@ class GameUpdates(StreamingJob):
         return self.for_each_batch(self.feed("schedule_updates"), self.apply)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        merge_updates(self.store, updates, self.seasons, batch_id)
+        merge_updates(self.store, updates, self.seasons)
 
     def result(self) -> DataFrame:
         return self.store.games.read().select(*GAMES, "update_id")
@@ -50,38 +69,52 @@ class GameUpdates(StreamingJob):
 class TeamForm(StreamingJob):
     """Keeps each team's current form, starting from the store's games.
 
-    A batch recomputes only the teams whose games it changes. It does so from their whole
-    histories, so a late result falls into its proper place and a withdrawn one makes room for an
-    older game. The job keeps its own copy of the scores and can run beside ``GameUpdates``.
+    Each team's games are kept condensed per stretch of a season. A batch condenses anew only the
+    stretches and teams that it changes, so a late result falls into its proper place and a
+    withdrawn one makes room for an older game. The job keeps its own copy of the scores and can
+    run beside ``GameUpdates``.
     """
 
     name = "team_form"
 
     @property
     def scores(self) -> KeyedTable:
-        return self.store.table("team_form_scores", RESULT, ["game_id"], UPDATE_VERSION)
+        return self.store.table("team_form_scores", RESULT, ["game_id"], UPDATE_VERSION, stretch())
+
+    @property
+    def parts(self) -> KeyedTable:
+        return self.store.table("team_form_parts", _FORM_PART, _PART_KEY, partition=team_bucket())
 
     @property
     def form(self) -> KeyedTable:
-        return self.store.table(self.name, _TEAM_FORM, ["team_id"])
+        return self.store.table(self.name, _TEAM_FORM, ["team_id"], partition=team_bucket())
 
     def writer(self) -> DataStreamWriter:
         if not self.form.exists():
             self.store.require("games")
             self.scores.replace(self.store.games.read(with_removed=True))
-            self.form.replace(current_form(stack_sides(self.scores.read())))
+            self.parts.replace(_form_parts(_sides_by_stretch(self.scores.read())))
+            self.form.replace(current_form(self.parts.read().select(F.inline("sides"))))
         return self.for_each_batch(self.feed("schedule_updates"), self.apply)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """The scores are merged last, so a replayed batch still sees whose games it replaces."""
         changes = game_changes(updates, self.seasons).select(*self.scores.schema, REMOVED)
         changes = stage(self.scores.deciding(changes))
-        replaced = self.scores.read().join(changes, "game_id", "left_semi")
-        affected = replaced.unionByName(changes.drop(REMOVED))
-        teams = stage(stack_sides(affected).select("team_id").distinct())
-
-        sides = stack_sides(self.scores.preview(changes)).join(teams, "team_id", "left_semi")
-        form = teams.join(current_form(stage(sides)), "team_id", "left")
+        touched = self.scores.partitions_of(changes)
+        replaced = self.scores.read(touched).join(changes, "game_id", "left_semi")
+        affected = _sides_by_stretch(replaced.unionByName(changes.drop(REMOVED)))
+        affected = stage(affected.select(*_PART_KEY).distinct())
+
+        sides = _sides_by_stretch(self.scores.preview(changes, touched))
+        sides = stage(salted_join(sides, affected, _PART_KEY, ["game_id"], "left_semi"))
+        parts = affected.join(_form_parts(sides), _PART_KEY, "left")
+        self.parts.merge(parts.withColumn(REMOVED, F.col("sides").isNull()))
+
+        teams = affected.select("team_id").distinct()
+        histories = self.parts.read_near(teams).join(teams, "team_id", "left_semi")
+        form = current_form(stage(histories.select(F.inline("sides"))))
+        form = teams.join(form, "team_id", "left")
         self.form.merge(form.withColumn(REMOVED, F.col("games_n").isNull()))
         self.scores.merge(changes)
 
@@ -89,8 +122,20 @@ class TeamForm(StreamingJob):
         return self.form.read()
 
 
+def _sides_by_stretch(games: DataFrame) -> DataFrame:
+    return stack_sides(games, keep=[stretch().alias("stretch")])
+
+
+def _form_parts(sides: DataFrame) -> DataFrame:
+    condensed = condense(sides, ["stretch"]).groupBy(*_PART_KEY)
+    return condensed.agg(F.collect_list(F.struct(*CONDENSED_SIDE)).alias("sides"))
+
+
 class SpreadBuckets(StreamingJob):
-    """Keeps the home win rate per spread bucket over the results that the feed has decided."""
+    """Keeps the home win rate per spread bucket over the results that the feed has decided.
+
+    Counts are kept per stretch of a season, and a batch counts again only those that it changes.
+    """
 
     name = "spread_buckets"
 
@@ -103,9 +148,19 @@ class SpreadBuckets(StreamingJob):
         return self.for_each_batch(changes, self.apply)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        results = self.store.table("priced_results", _PRICED_RESULT, ["game_id"], UPDATE_VERSION)
-        results.merge(changes)
-        self.summary.replace(spread_bucket_summary(results.read()))
+        table = self.store.table
+        results = table("priced_results", _PRICED_RESULT, ["game_id"], UPDATE_VERSION, stretch())
+        counts = table("spread_counts", _SPREAD_COUNTS, ["stretch", "spread_bucket"])
+        touched = results.partitions_of(results.merge(changes))
+
+        bucket = spread_bucket(F.col("spread_line")).alias("spread_bucket")
+        recounted = results.read(touched).groupBy(stretch().alias("stretch"), bucket)
+        recounted = recounted.agg(F.count("*").alias("games_n"), F.sum("home_win").alias("wins_n"))
+        counts.replace(counts.read().where(~F.col("stretch").isin(touched)).unionByName(recounted))
+
+        games = F.sum("games_n")
+        totals = games.alias("games_n"), (F.sum("wins_n") / games).alias("home_win_rate")
+        self.summary.replace(counts.read().groupBy("spread_bucket").agg(*totals))
 
     def result(self) -> DataFrame:
         return self.summary.read().orderBy(F.desc("games_n"), "spread_bucket")

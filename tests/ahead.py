@@ -5,11 +5,16 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from matchform.plans import tables
+from matchform.plans import maintenance, tables
 from matchform.plans.inputs import Query
 
 # These replace the same table names, so they take turns.
-_NAMING_QUERIES = (tables.build_all_tables, tables.publish_exported_tables, tables.run_sql)
+_NAMING_QUERIES = (
+    tables.build_all_tables,
+    tables.publish_exported_tables,
+    tables.run_sql,
+    maintenance.export_corrected_tables,
+)
 
 
 def run_ahead(

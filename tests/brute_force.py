@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from matchform.schemas import FEATURES, LABEL
+from matchform.schemas import FEATURES, LABEL, MATCHUP_DIFFERENCES
 
 
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
@@ -128,3 +128,11 @@ def form_before(fixture: dict, side: str, games: list[dict]) -> dict[str, float]
         "pregame_last3_point_diff_pg": recent_scored - recent_allowed,
         "days_rest_calc": (days[0] - days[1]).days if all(days) else 7,
     }
+
+
+def with_form(fixture: dict, games: list[dict]) -> dict:
+    """The fixture with both sides' form and the differences between them."""
+    row = dict(fixture)
+    for side in ("home", "away"):
+        row |= {f"{side}_{name}": value for name, value in form_before(row, side, games).items()}
+    return row | {d: row[f"home_{f}"] - row[f"away_{f}"] for d, f in MATCHUP_DIFFERENCES.items()}

@@ -5,12 +5,14 @@ import pytest
 
 from matchform.jobs.build import append_season, build_tables, publish_tables, quarantine_rejects
 from matchform.jobs.ingest import load_schedule_files, load_team_files
+from matchform.operators.audits import rejected_listings
 from matchform.operators.columns import MissingColumnsError
-from matchform.plans import tables_sql
+from matchform.plans import tables, tables_sql
 from matchform.schemas import SCHEDULE_REQUIRED, TABLE_SCHEMAS
 from matchform.sources.export import Export
 from matchform.sources.raw import read_schedules, read_teams
 from tests.compare import assert_same_rows, physical_plan, run_duckdb
+from tests.faults import Stopped, stop_before_export_of
 from tests.made_up import THREE_TEAMS, delivery, games_of, numbered, write_inputs
 
 TABLE_SQL = {
@@ -46,8 +48,8 @@ def test_a_build_replaces_a_stopped_one(spark, export, three_teams, awkward_fold
     build_tables(awkward_folder, export)
 
     assert_complete(export, awkward_folder)
-    for name, schema in TABLE_SCHEMAS.items():
-        assert_same_rows(spark.table(name).select(*schema), export.read(name), tolerance=0)
+    for name in TABLE_SCHEMAS:
+        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), export.read(name), tolerance=0)
 
 
 @pytest.mark.parametrize("dropped", ["gameday", "team_abbr"])
@@ -147,3 +149,34 @@ def test_team_files_without_a_key_are_reported(spark, tmp_path):
     assert teams.select("team_id", "team_division").collect() == [("AAA", "N")]
     assert keyless.select("file_id", "header").collect() == [(2, ["club"])]
     assert malformed.select("file_id", "line").collect() == [(1, "BBB")]
+
+
+def test_a_stopped_append_is_refused_until_it_is_run_again(export, awkward_folder):
+    build_tables(awkward_folder, export, seasons=range(2010, 2024))
+    with stop_before_export_of("team_games"), pytest.raises(Stopped):
+        append_season(awkward_folder, export, 2024)
+
+    with pytest.raises(FileNotFoundError, match="season 2024"):
+        export.read("team_games")
+    with pytest.raises(FileNotFoundError, match="season 2024"):
+        append_season(awkward_folder, export, 2025)
+
+    append_season(awkward_folder, export, 2024)
+    assert_complete(export, awkward_folder)
+
+
+def test_free_sql_publishes_its_tables_and_hides_none(spark, three_teams):
+    session = spark.newSession()
+    session.sql("CREATE DATABASE IF NOT EXISTS own")
+    session.catalog.setCurrentDatabase("own")
+    session.range(1).write.saveAsTable("games")
+
+    answer = tables.run_sql(session, three_teams, "SELECT count(*) FROM games")
+
+    assert answer.first()[0] == spark.table("own.games").count() == 6
+    assert not [table.name for table in session.catalog.listTables() if table.isTemporary]
+
+
+def test_rejects_cannot_be_told_apart_without_a_listing_id(spark, three_teams):
+    with pytest.raises(MissingColumnsError, match="listing_id"):
+        rejected_listings(read_schedules(spark, three_teams).drop("listing_id"))

@@ -2,7 +2,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.history import build_team_games, continue_team_games, stack_sides
+from matchform.operators.history import (
+    build_team_games,
+    condense,
+    continue_histories,
+    current_form,
+    stack_sides,
+)
 from matchform.operators.matchups import build_matchups
 from matchform.operators.summaries import recent_form_summary, season_summary
 from matchform.operators.upcoming import attach_form_as_of
@@ -103,7 +109,7 @@ def test_a_history_continues_after_idle_seasons_and_a_new_code_starts_afresh(spa
     later = [listing(2024, week, f"2024-09-0{week}", "OLD", "NEW", (7, week)) for week in (1, 2)]
     stored = stage(build_team_games(games_of(spark, early + THREE_TEAMS)))
 
-    continued = continue_team_games(stored, games_of(spark, later))
+    continued = continue_histories(stored, stack_sides(games_of(spark, later)))
 
     rebuilt = build_team_games(games_of(spark, early + THREE_TEAMS + later))
     assert_same_rows(continued, rebuilt.where("season = 2024"), tolerance=0)
@@ -128,3 +134,12 @@ def test_form_as_of_a_fixture_leaves_out_its_own_stored_result(spark, awkward_fo
     actual = attach_form_as_of(fixtures, stack_sides(games), key="update_id")
 
     assert_same_rows(actual.select(*expected.columns), expected, tolerance=0)
+
+
+def test_condensed_histories_give_the_same_form(spark, awkward_folder):
+    sides = stack_sides(inputs.staged_games(spark, awkward_folder), keep=[F.col("week").alias("w")])
+
+    condensed = condense(condense(sides, ["w"]))
+
+    assert max(count for _, count in condensed.groupBy("team_id").count().collect()) == 3
+    assert_same_rows(current_form(condensed), current_form(sides), tolerance=0)

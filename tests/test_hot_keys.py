@@ -1,15 +1,24 @@
 """Joins with a dominant key, under thresholds so low that small tables behave like large ones."""
 
+import re
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchform.operators import salting
+from matchform.operators.elo import elo_ratings
 from matchform.operators.forecasts import grade_forecasts
-from matchform.operators.lookup import join_lookup
+from matchform.operators.margins import margin_ratings
+from matchform.operators.salting import salted_join
+from matchform.operators.upcoming import upcoming_matchups
 from matchform.plans import inputs
 from matchform.sources.raw import read_feed
-from tests.compare import physical_plan
+from matchform.sources.scratch import stage
+from tests.compare import assert_same_rows, physical_plan
+from tests.made_up import games_of, listing
+from tests.watch import written_plans
 
 LOW_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,14 +35,47 @@ def session(spark):
     return separate
 
 
-def test_a_lookup_join_splits_a_hot_key(session):
-    key = F.when(F.col("id") < 50_000, 0).otherwise(F.col("id"))
+def test_a_salted_join_is_a_plain_join_with_the_hot_key_spread(session):
+    key = F.when(F.col("id") < 50_000, 0).when(F.col("id") % 9 > 0, F.col("id"))
     rows = session.range(60_000, numPartitions=8).withColumn("key", key)
+    lookup = rows.where("id < 55000").groupBy("key").count()
 
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = salted_join(rows, lookup, ["key"], ["id"], "left")
 
-    assert joined.toArrow().num_rows == 60_000
-    assert "skew=true" in physical_plan(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(count for _, count in per_task) < 25_000
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (elo_ratings, "team_id"),
+        (partial(margin_ratings, tolerance=1e-2), "opponent_team"),
+        (lambda games: upcoming_matchups(games.where("week = 1"), games.where("week = 2")), "game_no"),
+    ],
+    ids=["elo", "margins", "upcoming"],
+)
+def test_every_join_on_a_pooled_team_is_salted(session, monkeypatch, job, key):
+    games = games_of(
+        session, [listing(2020, 1 + n % 2, None, f"T{n // 2}", "POOL", (n % 5, 2)) for n in range(1_200)]
+    )
+    salts, deal_out = [], salting._deal_out
+
+    def deal_and_count(rows, spread_by):
+        dealt = deal_out(rows, spread_by)
+        if key in dealt.columns:
+            salts.append(dealt.select(salting.SALT).distinct().count())
+        return dealt
+
+    monkeypatch.setattr(salting, "_deal_out", deal_and_count)
+    with written_plans() as plans:
+        stage(job(games))
+
+    joins = re.findall(rf"SortMergeJoin\S* \[[^\]]*{key}#[^\]]*\]", "".join(plans))
+    assert joins
+    assert all(salting.SALT in join for join in joins)
+    assert set(salts) == {8}
 
 
 def test_a_much_forecast_game_is_split_and_graded_once(session, small_folder):

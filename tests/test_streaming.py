@@ -1,5 +1,7 @@
 """Each job must reach the batch result however its feed is cut up, repeated or interrupted."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from matchform.plans import inputs, maintenance_sql, streams, streams_sql
 from matchform.plans.deliveries_sql import DELIVERED_GAMES_SQL, SCHEDULE_FILE_CHECKS_SQL
 from matchform.plans.features_sql import MODEL_FRAME_SQL
 from matchform.plans.tables_sql import GAMES_SQL
-from matchform.schemas import GAMES, MATCHUP_DIFFERENCES
+from matchform.schemas import GAMES
 from matchform.sources.store import Store
 from matchform.streaming.deliveries import ScheduleFiles
 from matchform.streaming.forecasts import ForecastAccuracy, ForecastResults
@@ -18,24 +20,38 @@ from matchform.streaming.updates import FeedActivity, GameUpdates, SpreadBuckets
 from tests import brute_force
 from tests.compare import assert_same_rows, run_duckdb
 from tests.faults import stop_after_merge_into
-from tests.made_up import THREE_TEAMS, awkward_inputs, games_of, update, write_inputs
+from tests.made_up import THREE_TEAMS, awkward_inputs, games_of, listing, update, write_inputs
+from tests.watch import partitions_read
 
 FEEDS = ("schedule_updates", "forecasts", "schedule_files")
 
 
-def run_with_interruptions(job, folder, stop_after=None):
+def run_with_interruptions(job, folder, stop_after):
     """Deliver shuffled feeds in three overlapping parts; restart once, and fail once mid-batch."""
     rows = awkward_inputs()
     write_inputs(folder, **{feed: rows[feed][0::3] for feed in FEEDS})
     job.catch_up()
     write_inputs(folder, **{feed: rows[feed][1::3] + rows[feed][0:30:3] for feed in FEEDS})
     write_inputs(folder, **{feed: rows[feed][2::3] for feed in FEEDS})
-    if stop_after:
-        with stop_after_merge_into(stop_after), pytest.raises(StreamingQueryException):
-            job.catch_up()
+    with stop_after_merge_into(stop_after), pytest.raises(StreamingQueryException):
+        job.catch_up()
     return job.catch_up()
 
 
+def assert_one_game_reads_only_its_partitions(job, folder, score=(1, 0)):
+    game = listing(2024, 4, "2024-09-25", "AAA", "POOL", score)
+    forecast = {**game, "week": 4, "forecast_id": 9_999, "model": "late", "probability": 0.5}
+    forecasts = [{**forecast, "issued_at": datetime(2024, 9, 24)}]
+    write_inputs(folder, schedule_updates=[update(9_999, "2024-09-26", game)], forecasts=forecasts)
+
+    with partitions_read() as read:
+        job.start().awaitTermination()
+
+    assert read
+    for table, partitions in read.items():
+        assert len(partitions) <= (2 if table in ("team_form", "team_form_parts") else 1), table
+
+
 @pytest.mark.parametrize(
     ("job_type", "stop_after", "sql"),
     [
@@ -44,9 +60,10 @@ def run_with_interruptions(job, folder, stop_after=None):
         (SpreadBuckets, "priced_results", streams_sql.LIVE_SPREAD_BUCKETS_SQL),
         (FeedActivity, "feed_activity", streams_sql.FEED_ACTIVITY_SQL),
         (ForecastAccuracy, "graded_forecasts", streams_sql.WEEKLY_ACCURACY_SQL),
-        (ForecastResults, None, streams_sql.FORECAST_RESULT_PAIRS_SQL),
+        (ForecastResults, "forecast_results", streams_sql.FORECAST_RESULT_PAIRS_SQL),
+        (ForecastResults, "paired_reports", streams_sql.FORECAST_RESULT_PAIRS_SQL),
     ],
-    ids=["games", "form", "buckets", "activity", "accuracy", "pairs"],
+    ids=["games", "form", "buckets", "activity", "accuracy", "pairs", "reports"],
 )
 def test_batches_restarts_and_replays_do_not_matter(
     spark, awkward_folder, tmp_path, job_type, stop_after, sql
@@ -57,6 +74,7 @@ def test_batches_restarts_and_replays_do_not_matter(
     result = run_with_interruptions(job, tmp_path, stop_after)
 
     assert_same_rows(result, run_duckdb(sql, awkward_folder))
+    assert_one_game_reads_only_its_partitions(job, tmp_path)
 
 
 def test_streamed_files_give_the_batch_load_and_its_refusals(spark, awkward_folder, tmp_path):
@@ -89,11 +107,7 @@ def assert_scored_like_the_optimum(scores, folder):
         AND home_score IS NULL AND away_score IS NULL ORDER BY update_id""",
         folder,
     ).to_pylist()
-    for row in pregame:
-        for side in ("home", "away"):
-            form = brute_force.form_before(row, side, games)
-            row.update({f"{side}_{name}": value for name, value in form.items()})
-        row.update({d: row[f"home_{f}"] - row[f"away_{f}"] for d, f in MATCHUP_DIFFERENCES.items()})
+    pregame = [brute_force.with_form(row, games) for row in pregame]
     train = run_duckdb(MODEL_FRAME_SQL, folder).to_pandas().query("split == 'train'")
     expected = brute_force.ExactLogistic(train).probabilities(pd.DataFrame(pregame))
 
@@ -113,6 +127,7 @@ def test_each_pregame_update_is_scored_once(spark, awkward_folder, tmp_path):
     scores = run_with_interruptions(job, tmp_path, "win_probability")
 
     assert_scored_like_the_optimum(scores, awkward_folder)
+    assert_one_game_reads_only_its_partitions(job, tmp_path, score=(None, None))
 
 
 def test_win_probabilities_on_generated_tables(spark, small_folder):
