@@ -6,9 +6,12 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.jobs import build, ingest, maintain, modelling
 from matchform.ml.forest import DEFAULT_FOREST, ForestSettings
+from matchform.operators.projection import project_season
+from matchform.operators.teams import build_teams
 from matchform.operators.upcoming import split_schedule
 from matchform.plans import (
     audits,
@@ -26,8 +29,8 @@ from matchform.plans import (
 from matchform.seasons import DEFAULT_SPLIT, SEASONS, SeasonSplit
 from matchform.session import get_session
 from matchform.sources.export import Export
-from matchform.sources.raw import read_feed, read_schedules
-from matchform.sources.store import Store
+from matchform.sources.raw import read_feed, read_schedules, read_teams
+from matchform.sources.store import Store, write_table
 from matchform.streaming.deliveries import ScheduleFiles
 from matchform.streaming.forecasts import ForecastAccuracy, ForecastResults
 from matchform.streaming.scoring import WinProbability
@@ -70,6 +73,7 @@ STREAMS = {
 
 _FOLDERS = {
     "input": "folder of raw inputs",
+    "source": "folder in which another tool wrote the four tables as <table>.parquet",
     "export": "folder of the four exported tables",
     "store": "folder of the tables that are kept current",
     "model": "folder of a saved model",
@@ -91,6 +95,13 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     export.shapes().show()
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Make an export of the four tables that another tool wrote as plain Parquet."""
+    export = Export(spark, args.export)
+    build.import_tables(args.source, export)
+    export.shapes().show()
+
+
 def _append_season(spark: SparkSession, args: Namespace) -> None:
     """Add or replace the latest season of an export."""
     build.append_season(args.input, Export(spark, args.export), args.season)
@@ -115,6 +126,23 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     modelling.forecast_upcoming(games, upcoming, args.model, args.output)
 
 
+def _project(spark: SparkSession, args: Namespace) -> None:
+    """Project a season's final wins and division winners with a saved model."""
+    games, upcoming = split_schedule(read_schedules(spark, args.input), args.seasons)
+    in_season = F.col("season") == args.season
+    remaining = modelling.forecast_upcoming(games, upcoming.where(in_season), args.model, args.output)
+    teams = build_teams(read_teams(spark, args.input))
+    projection = project_season(games.where(in_season), remaining, teams)
+    write_table(projection, args.output, "season_projection")
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Forecast past games with a saved model, from what had been received before their day."""
+    listings = read_schedules(spark, args.input)
+    updates = read_feed(spark, args.input, "schedule_updates")
+    modelling.replay_forecasts(listings, updates, args.model, args.output, args.seasons)
+
+
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Load delivered schedule and team CSV files."""
     ingest.load_schedule_files(spark, args.input, args.output, args.seasons)
@@ -138,7 +166,7 @@ def _upsert_teams(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_store(spark: SparkSession, args: Namespace) -> None:
-    """Replace an export by a store's current tables."""
+    """Refresh a store's tables where updates are pending, and replace an export by them."""
     maintain.export_store(Store(spark, args.store), Export(spark, args.export))
 
 
@@ -193,6 +221,7 @@ def _parser() -> ArgumentParser:
         added.add_argument(flag, type=_season_range, default=default, metavar="FROM-TO", help=shown)
 
     add_seasons(command("build", _build, ["input", "export"]), "--seasons")
+    command("import", _import, ["source", "export"])
     command("append-season", _append_season, ["input", "export"]).add_argument("season", type=int)
     command("sql", _sql, ["export"], optional=["output"]).add_argument("statement")
 
@@ -201,6 +230,10 @@ def _parser() -> ArgumentParser:
     for split in ("train", "validation", "test"):
         add_seasons(train, f"--{split}-seasons", getattr(DEFAULT_SPLIT, split))
     add_seasons(command("forecast", _forecast, ["input", "model", "output"]), "--seasons")
+    add_seasons(command("replay", _replay, ["input", "model", "output"]), "--seasons")
+    project = command("project", _project, ["input", "model", "output"])
+    project.add_argument("season", type=int)
+    add_seasons(project, "--seasons")
 
     add_seasons(command("load-files", _load_files, ["input", "output"]), "--seasons")
     command("seed-store", _seed_store, ["export", "store"])

@@ -1,6 +1,8 @@
 """Training and choosing a model, and putting the chosen one to work."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -15,10 +17,11 @@ from matchform.ml.logistic import fit_logistic
 from matchform.ml.training import TrainingSet
 from matchform.operators.forecasts import rank_models, selected_predictions
 from matchform.operators.metrics import classification_report, confusion_matrix
+from matchform.operators.replay import game_day_features
 from matchform.operators.roc import roc_curve
 from matchform.operators.upcoming import upcoming_matchups
-from matchform.seasons import DEFAULT_SPLIT, SeasonSplit
-from matchform.session import run_concurrently
+from matchform.seasons import DEFAULT_SPLIT, SEASONS, SeasonSplit
+from matchform.session import map_concurrently, run_concurrently
 from matchform.sources.export import Export
 from matchform.sources.folders import child
 from matchform.sources.scratch import stage
@@ -42,7 +45,9 @@ def train_and_select(
     """
     frame = model_frame(export.read("matchups"), split)
     training = TrainingSet.from_frame(frame)
-    models = {LOGISTIC: fit_logistic(training), FOREST: fit_forest(training, forest)}
+    fits = {LOGISTIC: fit_logistic, FOREST: partial(fit_forest, settings=forest)}
+    fitted = map_concurrently(export.spark, lambda fit: fit(training), fits.values())
+    models = dict(zip(fits, fitted, strict=True))
     predictions = stage(predict_all(models, training, frame))
 
     def deliver(name: str, rows: DataFrame) -> DataFrame:
@@ -98,3 +103,21 @@ def forecast_upcoming(
         "game_id", "season", "week", "home_team", "away_team", "probability", winner
     )
     return write_table(forecasts, output_folder, "upcoming_forecasts")
+
+
+@logged_job
+def replay_forecasts(
+    listings: DataFrame,
+    updates: DataFrame,
+    model_folder: str,
+    output_folder: str,
+    seasons: Sequence[int] = SEASONS,
+) -> DataFrame:
+    """Forecast each game of the feed's period with a saved model, from what was known on its day.
+
+    Writes and returns ``game_day_forecasts``: the features as known, ``label`` and ``probability``.
+    """
+    features = game_day_features(listings, updates, seasons)
+    scored = PipelineModel.load(model_folder).transform(features)
+    forecasts = scored.select(*features.columns, "probability")
+    return write_table(forecasts, output_folder, "game_day_forecasts")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs.modelling import select_forecaster
-from matchform.operators import bootstrap, forecasts, metrics, roc
+from matchform.operators import betting, bootstrap, forecasts, metrics, roc
 from matchform.operators.forecasts import MODEL_SPLIT
 from matchform.plans import inputs
 from matchform.seasons import DEFAULT_SPLIT, SEASONS, TEST, VALIDATION, in_split
@@ -78,6 +78,12 @@ def forecasts_versus_market(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.forecasts_versus_market(issued, inputs.games(spark, folder))
 
 
+def moneyline_betting_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What betting on each model's forecasts would have gained per season, and its worst fall."""
+    issued, games = read_feed(spark, folder, "forecasts"), inputs.games(spark, folder)
+    return betting.backtest(forecasts.grade_forecasts(issued, games, keep=betting.GAME_COLUMNS))
+
+
 def _graded(spark: SparkSession, folder: str, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """The graded forecasts of ``seasons``; the filter reaches both scans."""
     issued = read_feed(spark, folder, "forecasts")

@@ -164,3 +164,31 @@ VERSUS_MARKET_SQL = over_graded(
     own=auc_of("priced", "model, split"),
     market=auc_of("priced", "model, split", score="price"),
 )
+
+BETTING_BACKTEST_SQL = over_graded(
+    """
+    SELECT model, season, sum(games_n)::BIGINT AS games_n, sum(bets_n)::BIGINT AS bets_n,
+           sum(won_n)::BIGINT AS won_n, sum(lost_n)::BIGINT AS lost_n, sum(gain) AS profit,
+           sum(gain) / nullif(sum(bets_n), 0) AS roi, max(peak - balance) AS max_drawdown
+    FROM (
+        SELECT *, greatest(0, max(balance) OVER (PARTITION BY model, season ORDER BY gameday)) AS peak
+        FROM days
+    ) GROUP BY model, season
+    """,
+    offers="""
+    SELECT model, season, gameday, game_id,
+           unnest([probability - market_home_implied_prob,
+                   1 - probability - market_away_implied_prob]) > 1e-9 AS is_bet,
+           unnest([home_moneyline, away_moneyline]) AS line,
+           unnest([home_score::BIGINT - away_score, away_score::BIGINT - home_score]) AS margin
+    FROM graded JOIN games USING (game_id)
+    """,
+    days="""
+    SELECT model, season, gameday, count(DISTINCT game_id) AS games_n,
+           count(*) FILTER (is_bet) AS bets_n, count(*) FILTER (is_bet AND margin > 0) AS won_n,
+           count(*) FILTER (is_bet AND margin < 0) AS lost_n,
+           sum(if(is_bet AND margin > 0, if(line > 0, line / 100, -100 / line), 0)) - lost_n AS gain,
+           sum(gain) OVER (PARTITION BY model, season ORDER BY gameday) AS balance
+    FROM offers GROUP BY model, season, gameday
+    """,
+)

@@ -82,9 +82,9 @@ def empty_without_model(schema: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def run(spark: SparkSession, folder: str) -> DataFrame:
+        def run(spark: SparkSession, folder: str, *args: object, **options: object) -> DataFrame:
             try:
-                return query(spark, folder)
+                return query(spark, folder, *args, **options)
             except SingleClassError as error:
                 log.warning("%s has no model: %s", query.__name__, error)
                 return spark.createDataFrame([], schema)

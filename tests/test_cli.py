@@ -7,6 +7,7 @@ from matchform.cli import main
 from matchform.ml.comparison import BASELINE, FOREST, LOGISTIC, SCOREBOARD
 from matchform.plans import maintenance_sql, streams_sql, summaries_sql
 from matchform.plans.features_sql import MAJORITY_BASELINE_SQL
+from matchform.schemas import FEATURES
 from tests import brute_force
 from tests.compare import assert_same_rows, run_duckdb
 
@@ -31,6 +32,8 @@ def test_training_delivers_a_model_and_reports_that_agree(
 
     run("train", export=export, output=tmp_path, trees=20)
     run("forecast", input=small_folder, model=tmp_path / "model", output=tmp_path)
+    run("project", "2024", input=small_folder, model=tmp_path / "model", output=tmp_path)
+    run("replay", input=small_folder, model=tmp_path / "model", output=tmp_path)
 
     board = {row.model: row for row in table("scoreboard").collect()}
     best = max(board[LOGISTIC], board[FOREST], key=lambda row: row.validation_auc)
@@ -49,6 +52,8 @@ def test_training_delivers_a_model_and_reports_that_agree(
     assert table("classification_report").count() == 5
     assert max(table("roc_curve").select("fpr", "tpr").collect()) == (1, 1)
     assert table("upcoming_forecasts").count() > 0
+    assert table("season_projection").count() > 0
+    assert set(FEATURES) < set(table("game_day_forecasts").columns)
 
 
 def test_corrections_travel_from_the_store_to_sql(spark, small_folder, export, tmp_path):
@@ -63,7 +68,7 @@ def test_corrections_travel_from_the_store_to_sql(spark, small_folder, export, t
 
     expected = run_duckdb(maintenance_sql.REFRESHED_MATCHUPS_SQL, small_folder)
     answer = spark.read.parquet(str(tmp_path / "answer"))
-    assert_same_rows(answer.select(*expected.column_names), expected)
+    assert_same_rows(answer, expected)
 
 
 def test_a_stream_writes_its_result(spark, small_folder, tmp_path):

@@ -1,7 +1,5 @@
 """Every query that SQL can state, held against DuckDB."""
 
-import re
-
 import pytest
 
 from matchform.operators.slicing import MIN_SLICE_ROWS_SETTING
@@ -25,8 +23,10 @@ from matchform.plans import (
     tables,
     tables_sql,
 )
+from matchform.sources.scratch import stage
 from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, physical_plan, run_duckdb
+from tests.watch import unscalable_steps, written_plans
 
 SQL_OF = {
     tables.build_teams: tables_sql.TEAMS_SQL,
@@ -80,6 +80,8 @@ SQL_OF = {
     forecasts.select_model: forecasts_sql.SELECTED_PREDICTIONS_SQL,
     forecasts.tune_threshold: forecasts_sql.TUNED_THRESHOLDS_SQL,
     forecasts.forecasts_versus_market: forecasts_sql.VERSUS_MARKET_SQL,
+    forecasts.moneyline_betting_backtest: forecasts_sql.BETTING_BACKTEST_SQL,
+    maintenance.export_corrected_tables: maintenance_sql.CORRECTED_TOTALS_SQL,
     maintenance.merge_game_updates: maintenance_sql.MERGED_GAMES_SQL,
     maintenance.refresh_matchups: maintenance_sql.REFRESHED_MATCHUPS_SQL,
     maintenance.correction_impact: maintenance_sql.CORRECTION_IMPACT_SQL,
@@ -105,6 +107,12 @@ def sliced_results(request, spark, awkward_folder):
     yield from run_ahead(request, lambda query: query(session, awkward_folder).toArrow())
 
 
+@pytest.fixture(scope="module", autouse=True)
+def plans_written():
+    with written_plans() as plans:
+        yield plans
+
+
 @pytest.fixture(scope="module")
 def plain_results(request, spark, small_folder):
     def plan_and_rows(query):
@@ -126,5 +134,19 @@ def test_sliced_plans_on_awkward_rows(sliced_results, awkward_folder, query):
 def test_plain_plans_on_generated_tables(plain_results, small_folder, query):
     plan, rows = plain_results[query].result()
 
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not unscalable_steps([plan])
     assert_same_rows(rows, run_duckdb(SQL_OF[query], small_folder))
+
+
+def test_nothing_that_those_queries_staged_or_stored_was_unscalable(plans_written):
+    assert not unscalable_steps(plans_written)
+
+
+def test_unscalable_work_cannot_hide_behind_a_stage(spark, plans_written):
+    rows = spark.range(3)
+
+    stage(rows.crossJoin(rows.toDF("other")))
+    stage(rows.groupBy("id").applyInPandas(lambda group: group, rows.schema))
+
+    found = unscalable_steps([plans_written.pop(), plans_written.pop()])
+    assert found == {"BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"}
