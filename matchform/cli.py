@@ -130,7 +130,8 @@ def _project(spark: SparkSession, args: Namespace) -> None:
     """Project a season's final wins and division winners with a saved model."""
     games, upcoming = split_schedule(read_schedules(spark, args.input), args.seasons)
     in_season = F.col("season") == args.season
-    remaining = modelling.forecast_upcoming(games, upcoming.where(in_season), args.model, args.output)
+    upcoming = upcoming.where(in_season)
+    remaining = modelling.forecast_upcoming(games, upcoming, args.model, args.output)
     teams = build_teams(read_teams(spark, args.input))
     projection = project_season(games.where(in_season), remaining, teams)
     write_table(projection, args.output, "season_projection")

@@ -24,7 +24,8 @@ def backtest(graded: DataFrame) -> DataFrame:
     is_bet = own_value("chance") - implied_probability(line) > _MIN_EDGE
     is_won, is_lost = is_bet & (score > other_score), is_bet & (score < other_score)
     payout = F.when(line > 0, line / 100).otherwise(F.try_divide(F.lit(-100), line))
-    counts = {"games_n": F.col("is_home") == 1, "bets_n": is_bet, "won_n": is_won, "lost_n": is_lost}
+    is_home = F.col("is_home") == 1
+    counts = {"games_n": is_home, "bets_n": is_bet, "won_n": is_won, "lost_n": is_lost}
     days = (
         with_both_sides(graded.withColumns(chances))
         .groupBy("model", "season", "gameday")

@@ -22,7 +22,9 @@ from matchform.sources.scratch import stage
 # How a group is divided among tasks. The distribution of its resamples does not depend on it.
 _MIN_RANGE_ROWS, _MAX_RANGES = 4_096, 4_096
 _DRAWS_AT_ONCE = 1 << 21
-_TOTALS = "range_no long, resample long, positives double, negatives double, won double, correct double"
+_TOTALS = (
+    "range_no long, resample long, positives double, negatives double, won double, correct double"
+)
 
 
 def bootstrap_intervals(
@@ -42,8 +44,8 @@ def bootstrap_intervals(
     games = F.sum(positives + negatives)
     correct = F.sum(F.when(F.col("prediction") == 1, positives).otherwise(negatives))
     accuracy = F.try_divide(correct, games).alias("accuracy")
-    exact = ranked.groupBy(*keys).agg(games.alias("games_n"), accuracy, area_under_curve().alias("auc"))
-    exact = stage(exact)
+    auc = area_under_curve().alias("auc")
+    exact = stage(ranked.groupBy(*keys).agg(games.alias("games_n"), accuracy, auc))
 
     range_rows = F.greatest(F.ceil(F.col("games_n") / _MAX_RANGES), F.lit(_MIN_RANGE_ROWS))
     range_no = F.floor((F.col("positives_below") + F.col("negatives_below")) / range_rows)
@@ -76,23 +78,23 @@ def _resample_ranges(scores: DataFrame, keys: list[str], resamples: int, seed: i
     sizes = scores.groupBy(*keys, "range_no").agg(F.expr("sum(positives + negatives) AS rows_n"))
     in_order = Window.partitionBy(*keys).orderBy("range_no")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = sizes.withColumns(
-        {"place": F.row_number().over(in_order), "sizes": F.collect_list("rows_n").over(whole_group)}
-    )
+    layout = sizes.withColumn("place", F.row_number().over(in_order) - 1)
+    layout = layout.withColumn("sizes", F.collect_list("rows_n").over(whole_group))
     schema = StructType([*(scores.schema[key] for key in keys), *StructType.fromDDL(_TOTALS)])
 
     # A nested function is shipped whole, so executors need not have this package installed.
     def resample(key: tuple[pa.Scalar, ...], own: pa.Table, cells: pa.Table) -> pa.Table:
         place, sizes = own["place"][0].as_py(), np.array(own["sizes"][0].as_py())
         # Every task of a group repeats this draw, and takes its own range's share of it.
-        shares = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        common = np.random.default_rng(seed)
+        shares = common.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, place]
         cells = cells.sort_by("score")
         counts = np.concatenate([cells["positives"], cells["negatives"]])
         predicts_win = cells["prediction"].to_numpy() == 1
         random, step = np.random.default_rng([seed, place]), max(1, _DRAWS_AT_ONCE // len(counts))
         totals = []
         for first in range(0, resamples, step):
-            drawn = random.multinomial(shares[first : first + step, place - 1], counts / counts.sum())
+            drawn = random.multinomial(shares[first : first + step], counts / counts.sum())
             positives, negatives = np.hsplit(drawn.astype(float), 2)
             won = positives * (negatives.cumsum(axis=1) - negatives / 2)
             correct = np.where(predicts_win, positives, negatives)

@@ -19,6 +19,7 @@ from matchform.sources.folders import child
 from matchform.sources.literal import literal_table
 from matchform.sources.scratch import new_scratch_folder, stage_result
 
+_CALENDAR = {"season": "int", "week": "int", "step": "int"}
 _SIDE = {
     "game_id": "string",
     "team_id": "string",
@@ -90,10 +91,10 @@ def _play_all_weeks(games: DataFrame, rule: EloRule) -> DataFrame:
 
 
 def _sides_by_step(games: DataFrame, weeks: list[tuple[int, int]]) -> DataFrame:
-    """Both sides of each game, with the home team's ``result`` and the week's number as ``step``."""
+    """Both sides of each game, with the home ``result`` and the week's number as ``step``."""
     steps = [(*week, step) for step, week in enumerate(weeks)]
     # The calendar has one row per week, however many games there are.
-    calendar = literal_table(games.sparkSession, dict.fromkeys(["season", "week", "step"], "int"), steps)
+    calendar = literal_table(games.sparkSession, _CALENDAR, steps)
     result = ((F.signum(home_margin()) + 1) / 2).alias("result")
     return with_both_sides(games.join(F.broadcast(calendar), ["season", "week"])).select(
         "step", "game_id", own_value("team").alias("team_id"), "is_home", result

@@ -148,10 +148,8 @@ def condense(sides: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     group, increments = ["team_id", *keys], full_increments(sides)
     totals = sides.groupBy(*group).agg(*(F.sum(v).alias(name) for name, v in increments.items()))
     kept = last_per_key(sides.select(*SIDE, *keys), group, game_order(), RECENT_GAMES, "age")
-    team = Window.partitionBy(*group)
-    left_out = F.struct(
-        *((F.col(name) - F.sum(v).over(team)).alias(name) for name, v in career_increments().items())
-    )
+    team, own = Window.partitionBy(*group), career_increments()
+    left_out = F.struct(*((F.col(name) - F.sum(own[name]).over(team)).alias(name) for name in own))
     carried = F.when(F.col("age") == F.max("age").over(team), left_out)
     return kept.join(totals, group).select(*SIDE, *keys, carried.alias("carried"))
 

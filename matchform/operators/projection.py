@@ -39,11 +39,12 @@ def project_season(
     entries = stage(salted_join(entries, divisions, ["team_id"], ["game"], "left"))
 
     chance = F.zeroifnull(F.when(is_home, F.col("probability")).otherwise(1 - F.col("probability")))
+    # Decimals add up to the same sum in any order.
+    expected = (F.col("wins_n") + chance).cast("decimal(28, 12)")
     outlook = entries.groupBy("team_id", "team_division").agg(
         F.sum("wins_n").alias("wins_n"),
         F.count("game").alias("remaining_n"),
-        # Decimals add up to the same sum in any order.
-        F.sum((F.col("wins_n") + chance).cast("decimal(28, 12)")).cast("double").alias("expected_wins"),
+        F.sum(expected).cast("double").alias("expected_wins"),
     )
     titles = _title_shares(entries.dropna(subset="team_division"), trials)
     title_chance = F.when(F.col("team_division").isNotNull(), F.zeroifnull("division_win_prob"))

@@ -63,7 +63,8 @@ def _game_versions(listings: DataFrame, updates: DataFrame, seasons: Sequence[in
     received = usable_updates(updates, seasons).withColumn("known_from", next_day)
     daily = last_per_key(received, ["game_id", "known_from"], list(UPDATE_VERSION))
 
-    in_time, version = Window.partitionBy("game_id").orderBy("known_from"), F.struct(*UPDATE_VERSION)
+    in_time = Window.partitionBy("game_id").orderBy("known_from")
+    version = F.struct(*UPDATE_VERSION)
     return (
         listed.unionByName(daily, allowMissingColumns=True)
         .withColumn("decides", version == F.max(version).over(in_time))
@@ -94,5 +95,5 @@ def _histories_as_known(sides: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 
 def _is_known_on(day: Column) -> Column:
-    known_from, known_until = map(F.col, _KNOWN)
-    return (known_from.isNull() | (known_from <= day)) & (known_until.isNull() | (day < known_until))
+    since, until = map(F.col, _KNOWN)
+    return (since.isNull() | (since <= day)) & (until.isNull() | (day < until))

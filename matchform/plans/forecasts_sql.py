@@ -171,8 +171,8 @@ BETTING_BACKTEST_SQL = over_graded(
            sum(won_n)::BIGINT AS won_n, sum(lost_n)::BIGINT AS lost_n, sum(gain) AS profit,
            sum(gain) / nullif(sum(bets_n), 0) AS roi, max(peak - balance) AS max_drawdown
     FROM (
-        SELECT *, greatest(0, max(balance) OVER (PARTITION BY model, season ORDER BY gameday)) AS peak
-        FROM days
+        SELECT *, greatest(0, max(balance) OVER so_far) AS peak
+        FROM days WINDOW so_far AS (PARTITION BY model, season ORDER BY gameday)
     ) GROUP BY model, season
     """,
     offers="""
@@ -187,7 +187,8 @@ BETTING_BACKTEST_SQL = over_graded(
     SELECT model, season, gameday, count(DISTINCT game_id) AS games_n,
            count(*) FILTER (is_bet) AS bets_n, count(*) FILTER (is_bet AND margin > 0) AS won_n,
            count(*) FILTER (is_bet AND margin < 0) AS lost_n,
-           sum(if(is_bet AND margin > 0, if(line > 0, line / 100, -100 / line), 0)) - lost_n AS gain,
+           sum(if(is_bet AND margin > 0, if(line > 0, line / 100, -100 / line), 0))
+               - lost_n AS gain,
            sum(gain) OVER (PARTITION BY model, season ORDER BY gameday) AS balance
     FROM offers GROUP BY model, season, gameday
     """,

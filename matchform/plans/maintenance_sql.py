@@ -77,7 +77,8 @@ UPSERTED_TEAMS_SQL = over(
 
 CORRECTED_TOTALS_SQL = over(
     """
-    SELECT 'teams' AS table_name, count(*) AS rows_n, 5 AS columns_n, count(DISTINCT team_id) AS keys_n,
+    SELECT 'teams' AS table_name, count(*) AS rows_n, 5 AS columns_n,
+           count(DISTINCT team_id) AS keys_n,
            NULL::BIGINT AS points_total, NULL::BIGINT AS prior_wins_total FROM teams
     UNION ALL
     SELECT 'games', count(*), 25, count(DISTINCT game_id),

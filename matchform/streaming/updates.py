@@ -36,7 +36,11 @@ _TEAM_FORM = {
     "last_gameday": "date",
 }
 _PART_KEY = ["team_id", "stretch"]
-_FORM_PART = {"team_id": "string", "stretch": "int", "sides": f"array<struct<{ddl(CONDENSED_SIDE)}>>"}
+_FORM_PART = {
+    "team_id": "string",
+    "stretch": "int",
+    "sides": f"array<struct<{ddl(CONDENSED_SIDE)}>>",
+}
 _PRICED_RESULT = {**GAME_CALENDAR, "spread_line": "double", "home_win": "int"}
 _SPREAD_COUNTS = {
     "stretch": "int",

@@ -47,19 +47,22 @@ def test_a_salted_join_is_a_plain_join_with_the_hot_key_spread(session):
     assert max(count for _, count in per_task) < 25_000
 
 
+def second_week_as_upcoming(games):
+    return upcoming_matchups(games.where("week = 1"), games.where("week = 2"))
+
+
 @pytest.mark.parametrize(
     ("job", "key"),
     [
         (elo_ratings, "team_id"),
         (partial(margin_ratings, tolerance=1e-2), "opponent_team"),
-        (lambda games: upcoming_matchups(games.where("week = 1"), games.where("week = 2")), "game_no"),
+        (second_week_as_upcoming, "game_no"),
     ],
     ids=["elo", "margins", "upcoming"],
 )
 def test_every_join_on_a_pooled_team_is_salted(session, monkeypatch, job, key):
-    games = games_of(
-        session, [listing(2020, 1 + n % 2, None, f"T{n // 2}", "POOL", (n % 5, 2)) for n in range(1_200)]
-    )
+    hosts = [listing(2020, 1 + n % 2, None, f"T{n // 2}", "POOL", (n % 5, 2)) for n in range(1_200)]
+    games = games_of(session, hosts)
     salts, deal_out = [], salting._deal_out
 
     def deal_and_count(rows, spread_by):

@@ -10,7 +10,9 @@ from matchform.sources.literal import literal_table
 from tests.compare import assert_same_rows
 from tests.made_up import games_of, listing
 
-FORECAST = dict.fromkeys(["game_id", "home_team", "away_team"], "string") | {"probability": "double"}
+GAME = dict.fromkeys(["game_id", "home_team", "away_team"], "string")
+FORECAST = {**GAME, "probability": "double"}
+TEAM = {"team_id": "string", "team_division": "string"}
 DIVISIONS = {"A": "N", "B": "N", "C": "N", "OUT": "N", "D": "S", "E": "S", "IDLE": "S", "F": None}
 RESULTS = [("A", "OUT", (3, 0)), ("A", "POOL", (3, 0)), ("B", "C", (1, 0)), ("D", "F", (2, 2))]
 REMAINING = [
@@ -36,7 +38,7 @@ def chances_over_all_outcomes():
 def test_chances_match_an_enumeration_of_all_outcomes(spark):
     games = games_of(spark, [listing(2024, 1, None, *result) for result in RESULTS])
     forecasts = literal_table(spark, FORECAST, [(str(n), *row) for n, row in enumerate(REMAINING)])
-    teams = literal_table(spark, {"team_id": "string", "team_division": "string"}, DIVISIONS.items())
+    teams = literal_table(spark, TEAM, DIVISIONS.items())
 
     projection = project_season(games, forecasts, teams)
 
