@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from matchform.llm.batches import ArrayFunction, list_array, map_slices, offsets_of, split_words
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 # Looking a slice's words up costs as much as there are remembered ones, so slices are large.
 _SLICE_BYTES = 8 << 20
@@ -33,7 +33,7 @@ def pack_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 class TextEncoder:
     """Encodes whole texts without adding special tokens, and appends ``end_id`` to each.
 
-    ``by_word`` encodes each distinct word once per task, which is many times faster. It is for
+    ``by_word`` encodes each distinct word once per worker, which is many times faster. It is for
     tokenizers that drop white space and never look across it; one that is seen to do otherwise
     is refused.
     """
@@ -47,23 +47,27 @@ class TextEncoder:
         if by_word:
             _require_independent_words(tokenizer)
         self.vocabulary_size = max(*tokenizer.get_vocab().values(), end_id) + 1
-        self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+        self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
         self._end_id, self._by_word = end_id, by_word
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a text that is not null."""
-        definition, by_word, kind = self._definition, self._by_word, id_type(self.vocabulary_size)
+        shared, by_word, kind = self._shared, self._by_word, id_type(self.vocabulary_size)
         end = np.array([self._end_id], kind).tobytes()
 
         def prepare() -> ArrayFunction:
-            encoder = _TaskEncoder(Tokenizer.from_str(definition.value), kind)
+            # A worker keeps its copy of a broadcast from task to task, and so what is put in it.
+            own = shared.value
+            if "encoder" not in own:
+                own["encoder"] = _WorkerEncoder(Tokenizer.from_str(own["definition"]), kind)
+            encoder = own["encoder"]
             encode = encoder.by_word if by_word else encoder.one_by_one
             return lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
 
         return map_slices(text, "binary", prepare, _SLICE_BYTES)
 
 
-class _TaskEncoder:
+class _WorkerEncoder:
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
         self.tokenizer, self.kind = tokenizer, kind
         self.separator_ids = _ids(tokenizer, _SEPARATOR)
@@ -76,7 +80,10 @@ class _TaskEncoder:
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts.cast(pa.string()))
         known = self.known if self.known.nbytes < _REMEMBERED_BYTES else self.known[:0]
-        places = pc.index_in(words.vocabulary, known["word"]).fill_null(-1).to_numpy().copy()
+        # The slice's words are the fewer, so they are hashed and the known ones looked up.
+        codes = pc.index_in(known["word"], words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         new = words.vocabulary.filter(places < 0)
         places[places < 0] = np.arange(len(known), len(known) + len(new))
         calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))
