@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are several times the size of their texts, so batches are cut to this many bytes.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -23,26 +24,36 @@ def map_slices(
     prepare: Callable[[], ArrayFunction],
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """Apply to non-null strings or lists the function that ``prepare`` makes once per task."""
+    """Apply to non-null strings or lists the function that ``prepare`` makes once per task.
+
+    Spark's usual batch of 10,000 rows is large for documents, and both the JVM and the worker hold
+    copies. Unless the session has a limit in bytes already, this gives it one of 8 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            yield from map(compute, _slices(batch, slice_bytes))
+            yield from (compute(batch[bounds]) for bounds in slice_bounds(batch, slice_bytes))
+        # The worker lives on, idle through stages without Python, and should not hold memory.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     # The flag keeps Catalyst from repeating the call in each filter or column that uses the result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
-def _slices(values: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+def slice_bounds(values: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive parts of an array of strings or lists, of about ``slice_bytes`` each."""
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).to_numpy() * values.type.value_type.byte_width
     else:
         sizes = pc.binary_length(values).to_numpy()
     slice_of = offsets_of(sizes)[:-1] // slice_bytes
     starts = np.flatnonzero(np.diff(slice_of, prepend=-1))
-    for start, stop in pairwise([*starts, len(values)]):
-        yield values[start:stop]
+    return [slice(*bounds) for bounds in pairwise([*starts, len(values)])]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

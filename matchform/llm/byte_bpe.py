@@ -43,7 +43,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 class ByteBpe:
     """Column functions that encode and decode by one vocabulary, whose ranks are its ids.
 
-    Both work row by row without a shuffle, so repeated rows, null ids, other columns and empty
+    All work row by row without a shuffle, so repeated rows, null ids, other columns and empty
     tables need no care. The model, about a megabyte per 50,000 tokens, is broadcast.
     """
 
@@ -68,6 +68,25 @@ class ByteBpe:
         ids = F.coalesce(ids.cast("array<int>"), F.array())
         return map_slices(ids, "binary", lambda: _decoder(model.value))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the text's ``ids`` and of what they are ``decoded`` to.
+
+        This takes one Python worker per task, where ``decode`` after ``encode`` takes two.
+        """
+        model, pattern = self._model, self._pattern
+
+        def prepare() -> ArrayFunction:
+            encode, decode = _encoder(model.value, pattern), _decoder(model.value)
+
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+            return both
+
+        text = F.coalesce(text.cast("string"), F.lit(""))
+        return map_slices(text, "struct<ids: array<int>, decoded: binary>", prepare)
+
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """The vocabulary as a SentencePiece model file, in which each piece's id is its rank."""

@@ -41,13 +41,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
-    codec = standard_byte_bpe(spark)
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    coded = standard_byte_bpe(spark).round_trip(F.col("text")).alias("coded")
+    docs = read_table(spark, folder, "documents").select("doc_id", coded)
+    return docs.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
