@@ -50,15 +50,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, ``source``, byte-level ``ids``, ``n_tokens``, and whether the ids
     decode to the text again, as ``round_trips``."""
-    codec = standard_byte_bpe(spark)
+    coded = standard_byte_bpe(spark).round_trip(F.col("text")).alias("coded")
     digest = F.sha2(whole_text(), 256).alias("digest")
-    encoded = docs.select("doc_id", "source", digest, codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", "source", digest, coded).select(
         "doc_id",
         "source",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2(codec.decode(F.col("ids")), 256) == F.col("digest")).alias("round_trips"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.sha2("coded.decoded", 256) == F.col("digest")).alias("round_trips"),
     )
 
 
