@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from matchform.llm.batches import list_array, map_slices
 from matchform.llm.router import Router, fit_router
 from matchform.operators.per_key import first_per_key, last_per_key
-from matchform.sources.scratch import scratch_scope, stage
+from matchform.sources.literal import literal_table
+from matchform.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +34,17 @@ _MATCH = "query_id long, vec_id long, score double, partition int"
 _SAMPLED_PER_PARTITION = 32
 # The most vector components on either side of a task, and the most scores it holds at once.
 _BLOCK_VALUES, _SCORES_AT_ONCE = 1 << 22, 1 << 21
+_ROUTED_BYTES = 1 << 18
+_BLOCKS = {"partition": "int", "row_blocks": "bigint", "query_blocks": "bigint"}
 
 
 @dataclass(frozen=True)
 class Index:
-    """Every usable vector with its ``partition``, and the router that chose it."""
+    """Every usable vector with its ``partition``, the router that chose it, and their ``sizes``."""
 
     router: Router
     rows: DataFrame
+    sizes: np.ndarray
 
     @classmethod
     def build(
@@ -57,7 +61,13 @@ class Index:
         supported = len(sample) // _SAMPLED_PER_PARTITION
         partitions = max(1, min(partitions or math.isqrt(rows_n), supported))
         router = fit_router(_matrix(sample["embedding"], dimensions or 1), partitions)
-        return cls(router, stage(usable.withColumn("partition", _routes(router, 1)[0])))
+
+        def assign(own: pa.Array) -> pa.Array:
+            return pa.array(router.assign(_matrix(own, router.dimensions)), pa.int32())
+
+        partition = map_slices(F.col("embedding"), "int", lambda: assign)
+        rows = stage(usable.withColumn("partition", partition))
+        return cls(router, rows, _count_by_partition(rows, partitions))
 
     def search(
         self, queries: DataFrame, k: int, probes: int | None = None, recall: float = 0.95
@@ -65,14 +75,15 @@ class Index:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller id, and a query never finds its own id. Without ``probes``, as many
-        partitions are visited as ``recall_curve`` shows that ``recall`` takes.
+        partitions are visited as ``recall_curve`` shows that ``recall`` takes. A query goes on to
+        further ones for as long as those hold too few vectors.
         """
         queries = stage(_usable(queries))
         if probes is None:
             curve = self.recall_curve(queries, k)
             probes = min(len(curve), 1 + int(np.searchsorted(curve, recall)))
             log.info("%d of %d partitions recall %.3f", probes, len(curve), curve[probes - 1])
-        routed = stage(queries.withColumn("routes", _routes(self.router, probes)))
+        routed = stage(queries.withColumn("routes", self._routes(probes, k + 1)))
         visits = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
         return _best(self._rerank(visits, k), k).select("query_id", "rank", "vec_id", "score")
 
@@ -83,30 +94,39 @@ class Index:
         shared = spark.sparkContext.broadcast(asked)
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _nearest(shared.value, pa.table(batch), k, router.dimensions).to_batches()
+            for rows in map(pa.table, batches):
+                yield from _nearest(shared.value, rows, k, router.dimensions).to_batches()
 
-        with scratch_scope(spark):
-            truth = _best(self.rows.mapInArrow(compare, _MATCH), k).toArrow()
+        truth = _best(self.rows.mapInArrow(compare, _MATCH), k).toArrow()
         if not len(truth):
             return np.ones(router.partitions)
-        routes = router.route(_matrix(asked["embedding"], router.dimensions), router.partitions)
+        routes = router.rank(_matrix(asked["embedding"], router.dimensions))
         query = pc.index_in(truth["query_id"], asked["vec_id"]).to_numpy()
         visit_no = np.argsort(routes, axis=1)[query, truth["partition"].to_numpy()]
         return np.cumsum(np.bincount(visit_no, minlength=router.partitions)) / len(truth)
 
+    def _routes(self, probes: int, least_rows: int) -> Column:
+        router, sizes = self.router, self.sizes
+
+        def route(vectors: pa.Array) -> pa.Array:
+            ranking = router.rank(_matrix(vectors, router.dimensions))
+            is_short = sizes[ranking].cumsum(axis=1) - sizes[ranking] < least_rows
+            is_visited = (np.arange(router.partitions) < probes) | is_short
+            return list_array(ranking[is_visited].astype(np.int32), is_visited.sum(axis=1))
+
+        return map_slices(F.col("embedding"), "array<int>", lambda: route, _ROUTED_BYTES)
+
     def _rerank(self, visits: DataFrame, k: int) -> DataFrame:
         """The ``k`` best of each block of a partition, for every query that visits it.
 
         A partition that is too full or too popular is cut into blocks on that side, and each
         block meets every block of the other side in a task of its own.
         """
-        dimensions = self.router.dimensions
+        dimensions, visits_n = self.router.dimensions, _count_by_partition(visits, len(self.sizes))
+        counts = zip(self._block_counts(self.sizes), self._block_counts(visits_n), strict=True)
+        layout = [(partition, *own) for partition, own in enumerate(counts) if all(own)]
         # One row per partition, whose number the sample bounds.
-        blocks = self._blocks(self.rows, "row_blocks").join(
-            self._blocks(visits, "query_blocks"), "partition"
-        )
-        blocks = F.broadcast(stage(blocks))
+        blocks = F.broadcast(literal_table(visits.sparkSession, _BLOCKS, layout))
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
             return (
@@ -123,10 +143,14 @@ class Index:
         tiles = queries.cogroup(tiled(self.rows, "row_blocks", "query_blocks"))
         return tiles.applyInArrow(rerank, _MATCH)
 
-    def _blocks(self, side: DataFrame, name: str) -> DataFrame:
-        fair = 2 * side.count() // self.router.partitions
-        size = max(_SAMPLED_PER_PARTITION, min(fair, _BLOCK_VALUES // self.router.dimensions))
-        return side.groupBy("partition").agg(F.ceil(F.count("*") / size).alias(name))
+    def _block_counts(self, rows_n: np.ndarray) -> list[int]:
+        fair = min(2 * rows_n.mean(), _BLOCK_VALUES / self.router.dimensions)
+        return np.ceil(rows_n / max(fair, _SAMPLED_PER_PARTITION)).astype(int).tolist()
+
+
+def _count_by_partition(rows: DataFrame, partitions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("partition").count().collect())
+    return np.array([counts.get(partition, 0) for partition in range(partitions)])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,14 +169,6 @@ def _sample(vectors: DataFrame, count: int, purpose: str) -> pa.Table:
     return vectors.orderBy(F.xxhash64(F.lit(purpose), "vec_id"), "vec_id").limit(count).toArrow()
 
 
-def _routes(router: Router, count: int) -> Column:
-    def route(vectors: pa.Array) -> pa.Array:
-        routes = router.route(_matrix(vectors, router.dimensions), count)
-        return list_array(routes.ravel(), np.full(len(routes), routes.shape[1]))
-
-    return map_slices(F.col("embedding"), "array<int>", lambda: route)
-
-
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return first_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 

@@ -31,12 +31,16 @@ class Router:
     def dimensions(self) -> int:
         return len(self.centre)
 
-    def route(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` most probable partitions, the likeliest first."""
-        logits = (_directions(vectors) - self.centre) @ self.weights + self.biases
-        if count == 1:
-            return logits.argmax(axis=1, keepdims=True).astype(np.int32)
-        return np.argsort(-logits, axis=1, kind="stable")[:, :count].astype(np.int32)
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition."""
+        return self._logits(vectors).argmax(axis=1)
+
+    def rank(self, vectors: np.ndarray) -> np.ndarray:
+        """All partitions for each vector, the most probable first."""
+        return np.argsort(-self._logits(vectors), axis=1, kind="stable")
+
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return (_directions(vectors) - self.centre) @ self.weights + self.biases
 
 
 def fit_router(sample: np.ndarray, partitions: int) -> Router:
