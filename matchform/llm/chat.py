@@ -1,8 +1,8 @@
 """Formatting conversations for training, with a loss mask, so that they can be read back exactly.
 
 A turn is written as ``<role>user<turn>Hello</turn>`` and a line break. Inside roles and texts a
-backslash is doubled and a marker gets one after its ``<``, as in ``<\\/turn>``. No marker then occurs
-anywhere but where the template put it, and a text cannot pose as another turn.
+backslash is doubled and a marker gets one after its ``<``, as in ``<\\/turn>``. No marker then
+occurs anywhere but where the template put it, and a text cannot pose as another turn.
 """
 
 import re
@@ -43,13 +43,16 @@ class Template:
                 turn["role"].isin(list(trained_roles)).alias("is_trained"),
             )
 
+        def write(part: Column) -> Column:
+            return F.concat(part["opening"], part["text"], F.lit(closing))
+
         def masked(part: Column, part_end: Column) -> Column:
             end = part_end - len(closing)
             span = F.struct((end - F.length(part["text"])).alias("start"), end.alias("end"))
             return F.when(part["is_trained"], span)
 
         def assemble(parts: Column) -> Column:
-            written = F.transform(parts, lambda p: F.concat(p["opening"], p["text"], F.lit(closing)))
+            written = F.transform(parts, write)
             ends = running_sums(F.transform(written, lambda part: F.length(part)))
             return F.struct(
                 F.array_join(written, "").alias("formatted"),
@@ -62,8 +65,8 @@ class Template:
         """The turns, as role and text, that ``render`` was given."""
 
         def read_turn(parts: Column) -> Column:
-            role = F.substr(parts[0], F.lit(len(self.role_marker) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text"))
+            role = self.unescape(F.substr(parts[0], F.lit(len(self.role_marker) + 1)))
+            return F.struct(role.alias("role"), self.unescape(parts[1]).alias("text"))
 
         written = F.array_remove(F.split(formatted, f"\\Q{self.end_marker}\\E\n"), "")
         halves = F.transform(written, lambda turn: F.split(turn, f"\\Q{self.text_marker}\\E"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import whole_text
-from matchform.llm.skew import SALTS, heavy_keys, salted_join, with_salts
+from matchform.operators.salting import SALTS, heavy_keys, salted_join, with_salts
 from matchform.sources.scratch import stage
 
 Digest = Callable[[Column], Column]

@@ -93,7 +93,7 @@ def redact(text: Column, spans: Column) -> Column:
     def rewrite(bounds: Column) -> Column:
         ordered, ends = bounds["ordered"], bounds["ends"]
 
-        # With starts and ends sorted apart, text is uncovered just between an end and the next start.
+        # With starts and ends sorted apart, each gap runs from an end to the next start.
         def lead_up_to(span: Column, index: Column) -> Column:
             covered = F.zeroifnull(F.get(ends, index - 1))
             gap = F.substring(text, covered + 1, span["start"] - covered)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import whole_text, word_count
-from matchform.llm.skew import running_totals, salted_join
+from matchform.llm.prefix_sums import running_totals
+from matchform.operators.salting import salted_join
 from matchform.sources.scratch import stage, stage_result
 
 # Expected copies are summed as whole multiples of 1 / _UNIT, which no order of adding can change.

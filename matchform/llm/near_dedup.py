@@ -1,8 +1,8 @@
 """Near deduplication: candidates from an LSH forest, confirmed exactly on full shingle sets.
 
 Candidates that are connected form a neighbourhood, and only documents in one are read again. A
-neighbourhood is cut into blocks of bounded size, and a task counts the shared shingles of two blocks
-as a matrix product. It returns at most one link per document, never the pairs.
+neighbourhood is cut into blocks of bounded size, and a task counts the shared shingles of two
+blocks as a matrix product. It returns at most one link per document, never the pairs.
 
 Nearly all neighbourhoods are one block. A large one is first compared along a tree over its blocks,
 which joins a mass of copies in linear time. Documents then still outside its largest component are
@@ -23,8 +23,8 @@ from matchform.llm.components import LINK, connected_components, spanning_links
 from matchform.llm.expressions import whole_text
 from matchform.llm.lsh_forest import Forest, candidate_links, signature
 from matchform.llm.shingles import exact_sets, overlaps
-from matchform.llm.skew import salted_join
 from matchform.operators.per_key import first_per_key
+from matchform.operators.salting import salted_join
 from matchform.sources.scratch import stage, stage_result
 
 # A block is not made smaller than the first for parallelism, nor on average larger than the others.
@@ -127,7 +127,9 @@ def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFra
     first = connected_components(_compare(dealt, _adjacent_in_tree(), similarity))
 
     large = dealt.where(F.col("blocks") > 2).join(first, "node", "left")
-    large = stage(large.withColumn("label", F.coalesce("parent", "node")).select(members.columns))
+    large = large.withColumn("label", F.coalesce("parent", "node")).select(members.columns)
+    # Copies within a component have the same links, so one of them can stand for all.
+    large = stage(first_per_key(large, ["label", "text"], ["node"]))
     if large.isEmpty():
         return first
     merged = connected_components(_compare_stragglers(large, tasks, similarity))

@@ -47,7 +47,8 @@ class SpanModel:
         for any named like the three added ones. An empty table gives no rows.
         """
         text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-        found = F.struct(strict_spans(text).alias("strict"), candidate_spans(text).alias("proposed"))
+        strict, proposed = strict_spans(text), candidate_spans(text)
+        found = F.struct(strict.alias("strict"), proposed.alias("proposed"))
         # As generated columns, these are computed once however often they are referred to.
         rows = docs.select(F.struct("*").alias("row")).select("row", F.inline(F.array(found)))
         rows = rows.withColumn("spans", F.explode(F.array(self._select())))

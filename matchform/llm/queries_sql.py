@@ -14,7 +14,8 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle
     FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 2, 1))) AS place FROM split)
     WHERE len(words) > 0
 ), sizes AS (

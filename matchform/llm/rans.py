@@ -24,7 +24,7 @@ class CorruptBlockError(ValueError):
 
 
 def scale_counts(counts: np.ndarray) -> np.ndarray:
-    """Frequencies in proportion to ``counts`` that sum to a power of two; 0 only for a count of 0."""
+    """Frequencies in proportion to ``counts`` that sum to a power of two; 0 only if unseen."""
     seen = counts > 0
     if not seen.any():
         return np.zeros(len(counts), np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import as_span, find_matches, sort_by, whole_text
-from matchform.llm.skew import salted_join
+from matchform.operators.salting import salted_join
 from matchform.schemas import ddl
 from matchform.sources import folders
 from matchform.sources.literal import literal_table
@@ -44,7 +44,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         group=2,
     ),

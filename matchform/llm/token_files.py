@@ -166,7 +166,8 @@ def _count_ids(packed: DataFrame, vocabulary_size: int) -> np.ndarray:
         yield pa.record_batch({"id": seen, "n": counts[seen]})
 
     totals = np.zeros(vocabulary_size, np.int64)
-    for token, total in packed.mapInArrow(count, "id long, n long").groupBy("id").sum("n").collect():
+    counted = packed.mapInArrow(count, "id long, n long").groupBy("id").sum("n")
+    for token, total in counted.collect():
         totals[token] = total
     return totals
 
