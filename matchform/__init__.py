@@ -5,4 +5,4 @@ features use only earlier games. Summaries, audits, ratings, win-probability mod
 feeds are built on those tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
