@@ -8,25 +8,21 @@ Terms are lower-cased words, their first letters, and single symbols. Presence c
 frequency, so an insult weighs the same in a long text as in a short one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchform.llm.batches import list_array, map_slices, split_words
+from matchform.llm.batches import list_array, map_slices, slice_bounds, split_words
 from matchform.llm.calibration import calibrated_thresholds
 from matchform.llm.expressions import whole_text
+from matchform.llm.sparse_logistic import Design, fit_weights
 from matchform.operators.per_key import first_per_key
-from matchform.session import map_concurrently
 from matchform.sources.scratch import scratch_scope, stage
 
 _STEM_LENGTHS = (4, 6, 8)
@@ -97,18 +93,18 @@ class Chain:
     def _probabilities(self) -> Column:
         terms = sorted({term for link in self.links for term in link.term_weights})
         vocabulary = pa.array(terms, pa.string())
-        weights = [np.array([link.term_weights.get(t, 0.0) for t in terms]) for link in self.links]
+        weights = [
+            np.array([*(link.term_weights.get(t, 0) for t in terms), *link.earlier_weights, link.intercept])
+            for link in self.links
+        ]
 
         def predict(texts: pa.Array) -> pa.Array:
             _, owners, codes = _present_terms(texts, vocabulary)
             has_words = pc.binary_length(pc.ascii_trim_whitespace(texts)).to_numpy() > 0
-            found = {}
-            for link, term_weights in zip(self.links, weights, strict=True):
-                log_odds = link.intercept + np.bincount(owners, term_weights[codes], len(texts))
-                for weight, earlier in zip(link.earlier_weights, found.values(), strict=True):
-                    log_odds += weight * earlier
-                found[link.category] = has_words * np.exp(-np.logaddexp(0, -log_odds))
-            return pa.record_batch(found).to_struct_array()
+            found = np.empty((len(self.links), len(texts)))
+            for place, own in enumerate(weights):
+                found[place] = has_words * Design(owners, codes, found[:place].T).probabilities(own)
+            return pa.StructArray.from_arrays(found, [link.category for link in self.links])
 
         fields = ", ".join(f"`{link.category}`: double" for link in self.links)
         return map_slices(whole_text(), f"struct<{fields}>", lambda: predict)
@@ -124,19 +120,46 @@ def fit_chain(
     ignored, and of documents with one id or one text a single one is used. A category with one
     class always predicts it, and one without any label predicts 0.
     """
-    links = []
     with scratch_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels, categories, training))
-        for category in categories:
-            link, examples = _fit_link(examples, category, len(links), training)
-            links.append(link)
+        holders = stage(_count_holders(examples, len(categories)))
+        ratios = [_telling_terms(holders, n, training.max_terms) for n in range(len(categories))]
+        vocabulary = pa.array(sorted(set().union(*ratios)), pa.string())
+
+        def list_terms(texts: pa.Array) -> pa.Array:
+            _, owners, codes = _present_terms(texts, vocabulary)
+            return list_array(codes.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+
+        terms = map_slices(F.col("text"), "array<int>", lambda: list_terms).alias("terms")
+        sample = examples.select("body", "labels", terms).toArrow().sort_by("body")
+
+    answers = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
+    folds = sample["body"].to_numpy() % training.folds
+    owners = pc.list_parent_indices(sample["terms"]).to_numpy()
+    codes = pc.list_flatten(sample["terms"]).to_numpy()
+    links, earlier = [], np.empty((len(sample), 0))
+    for category, own_ratios, own_labels in zip(categories, ratios, answers.T, strict=True):
+        own_terms = pa.array(list(own_ratios), pa.string())
+        features = pc.index_in(vocabulary, own_terms).fill_null(-1).to_numpy()[codes]
+        design = Design(owners[features >= 0], features[features >= 0].astype(int), earlier)
+        weights, held_out = _cross_fit(design, own_labels, own_ratios, folds, training)
+        links.append(
+            Link(
+                category,
+                term_weights=dict(zip(own_ratios, weights, strict=False)),
+                earlier_weights=tuple(weights[len(own_ratios) : -1]),
+                intercept=weights[-1],
+                threshold=_threshold(docs.sparkSession, held_out, own_labels),
+            )
+        )
+        earlier = np.column_stack([earlier, held_out])
     return Chain(tuple(links))
 
 
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
-    answers = F.array(*(F.max(F.col(name).cast("boolean").cast("int")) for name in categories))
+    answers = F.array(*(F.max(F.col(name).cast("boolean").cast("double")) for name in categories))
     chosen = (
         labels.groupBy("doc_id")
         .agg(answers.alias("labels"))
@@ -145,98 +168,75 @@ def _examples(
         .limit(training.max_rows)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-
-    def list_terms(own_texts: pa.Array) -> pa.Array:
-        terms, owners, codes = _present_terms(own_texts)
-        return list_array(terms.take(codes), np.bincount(owners, minlength=len(own_texts)))
-
     texts = first_per_key(texts.withColumn("body", F.xxhash64("text")), ["doc_id"], ["body"])
     # A text counts once, or its copies would make each of its words look telling.
-    return first_per_key(texts, ["body"], [F.desc("labels")]).select(
-        "labels",
-        F.pmod("body", F.lit(training.folds)).alias("fold"),
-        map_slices(F.col("text"), "array<string>", lambda: list_terms).alias("terms"),
-    )
+    return first_per_key(texts, ["body"], [F.desc("labels")]).drop("doc_id")
 
 
-def _fit_link(
-    examples: DataFrame, category: str, place: int, training: Training
-) -> tuple[Link, DataFrame]:
-    """The link at ``place``, and the examples with its out-of-fold probabilities added."""
-    labelled = examples.withColumn("label", F.col("labels")[place])
-    ratios = _telling_terms(labelled, training.max_terms)
-    earlier = [f"probability_{before}" for before in range(place)]
-    # An earlier probability is penalised no more than the most telling term.
-    scales = np.array([*ratios.values(), *[max(map(abs, ratios.values()))] * place])
-    # The sample is bounded, and each pass of the optimiser starts a task per partition.
-    rows = stage(_with_features(labelled, list(ratios), earlier, scales)).coalesce(2)
-
-    def fit_without(fold: int) -> tuple[np.ndarray, float, DataFrame]:
-        seen = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
-        unseen = rows.where(F.col("fold") == fold)
-        least, most = seen.agg(F.min("label"), F.max("label")).first()
-        if least == most:
-            scored = unseen.withColumn("score", F.lit(float(most or 0)))
-            return np.zeros(len(scales)), _CERTAIN if most else -_CERTAIN, scored
-        model = LogisticRegression(
-            regParam=training.penalty, elasticNetParam=0.5, standardization=False, maxIter=60
-        ).fit(seen)
-        scored = model.transform(unseen).withColumn("score", vector_to_array("probability")[1])
-        return model.coefficients.toArray(), model.intercept, scored.select(*rows.columns, "score")
-
-    # No row is in the fold after the last, so that fit sees them all.
-    *folds, (weights, intercept, _) = map_concurrently(
-        rows.sparkSession, fit_without, range(training.folds + 1)
-    )
-    held_out = reduce(DataFrame.unionByName, (scored for _, _, scored in folds))
-    held_out = stage(held_out.drop("features"))
-    rounded = held_out.select(F.lit(category).alias("kind"), F.round("score", 3), "label")
-    threshold = calibrated_thresholds(rounded.toDF("kind", "score", "label"), 0.5)
-
-    weights = (weights * scales).tolist()
-    link = Link(
-        category,
-        term_weights={term: weight for term, weight in zip(ratios, weights, strict=False) if weight},
-        earlier_weights=tuple(weights[len(ratios) :]),
-        intercept=intercept,
-        threshold=threshold.get(category) or 0.5,
-    )
-    return link, held_out.select(*examples.columns, F.col("score").alias(f"probability_{place}"))
-
+def _count_holders(examples: DataFrame, categories_n: int) -> DataFrame:
+    """Per term, the examples that hold it ``inside_<n>`` and ``outside_<n>`` of category n.
 
-def _telling_terms(labelled: DataFrame, count: int) -> dict[str, float]:
-    """The terms with the highest chi-square for the label, each with its log-count ratio."""
-    classes = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    positives, negatives = labelled.agg(*classes).first()
-    inside, outside = F.col("inside").cast("double"), F.col("outside").cast("double")
-    holders = inside + outside
-    association = F.try_divide(
-        (inside * negatives - outside * positives) ** 2, holders * (positives + negatives - holders)
-    )
-    prior = _PRIOR_HOLDERS * (positives + 1) / (positives + negatives + 2)
+    The empty term stands for all examples.
+    """
+    names = [f"{side}_{n}" for side in ("inside", "outside") for n in range(categories_n)]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[bounds] for bounds in slice_bounds(batch["text"])):
+                terms, owners, codes = _present_terms(rows["text"])
+                labels = rows["labels"].flatten().to_numpy(zero_copy_only=False)
+                labels = labels.reshape(len(rows), -1).T
+                classes = [*(labels == 1), *(labels == 0)]
+                counts = [np.bincount(codes, among[owners], len(terms)) for among in classes]
+                for columns in ([terms, *counts], [[""], *([among.sum()] for among in classes)]):
+                    yield pa.record_batch(columns, schema)
+
+    schema = pa.schema({"term": pa.string(), **dict.fromkeys(names, pa.float64())})
+    counted = examples.mapInArrow(count, from_arrow_schema(schema))
+    totals = (F.sum(name).alias(name) for name in names)
+    return counted.where(F.length("term") <= _LONGEST_TERM).groupBy("term").agg(*totals)
+
+
+def _telling_terms(holders: DataFrame, category_no: int, count: int) -> dict[str, float]:
+    """The terms with the highest chi-square for a category, each with its log-count ratio."""
+    inside, outside = F.col(f"inside_{category_no}"), F.col(f"outside_{category_no}")
+    is_total = F.col("term") == ""
+    positives, negatives = holders.where(is_total).select(inside, outside).first() or (0, 0)
+    if not (positives and negatives):
+        return {}
+    spread = (inside + outside) * (positives + negatives - inside - outside)
+    association = F.try_divide((inside * negatives - outside * positives) ** 2, spread)
+    prior = _PRIOR_HOLDERS * positives / (positives + negatives)
     ratio = F.log1p(inside / prior) - F.log1p(outside / (_PRIOR_HOLDERS - prior))
-    best = (
-        labelled.select("label", F.explode("terms").alias("term"))
-        .where(F.length("term") <= _LONGEST_TERM)
-        .groupBy("term")
-        .agg(classes[0].alias("inside"), classes[1].alias("outside"))
-        .orderBy(association.desc(), "term")
-        .limit(count)
-    )
-    # Spark ML wants one feature at least, and no text holds the empty term.
-    return dict(best.select("term", ratio).collect()) or {"": 0.0}
+    best = holders.where(~is_total).orderBy(association.desc(), "term").limit(count)
+    return dict(best.select("term", ratio).collect())
 
 
-def _with_features(
-    rows: DataFrame, terms: list[str], earlier: list[str], scales: np.ndarray
-) -> DataFrame:
-    """Add ``features``: the presence of each term and the earlier probabilities, all scaled."""
-    stages = [
-        CountVectorizerModel.from_vocabulary(terms, "terms", "present"),
-        VectorAssembler(inputCols=["present", *earlier], outputCol="unscaled"),
-        ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features"),
-    ]
-    return PipelineModel(stages).transform(rows).drop("present", "unscaled")
+def _cross_fit(
+    design: Design, labels: np.ndarray, ratios: dict[str, float], folds: np.ndarray, training: Training
+) -> tuple[list[float], np.ndarray]:
+    """The weights from all rows, and each row's probability from a fit without its fold."""
+    # An earlier probability is penalised no more than the most telling term.
+    strongest = max(map(abs, ratios.values()), default=1.0)
+    scales = np.array([*ratios.values(), *[strongest] * design.dense.shape[1]])
+
+    def fit(seen: np.ndarray) -> np.ndarray:
+        if 0 in seen and 1 in seen:
+            return fit_weights(design, seen, scales, training.penalty)
+        return np.append(np.zeros(len(scales)), _CERTAIN if 1 in seen else -_CERTAIN)
+
+    held_out = np.zeros(len(labels))
+    for fold in range(training.folds):
+        without_fold = fit(np.where(folds == fold, np.nan, labels))
+        held_out[folds == fold] = design.probabilities(without_fold)[folds == fold]
+    return fit(labels).tolist(), held_out
+
+
+def _threshold(spark: SparkSession, held_out: np.ndarray, labels: np.ndarray) -> float:
+    known = ~np.isnan(labels)
+    rows = spark.createDataFrame(pa.table({"score": held_out[known], "label": labels[known]}))
+    rows = rows.select(F.lit("").alias("kind"), F.round("score", 3).alias("score"), "label")
+    return calibrated_thresholds(rows, min_probability=0.5).get("") or 0.5
 
 
 def _present_terms(
