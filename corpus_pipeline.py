@@ -6,6 +6,8 @@ they were given, unchanged and whatever their names. Every stage reads whole tex
 text as empty, and gives no rows for an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from matchform.llm.mixing import mix_sources
 from matchform.llm.near_dedup import drop_near_duplicates
 from matchform.llm.queries import MIX, labelled_chain, standard_byte_bpe
 from matchform.llm.tables import read_table
+from matchform.session import get_session
 from matchform.sources.scratch import LoopState
 
 
@@ -71,9 +74,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``, writing each result as Parquet for the next to read."""
+    """Apply the ``STAGES`` to ``documents``, writing each result as Parquet for the next."""
     (_, first), *later = STAGES
     docs = LoopState(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
     for _, apply_stage in later:
         docs.advance(apply_stage(spark, docs.rows, sf_dir))
     return docs.rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the tokenised mix to")
+    args = parser.parse_args()
+    run(get_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
