@@ -57,6 +57,11 @@ class Link:
     intercept: float
     threshold: float
 
+    def weights_over(self, terms: Sequence[str]) -> np.ndarray:
+        """All weights in the order of a ``Design`` whose binary features are ``terms``."""
+        own = (self.term_weights.get(term, 0.0) for term in terms)
+        return np.array([*own, *self.earlier_weights, self.intercept])
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -93,10 +98,7 @@ class Chain:
     def _probabilities(self) -> Column:
         terms = sorted({term for link in self.links for term in link.term_weights})
         vocabulary = pa.array(terms, pa.string())
-        weights = [
-            np.array([*(link.term_weights.get(t, 0) for t in terms), *link.earlier_weights, link.intercept])
-            for link in self.links
-        ]
+        weights = [link.weights_over(terms) for link in self.links]
 
         def predict(texts: pa.Array) -> pa.Array:
             _, owners, codes = _present_terms(texts, vocabulary)
@@ -213,7 +215,11 @@ def _telling_terms(holders: DataFrame, category_no: int, count: int) -> dict[str
 
 
 def _cross_fit(
-    design: Design, labels: np.ndarray, ratios: dict[str, float], folds: np.ndarray, training: Training
+    design: Design,
+    labels: np.ndarray,
+    ratios: dict[str, float],
+    folds: np.ndarray,
+    training: Training,
 ) -> tuple[list[float], np.ndarray]:
     """The weights from all rows, and each row's probability from a fit without its fold."""
     # An earlier probability is penalised no more than the most telling term.
@@ -242,7 +248,7 @@ def _threshold(spark: SparkSession, held_out: np.ndarray, labels: np.ndarray) ->
 def _present_terms(
     texts: pa.Array, vocabulary: pa.Array | None = None
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A vocabulary, of all terms if none is given, and each distinct pair of text and term in it."""
+    """A vocabulary, by default of all terms, and each distinct pair of a text and a term in it."""
     chunks = split_words(texts)
     spaced = pc.replace_substring_regex(
         pc.utf8_lower(chunks.vocabulary), r"[^\pL\pM\pN]", r" \0 "
