@@ -13,6 +13,7 @@ import numpy as np
 _ITERATIONS, _REMEMBERED_STEPS = 60, 8
 # Weights nearer to 0 than this are penalised by their square, which keeps the loss smooth.
 _SMOOTHING = 0.01
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class Design(NamedTuple):
@@ -27,7 +28,7 @@ class Design(NamedTuple):
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
         """``weights`` are those of the binary features, the dense ones, and the intercept."""
         rows_n, dense_n = self.dense.shape
-        own = np.bincount(self.rows, weights[self.features], rows_n)
+        own = _add_up(self.rows, weights, self.features, rows_n)
         return own + self.dense @ weights[-1 - dense_n : -1] + weights[-1]
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
@@ -50,7 +51,7 @@ def fit_weights(
         log_odds, size = design.log_odds(point * scales), np.hypot(point, _SMOOTHING)
         soft_plus = np.logaddexp(0, log_odds)
         errors = shares * (np.exp(log_odds - soft_plus) - labels)
-        by_feature = np.bincount(design.features, errors[design.rows], binary_n)
+        by_feature = _add_up(design.features, errors, design.rows, binary_n)
         slope = np.concatenate([by_feature, errors @ design.dense, [errors.sum()]]) * scales
         loss = shares @ (soft_plus - labels * log_odds) + penalties @ (size + point**2 / 2)
         return loss, slope + penalties * (point / size + point)
@@ -58,6 +59,15 @@ def fit_weights(
     return _minimise(loss_and_slope, np.zeros(len(scales))) * scales
 
 
+def _add_up(targets: np.ndarray, values: np.ndarray, sources: np.ndarray, size: int) -> np.ndarray:
+    """For each target, the sum of its sources' values, without a copy of all the pairs."""
+    totals = np.zeros(size)
+    for first in range(0, len(targets), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        totals += np.bincount(targets[part], values.take(sources[part]), size)
+    return totals
+
+
 def _minimise(
     loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:

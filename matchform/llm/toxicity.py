@@ -137,13 +137,14 @@ def fit_chain(
 
     answers = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
     folds = sample["body"].to_numpy() % training.folds
-    owners = pc.list_parent_indices(sample["terms"]).to_numpy()
+    terms_n = pc.list_value_length(sample["terms"]).to_numpy()
+    owners = np.repeat(np.arange(len(sample), dtype=np.int32), terms_n)
     codes = pc.list_flatten(sample["terms"]).to_numpy()
     links, earlier = [], np.empty((len(sample), 0))
     for category, own_ratios, own_labels in zip(categories, ratios, answers.T, strict=True):
         own_terms = pa.array(list(own_ratios), pa.string())
         features = pc.index_in(vocabulary, own_terms).fill_null(-1).to_numpy()[codes]
-        design = Design(owners[features >= 0], features[features >= 0].astype(int), earlier)
+        design = Design(owners[features >= 0], features[features >= 0], earlier)
         weights, held_out = _cross_fit(design, own_labels, own_ratios, folds, training)
         links.append(
             Link(
