@@ -5,9 +5,11 @@ neighbourhood is cut into blocks of bounded size, and a task counts the shared s
 blocks as a matrix product. It returns at most one link per document, never the pairs.
 
 Nearly all neighbourhoods are one block. A large one is first compared along a tree over its blocks,
-which joins a mass of copies in linear time. Documents then still outside its largest component are
-held against all its blocks, so no link within a neighbourhood is lost. Only that last step can
-cost more than linear time: the number of such stragglers times the size of their neighbourhood.
+which joins a mass of copies in linear time. Also in linear time, documents are ruled out that have
+too many shingles of their own to link with any other, such as pages around common boilerplate.
+Those then still outside the largest component are held against all blocks, so no link within a
+neighbourhood is lost. Only that last step can cost more: the number of such stragglers times the
+size of their neighbourhood.
 """
 
 import math
@@ -23,6 +25,7 @@ from matchform.llm.components import LINK, connected_components, spanning_links
 from matchform.llm.expressions import whole_text
 from matchform.llm.lsh_forest import Forest, candidate_links, signature
 from matchform.llm.shingles import exact_sets, overlaps
+from matchform.llm.unshared_shingles import count_unshared
 from matchform.operators.per_key import first_per_key
 from matchform.operators.salting import salted_join
 from matchform.sources.scratch import stage, stage_result
@@ -33,6 +36,8 @@ _TREE_FAN_OUT = 8
 # Bounds the broadcast bitmap of ids. Once ids outnumber its bits, it merely lets more rows through.
 _BITMAP_WORDS = 1 << 21
 
+Sizes = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,6 +51,10 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle has a word at least, and a threshold lies in (0, 1]")
 
+    def is_reached(self, shared: Sizes, union: Sizes) -> Sizes:
+        exact = Fraction(self.threshold).limit_denominator(10**6)
+        return shared * exact.denominator >= union * exact.numerator
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
@@ -94,8 +103,8 @@ def drop_near_duplicates(
 
     Of rows with the same id one stays, chosen by a hash of its values.
     """
-    verdicts = near_duplicates(docs, similarity, forest).dropna(subset="doc_id")
-    affected = stage(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    labelled = near_duplicates(docs, similarity, forest).dropna(subset="doc_id")
+    affected = stage(labelled.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     doubtful, clear = _screen(rows, affected, "doc_id")
     spared = doubtful.join(affected.where("NOT kept").hint("merge"), "doc_id", "left_anti")
@@ -121,23 +130,35 @@ def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFra
     """The exact components within each ``hood``, as from ``connected_components``."""
     members = members.withColumn("label", F.col("node"))
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stage(members.groupBy("hood").agg(_block_count(tasks, F.lit(True)).alias("blocks")))
-    dealt = salted_join(members, blocks, ["hood"], ["node", "body"])
+    layout = members.groupBy("hood").agg(
+        _block_count(tasks, F.lit(True)).alias("blocks"), F.min("n_shingles").alias("smallest")
+    )
+    dealt = salted_join(members, stage(layout), ["hood"], ["node", "body"])
     dealt = dealt.withColumn("block", _block_among(F.col("blocks")))
     first = connected_components(_compare(dealt, _adjacent_in_tree(), similarity))
 
     large = dealt.where(F.col("blocks") > 2).join(first, "node", "left")
-    large = large.withColumn("label", F.coalesce("parent", "node")).select(members.columns)
+    large = large.withColumn("label", F.coalesce("parent", "node"))
     # Copies within a component have the same links, so one of them can stand for all.
     large = stage(first_per_key(large, ["label", "text"], ["node"]))
     if large.isEmpty():
         return first
-    merged = connected_components(_compare_stragglers(large, tasks, similarity))
+    hopeful = stage(_able_to_link(large, similarity).select(members.columns))
+    merged = connected_components(_compare_stragglers(hopeful, tasks, similarity))
     above = merged.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
     relabelled = salted_join(first, above, ["parent"], ["node"], "left")
     return relabelled.select("node", F.coalesce("above", "parent").alias("parent")).union(merged)
 
 
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those that would reach the threshold with the best partner their neighbourhood could hold:
+    one with all their shared shingles, and as small as its ``smallest`` allows."""
+    counted = members.join(count_unshared(members, similarity.width), ["hood", "body"], "left")
+    shared = F.col("n_shingles") - F.zeroifnull("unshared_n")
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    return counted.where(similarity.is_reached(shared, union))
+
+
 def _compare_stragglers(members: DataFrame, tasks: int, similarity: Similarity) -> DataFrame:
     """Links between labels, from all blocks outside a neighbourhood's largest component."""
     sizes = members.groupBy("hood", "label").count()
@@ -182,14 +203,13 @@ def _adjacent_in_tree() -> Column:
 
 def _compare(members: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
     """Links between the ``label`` values of similar rows, in each block and its ``partners``."""
-    width, threshold = similarity.width, Fraction(similarity.threshold).limit_denominator(10**6)
 
     def compare(rows: pa.Table) -> pa.Table:
         texts = rows["text"].combine_chunks().dictionary_encode()
-        sets = exact_sets(texts.dictionary, width)
+        sets = exact_sets(texts.dictionary, similarity.width)
         shared = overlaps(sets)
         union = sets.sizes[:, None] + sets.sizes - shared
-        left, right = np.nonzero(shared * threshold.denominator >= union * threshold.numerator)
+        left, right = np.nonzero(similarity.is_reached(shared, union))
         # One label speaks for each distinct text, and the labels of its copies link to that one.
         labels, text_of = rows["label"].to_numpy(), texts.indices.to_numpy()
         speaker = labels[np.unique(text_of, return_index=True)[1]]

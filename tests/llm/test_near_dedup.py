@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from matchform.llm import near_dedup
 from matchform.llm.lsh_forest import _prefix_neighbours
 from matchform.llm.near_dedup import Similarity, near_duplicates
 from matchform.llm.queries import near_duplicate_groups
@@ -70,6 +71,22 @@ def test_crowded_regions_lose_no_link(spark):
     assert found == bag(brute_force(rows, similarity))
 
 
+def test_pages_around_boilerplate_are_ruled_out_without_being_compared(spark, monkeypatch):
+    pages = [f"{prose(1, 150)} {prose(seed, 20)}" for seed in range(10, 610)]
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[:5])]))
+    compared, compare = [], near_dedup._compare_stragglers
+
+    def count_and_compare(members, *settings):
+        compared.append(members.count())
+        return compare(members, *settings)
+
+    monkeypatch.setattr(near_dedup, "_compare_stragglers", count_and_compare)
+    found = near_duplicates(documents(spark, rows))
+
+    assert bag(found) == bag(brute_force(rows, Similarity()))
+    assert compared == [10]
+
+
 def test_a_region_is_followed_deeper_only_where_it_is_crowded():
     sparse = [(0, 1, 1, 1), (0, 1, 2, 1), (0, 1, 3, 1)]
     crowded = [(0, 2, 1, 1), (0, 2, 1, 2), (0, 2, 1, 3), (0, 2, 2, 1), (0, 2, 3, 1)]
