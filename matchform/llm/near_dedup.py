@@ -133,7 +133,8 @@ def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFra
     layout = members.groupBy("hood").agg(
         _block_count(tasks, F.lit(True)).alias("blocks"), F.min("n_shingles").alias("smallest")
     )
-    dealt = salted_join(members, stage(layout), ["hood"], ["node", "body"])
+    layout = stage(layout.where(F.col("blocks") > 1))
+    dealt = salted_join(members, layout, ["hood"], ["node", "body"], "left").fillna({"blocks": 1})
     dealt = dealt.withColumn("block", _block_among(F.col("blocks")))
     first = connected_components(_compare(dealt, _adjacent_in_tree(), similarity))
 
