@@ -9,7 +9,7 @@ pre-tokens are encoded one by one, so no merge crosses their bounds. Nothing is
 import base64
 import struct
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,17 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from matchform.llm.batches import ArrayFunction, list_array, map_slices
 
 # The customary pre-tokens: contractions, then runs of letters, digits, symbols or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that Arrow's Unicode tables leave unassigned, and that newer tables may know.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+
 # Byte b becomes the letter U+0100 + b. None of those has a special meaning to SentencePiece.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
@@ -153,12 +158,31 @@ class _Memo(dict):
         return result
 
 
+def _splitter(pattern: str) -> Callable[[pa.Array], Iterator[list[str]]]:
+    """A function that gives the pre-tokens of each text.
+
+    ``regex`` is the faster engine, but it knows letters and digits that tiktoken does not know
+    yet. Texts that may hold one go to the engine of ``tokenizers``, which agrees with tiktoken.
+    """
+    fast = regex.compile(pattern)
+    if fast.groups:
+        raise ValueError("the split pattern must have no capturing groups")
+    careful = Split(Regex(pattern), "removed", invert=True)
+
+    def split(texts: pa.Array) -> Iterator[list[str]]:
+        doubts = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        for text, is_doubtful in zip(texts.to_pylist(), doubts, strict=True):
+            if is_doubtful:
+                yield [pre_token for pre_token, _ in careful.pre_tokenize_str(text)]
+            else:
+                yield fast.findall(text)
+
+    return split
+
+
 def _encoder(model: bytes, pattern: str) -> ArrayFunction:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    unknown = processor.unk_id()
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must have no capturing groups")
+    unknown, split = processor.unk_id(), _splitter(pattern)
 
     def encode_pre_token(pre_token: str) -> bytes:
         letters = _to_letters(pre_token.encode())
@@ -169,7 +193,7 @@ def _encoder(model: bytes, pattern: str) -> ArrayFunction:
     ids_of = _Memo(encode_pre_token).__getitem__
 
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(ids_of, splitter.findall(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(ids, np.array([len(own) // ids.itemsize for own in packed]))
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -54,6 +55,23 @@ def test_odd_texts_match_the_library_and_round_trip(spark, name):
         assert decoded == (text or "").encode()
 
 
+def test_every_character_is_split_off_as_by_the_library(spark):
+    # With these ranks, the ids show whether a character joins the letter or digit before it.
+    joins = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(joins, start=256)}
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    texts = [
+        "".join(f"a{chr(point)}\n1{chr(point)}\n" for point in points[first : first + 32])
+        for first in range(0, len(points), 32)
+    ]
+    table, encode = spark.createDataFrame(pa.table({"text": texts})), library_encoder(ranks)
+
+    found = table.withColumn("ids", ByteBpe(spark, ranks).encode(F.col("text"))).toArrow()
+
+    assert len(found) == len(texts)
+    assert [row["text"] for row in found.to_pylist() if row["ids"] != encode(row["text"])] == []
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     codec = ByteBpe(spark, BYTES | {b"bc": 300, b"ab": 301, b"xyz": 305})
 
