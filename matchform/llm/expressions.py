@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CHUNK_CHARS = 256
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as a string; empty where it is null."""
@@ -87,22 +89,49 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(parts, ",")
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text under each span; null for a span that ends before it starts.
+
+    UTF-8 has no random access, so ``substring`` would walk from the start of the text for every
+    span. The text is cut once into chunks of equal length, and each span reads only its own.
+    """
+
+    def cut(chunks: Column, span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        numbers = F.sequence((start / _CHUNK_CHARS).cast("int"), (end / _CHUNK_CHARS).cast("int"))
+        own = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+        return F.when(start <= end, F.substring(own, start % _CHUNK_CHARS + 1, end - start))
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    return bind(chunks, lambda bound: F.transform(spans, lambda span: cut(bound, span)))
+
+
+def gaps_before(spans: Column) -> Column:
+    """For spans in order of their start: the span between each and all those before it.
+
+    It ends before it starts exactly where the span overlaps an earlier one.
+    """
+
+    # With starts and ends sorted apart, each gap runs from an end to the next start.
+    def gap(ends: Column, span: Column, index: Column) -> Column:
+        covered = F.zeroifnull(F.get(ends, index - 1))
+        return F.struct(covered.alias("start"), span["start"].alias("end"))
+
+    return bind(
+        F.sort_array(spans["end"]),
+        lambda ends: F.transform(spans, lambda span, index: gap(ends, span, index)),
+    )
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each span. Overlapping spans become one marker."""
 
-    def rewrite(bounds: Column) -> Column:
-        ordered, ends = bounds["ordered"], bounds["ends"]
-
-        # With starts and ends sorted apart, each gap runs from an end to the next start.
-        def lead_up_to(span: Column, index: Column) -> Column:
-            covered = F.zeroifnull(F.get(ends, index - 1))
-            gap = F.substring(text, covered + 1, span["start"] - covered)
-            marker = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= covered, F.concat(gap, marker))
+    def lead_up_to(span: Column, gap: Column) -> Column:
+        return F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
-        rest = F.substr(text, F.zeroifnull(F.array_max(ends)) + 1)
-        return F.concat(F.array_join(F.transform(ordered, lead_up_to), ""), rest)
+    def rewrite(ordered: Column) -> Column:
+        marked = F.zip_with(ordered, substrings(text, gaps_before(ordered)), lead_up_to)
+        return F.concat(F.array_join(marked, ""), F.substr(text, F.array_max(ordered["end"]) + 1))
 
     ordered = sort_by(spans, lambda span: F.struct(span["start"], -span["end"]))
-    ends = F.sort_array(spans["end"])
-    return bind(F.struct(ordered.alias("ordered"), ends.alias("ends")), rewrite)
+    return F.when(F.size(spans) == 0, text).otherwise(bind(ordered, rewrite))

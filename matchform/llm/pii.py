@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.calibration import calibrated_thresholds
-from matchform.llm.expressions import bind, redact, sort_by, whole_text
+from matchform.llm.expressions import bind, gaps_before, redact, sort_by, whole_text
 from matchform.llm.pii_candidates import GENERATORS, candidate_spans, strict_spans
 from matchform.sources.scratch import scratch_scope, stage
 
@@ -153,7 +153,10 @@ def probability_sql(model: GBTClassificationModel, features: str) -> str:
 
 
 def _prevailing(entries: Column) -> Column:
-    """Of scored spans, those left when each in turn displaces a worse one that it overlaps."""
+    """Of scored spans, those left when each in turn displaces a worse one that it overlaps.
+
+    Appending copies an array, so each run of overlapping spans is settled on its own.
+    """
 
     def admit(kept: Column, entry: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
@@ -166,6 +169,20 @@ def _prevailing(entries: Column) -> Column:
         return appending.when(is_better, displacing).otherwise(kept)
 
     def sweep(ordered: Column) -> Column:
-        return F.aggregate(ordered, F.slice(ordered, 1, 0), admit)
+        nothing = F.array_repeat(ordered[0], 0)
+
+        def settle(first: Column, following: Column) -> Column:
+            run = F.sequence(first, F.coalesce(following, F.size(ordered)) - 1)
+            return F.aggregate(run, nothing, lambda kept, place: admit(kept, ordered[place]))
+
+        def settle_all(firsts: Column) -> Column:
+            runs = F.transform(firsts, lambda first, no: settle(first, F.get(firsts, no + 1)))
+            return F.flatten(runs)
+
+        def if_apart(gap: Column, place: Column) -> Column:
+            return F.when(gap["start"] <= gap["end"], place)
+
+        firsts = F.array_compact(F.transform(gaps_before(ordered["span"]), if_apart))
+        return bind(firsts, settle_all)
 
     return bind(sort_by(entries, lambda entry: entry["span"]["start"]), sweep)
