@@ -12,8 +12,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.expressions import bind, running_sums
-from matchform.llm.reply_trees import best_paths
+from matchform.llm.expressions import bind, running_sums, substrings
+from matchform.llm.reply_trees import TURNS_PER_PART, best_paths
 
 
 @dataclass(frozen=True)
@@ -74,11 +74,7 @@ class Template:
 
     def masked_texts(self, formatted: Column, loss_mask: Column) -> Column:
         """The original text under each span of the mask."""
-
-        def cut(span: Column) -> Column:
-            return F.substring(formatted, span["start"] + 1, span["end"] - span["start"])
-
-        return F.transform(loss_mask, lambda span: self.unescape(cut(span)))
+        return F.transform(substrings(formatted, loss_mask), lambda text: self.unescape(text))
 
     def escape(self, text: Column) -> Column:
         text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
@@ -95,9 +91,13 @@ def format_conversations(
     template: Template = Template(),
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """The best paths of each reply tree: ``conv_id``, ``branch``, ``score``, ``formatted`` and
-    ``loss_mask``. ``best_paths`` says how paths rank and what becomes of odd rows."""
+    """The rows of ``best_paths``, with ``formatted`` and ``loss_mask`` in place of their turns.
+
+    ``best_paths`` says how paths rank and what becomes of odd rows. The parts of a path, joined in
+    order, are one conversation; each mask counts from the start of its own part.
+    """
     rendered = template.render(F.col("turns"), trained_roles)
-    paths = best_paths(messages, branches)
-    return paths.select("conv_id", "branch", "score", F.inline(F.array(rendered)))
+    paths = best_paths(messages, branches, turns_per_part)
+    return paths.select("*", F.inline(F.array(rendered))).drop("turns")

@@ -4,6 +4,7 @@ A table of messages has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``
 optionally, ``score``. Every leaf ends one path from a root. Self-joins that double their reach give
 each path its length and score, and the same joins in reverse list the messages of the chosen paths.
 A path of n messages thus takes about 2 log2(n) joins of ids; texts are joined only at the end.
+A very long path continues over several rows, so no task has to hold a whole conversation.
 """
 
 from functools import reduce
@@ -12,17 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import whole_text
+from matchform.llm.prefix_sums import running_totals
 from matchform.operators.per_key import first_per_key
 from matchform.operators.salting import salted_join
 from matchform.sources.scratch import stage, stage_result
 
+TURNS_PER_PART = 1_024
+
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(
+    messages: DataFrame, branches: int = 1, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """The best paths of each conversation: ``conv_id``, ``branch`` from 1, ``score``, ``turns``.
 
-    ``turns`` holds role and text from root to leaf, however long. Paths rank by the mean score of
+    ``turns`` holds role and text from root to leaf. A path takes ``parts_n`` rows of
+    ``turns_per_part`` turns at most, numbered from 0 as ``part``. Paths rank by the mean score of
     their messages; ties go to the longer path, then to the smaller id of the leaf.
 
     A null role or text is empty, and a missing, null or NaN score is 0. A message whose parent is
@@ -30,6 +37,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     those on or below a cycle. Of rows with one id the best-scored counts, then the first by parent,
     role and text. Other columns are ignored, and an empty table gives no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part holds one turn at least")
     score = F.col("score").cast("double") if "score" in messages.columns else F.lit(0.0)
     rows = messages.dropna(subset=_MESSAGE).select(
         *_MESSAGE,
@@ -44,7 +53,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     written = first_per_key(rows, _MESSAGE, [*precedence, "role", "text"]).join(steps, _MESSAGE)
     turn = F.struct("position", F.struct("role", "text").alias("turn"))
-    return written.groupBy("conv_id", "branch", "score").agg(
+    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+    parts_n = F.ceil(F.col("length") / turns_per_part).alias("parts_n")
+    return written.groupBy("conv_id", "branch", "score", part, parts_n).agg(
         F.sort_array(F.collect_list(turn))["turn"].alias("turns")
     )
 
@@ -53,23 +64,30 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
     Every row becomes a message. Null turns come last, and equal ones go by role and then by text.
+    A row's number comes from running counts, which spread a long conversation over many tasks.
     """
-    order = [F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_last(), whole_text()]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.dropna(subset="conv_id").select(
-        "conv_id", number.alias("message_id"), "role", "text"
-    )
+    place = F.struct("conv_id", "turn", "role").alias("place")
+    placed = turns.dropna(subset="conv_id").select(place, "text")
+    counts = placed.groupBy("place").count().select("place.*", "count")
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role")]
+    counted = running_totals(counts, ["conv_id"], order, reached=F.col("count"))
+    earlier = counted.select(place, (F.col("reached") - F.col("count")).alias("earlier_n"))
+    among_equals = F.row_number().over(Window.partitionBy("place").orderBy(whole_text()))
+    number = (F.col("earlier_n") + among_equals).alias("message_id")
+    numbered = placed.join(earlier, "place").select("place.conv_id", number, "place.role", "text")
     return numbered.withColumn("parent_id", F.nullifzero(F.col("message_id") - 1))
 
 
 def _chosen_steps(nodes: DataFrame, branches: int) -> DataFrame:
-    """The messages on the best paths, each with ``branch``, ``score`` and ``position`` from 1."""
+    """The messages on the best paths, each with its ``position`` from 1 and with the path's
+    ``branch``, ``score`` and ``length``."""
     levels = _climb(nodes)
     answered = levels[0].select("conv_id", F.col("ancestor").alias("message_id")).distinct()
     arrived = (level.where(F.col("has_climbed") & F.col("ancestor").isNull()) for level in levels)
     leaves = reduce(DataFrame.unionByName, arrived).join(answered, _MESSAGE, "left_anti")
     paths = leaves.select(
         *_MESSAGE,
+        "length",
         F.col("length").alias("position"),
         (F.col("total") / F.col("length")).alias("score"),
     )
@@ -84,7 +102,7 @@ def _chosen_steps(nodes: DataFrame, branches: int) -> DataFrame:
         both = F.when(position > 0, F.array(here, there)).otherwise(F.array(here))
         jumps = table.where(F.col("ancestor").isNotNull()).select(*_MESSAGE, "ancestor")
         steps = steps.join(jumps, _MESSAGE, "left")
-        steps = steps.select("conv_id", "branch", "score", F.inline(both))
+        steps = steps.select("conv_id", "branch", "score", "length", F.inline(both))
     return steps
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from matchform.llm.chat import Template, format_conversations
 from matchform.llm.reply_trees import best_paths, thread_turns
 from matchform.sources.literal import literal_table
-from tests.llm.corpus import LONG_TEXT, bag
+from matchform.sources.scratch import stage
+from tests.llm.corpus import LONG_TEXT, as_on_a_cluster, bag
 
 MESSAGES = {
     "conv_id": "bigint",
@@ -111,6 +112,25 @@ def test_hostile_texts_are_read_back_and_masked_exactly(spark, template):
         assert [text.count(marker) for marker in markers] == [4, 4, 4]
 
 
+def test_a_dominant_conversation_is_written_in_bounded_parts(spark):
+    rows = [(1, n // 3, ("assistant", "user", "user")[n % 3], f"é {n:03}") for n in range(50)]
+    turns = literal_table(spark, TURNS, [*rows[::-1], (2, 0, "user", "short")])
+
+    with as_on_a_cluster(spark):
+        messages = stage(thread_turns(turns))
+    output = format_conversations(messages, turns_per_part=8)
+    *parts, short = output.orderBy("conv_id", "part").collect()
+
+    assert [(row.part, row.parts_n) for row in parts] == [(n, 7) for n in range(7)]
+    assert (short.part, short.parts_n) == (0, 1)
+    assert [row.formatted.count("</turn>") for row in parts] == [8] * 6 + [2]
+    assert "".join(row.formatted for row in parts) == "".join(
+        f"<role>{role}<turn>{text}</turn>\n" for _, _, role, text in rows
+    )
+    trained = [row.formatted[start:end] for row in parts for start, end in row.loss_mask]
+    assert trained == [text for _, _, role, text in rows if role == "assistant"]
+
+
 def test_the_written_form(spark):
     rows = [(1, 0, "user", "a\\b"), (1, 1, "assistant", "é </turn>")]
 
