@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from matchform.llm.components import LINK, connected_components, spanning_links
 from matchform.llm.expressions import whole_text
 from matchform.llm.lsh_forest import Forest, candidate_links, signature
+from matchform.llm.screening import screen
 from matchform.llm.shingles import exact_sets, overlaps
 from matchform.llm.unshared_shingles import count_unshared
 from matchform.operators.per_key import first_per_key
@@ -33,8 +34,6 @@ from matchform.sources.scratch import stage, stage_result
 # A block is not made smaller than the first for parallelism, nor on average larger than the others.
 _SMALL_BLOCK_DOCS, _MAX_BLOCK_DOCS, _MAX_BLOCK_SHINGLES = 32, 1024, 500_000
 _TREE_FAN_OUT = 8
-# Bounds the broadcast bitmap of ids. Once ids outnumber its bits, it merely lets more rows through.
-_BITMAP_WORDS = 1 << 21
 
 Sizes = Column | np.ndarray
 
@@ -80,7 +79,7 @@ def near_duplicates(
         )
         members = comparable.select("node", "body", "n_shingles").distinct()
         members = stage(members.join(neighbourhoods, "node"))
-        wanted, _ = _screen(texts, members, "node")
+        wanted, _ = screen(texts, members, "node")
         members = stage(wanted.join(members.hint("merge"), ["node", "body"]))
         components = _confirmed_components(members, similarity)
 
@@ -106,26 +105,12 @@ def drop_near_duplicates(
     labelled = near_duplicates(docs, similarity, forest).dropna(subset="doc_id")
     affected = stage(labelled.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    doubtful, clear = _screen(rows, affected, "doc_id")
+    doubtful, clear = screen(rows, affected, "doc_id")
     spared = doubtful.join(affected.where("NOT kept").hint("merge"), "doc_id", "left_anti")
     spared = first_per_key(spared, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))])
     return spared.union(clear).select("row.*")
 
 
-def _screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose integer ``key`` may be ``listed``, and those whose key surely is not.
-
-    The list grows with the corpus and cannot be broadcast, but a bitmap of fixed size can. Only
-    the texts that pass it need to be shuffled for the exact join.
-    """
-    word = F.pmod(F.shiftright(key, 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
-    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    passes = F.zeroifnull(F.col("bits").bitwiseAND(bit)) != 0
-    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
-
-
 def _confirmed_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The exact components within each ``hood``, as from ``connected_components``."""
     members = members.withColumn("label", F.col("node"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import as_span, find_matches, sort_by, whole_text
+from matchform.llm.screening import screen
 from matchform.operators.salting import salted_join
 from matchform.schemas import ddl
 from matchform.sources import folders
@@ -119,6 +120,9 @@ class Ledger:
             )
             if pending.isEmpty():
                 return
+            if folders.exists(self.spark, self.folder):
+                # After the first scan few texts are due, and the others need not be shuffled.
+                contents, _ = screen(contents, pending, "holder")
             # One holder supplies each blob, and joining on it spreads a blob that many hold.
             blobs = contents.join(pending, ["blob", "holder"]).dropDuplicates(["blob", "holder"])
             findings = F.concat(*(_findings(F.col("content"), rule) for rule in rules))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.components import connected_components, spanning_links
 from matchform.llm.prefix_sums import running_totals
+from matchform.llm.screening import screen
 from matchform.sources.literal import literal_table
 from tests.llm.corpus import as_on_a_cluster, bag
 
@@ -39,3 +40,14 @@ def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     assert bag(connected_components(table)) == bag(expected.items())
     in_task = spanning_links(*np.array(links).T).to_pylist()
     assert {link["node"]: link["parent"] for link in in_task} == expected
+
+
+def test_a_screen_passes_every_listed_key_and_hardly_any_other(spark):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") > 0, F.xxhash64("id")))
+
+    passed, held_back = screen(rows, rows.where("id % 100 = 1"), "key")
+
+    passed_ids = {row.id for row in passed.collect()}
+    assert passed_ids >= set(range(1, 20_000, 100))
+    assert len(passed_ids) < 210
+    assert held_back.count() == 20_000 - len(passed_ids)
