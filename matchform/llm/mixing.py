@@ -7,6 +7,7 @@ up or down, without bias. Documents are lined up by size, which keeps the words
 within one document's size of its target.
 
 Sources are rows like any others, so there may be millions of them, or one with most documents.
+A row that is repeated any number of times is shuffled once per task, and emitted by many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,13 +18,20 @@ from pyspark.sql import functions as F
 
 from matchform.llm.expressions import whole_text, word_count
 from matchform.llm.prefix_sums import running_totals
-from matchform.operators.salting import salted_join
+from matchform.operators.per_key import first_per_key
+from matchform.operators.salting import SALT, SALTS, for_every_salt, salted_join, salts_for
 from matchform.sources.scratch import stage, stage_result
 
 # Expected copies are summed as whole multiples of 1 / _UNIT, which no order of adding can change.
 _UNIT = 10**12
 _UNITS = "decimal(18, 0)"
 
+# By default, JSON would cut timestamps to milliseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -55,23 +63,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows. Equal sizes are ordered by a
     seeded hash, so neither a rerun nor another partitioning changes the plan.
     """
-    return _plan(docs, recipe).drop("fingerprint")
+    return _plan(docs, recipe, _fingerprint(recipe.seed)).drop("fingerprint")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row, with all its columns unchanged, as many times as ``plan_mix`` takes it."""
+    # Coming last, the other columns only order rows that would tie, so the plan stays the same.
+    fingerprint = F.concat(_fingerprint(recipe.seed), _digest(F.struct("*").dropFields("text")))
 
     def taken() -> DataFrame:
-        alike = _plan(docs, recipe).groupBy("fingerprint")
-        return alike.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows_n"))
+        alike = _plan(docs, recipe, fingerprint).where("copies > 0").groupBy("fingerprint")
+        return alike.agg(F.sum("copies").alias("copies"))
 
-    rows = docs.select(F.struct("*").alias("row"), _fingerprint(recipe.seed).alias("fingerprint"))
-    planned = rows.join(stage_result(docs.sparkSession, taken).where("copies > 0"), "fingerprint")
-    # Rows alike in id, source and text share their copies evenly.
-    rest = F.col("row").dropFields("text").cast("string")
-    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy(rest))
-    share = F.floor((F.col("copies") + F.col("rows_n") - place) / F.col("rows_n")).cast("int")
-    return planned.withColumn("share", share).select(F.inline(F.array_repeat("row", "share")))
+    rows = docs.select(F.struct("*").alias("row"), fingerprint.alias("fingerprint"))
+    distinct = first_per_key(rows, ["fingerprint"], ["fingerprint"])
+    return _emit(distinct.join(stage_result(docs.sparkSession, taken), "fingerprint"))
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -97,13 +103,15 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return weighted.withColumn("target", F.least(cap, weight * (level or 0.0)))
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _plan(docs: DataFrame, recipe: Recipe, fingerprint: Column) -> DataFrame:
     sized = stage(
         docs.select(
             "doc_id",
             F.struct(F.col("source").cast("string").alias("name")).alias("origin"),
             word_count(whole_text()).alias("size"),
-            _fingerprint(recipe.seed).alias("fingerprint"),
+            fingerprint.alias("fingerprint"),
+            # Spreads rows that nothing else tells apart. Which of them comes first cannot show.
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
     sizes = sized.groupBy(F.col("origin.name").alias("source")).agg(
@@ -114,10 +122,11 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "origin", F.struct(F.col("source").alias("name"))
     )
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    rated = salted_join(sized, targets, ["origin"], spread_by=["fingerprint"]).withColumn(
+    rated = salted_join(sized, targets, ["origin"], spread_by=["serial"]).withColumn(
         "expected", (rate * _UNIT).cast(_UNITS)
     )
-    laid_out = running_totals(rated, ["source"], ["size", "fingerprint"], reached=F.col("expected"))
+    order = ["size", "fingerprint", "serial"]
+    laid_out = running_totals(rated, ["source"], order, reached=F.col("expected"))
 
     end = F.col("reached") + F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(_UNIT))
     copies = _whole_units(end) - _whole_units(end - F.col("expected"))
@@ -126,6 +135,20 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _emit(planned: DataFrame) -> DataFrame:
+    """Each ``row`` as often as it has ``copies``. Many copies are shared out evenly among tasks."""
+    spark, copies = planned.sparkSession, F.col("copies")
+    salts = salts_for(spark, copies)
+    planned = planned.select("*", salts)
+    # The shares are few bytes, and without a stated number of tasks they would be coalesced.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = for_every_salt(planned.where(F.col(SALTS) > 1)).repartition(tasks, "fingerprint", SALT)
+    share = F.call_function("div", copies + F.col(SALT), salts)
+    few = planned.where(F.col(SALTS) == 1).select("row", "copies")
+    shares = few.union(many.select("row", share))
+    return shares.select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
+
+
 def _with_weights(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}
@@ -144,8 +167,11 @@ def _with_weights(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataF
 
 def _fingerprint(seed: int) -> Column:
     """128 pseudo-random bits that tell rows apart unless id, source and text are all equal."""
-    identity = F.struct(F.lit(seed), "doc_id", "source", F.xxhash64(whole_text()))
-    return F.unhex(F.md5(F.to_json(identity)))
+    return _digest(F.struct(F.lit(seed), "doc_id", "source", F.xxhash64(whole_text())))
+
+
+def _digest(values: Column) -> Column:
+    return F.unhex(F.md5(F.to_json(values, _EXACT_JSON)))
 
 
 def _whole_units(position: Column) -> Column:

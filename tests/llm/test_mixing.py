@@ -81,6 +81,29 @@ def test_odd_rows_are_emitted_whole_as_often_as_planned(odd_docs):
     assert bag((row.doc_id, row.source) for row in emitted) == planned
 
 
+def test_a_much_repeated_row_is_emitted_by_many_tasks(spark):
+    rows = [(0, "the same again", "web")] * 3_001 + [(n, "w " * n, "web") for n in range(1, 60)]
+    docs, recipe = documents(spark, rows), Recipe((1,), budget=1.3, max_epochs=2)
+
+    emitted = mix_sources(docs, recipe).select("doc_id", F.spark_partition_id()).collect()
+
+    plan = plan_mix(docs, recipe).collect()
+    planned = Counter(p.doc_id for p in plan for _ in range(p.copies))
+    assert Counter(doc_id for doc_id, _ in emitted) == planned
+    per_task = Counter(task for doc_id, task in emitted if doc_id == 0)
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_rows_that_differ_only_in_another_column_are_each_emitted(spark):
+    moment = F.timestamp_micros(F.col("micros")).alias("moment")
+    docs = documents(spark, [(1, "one text")]).withColumn("micros", F.explode(F.lit([1, 2, None])))
+    docs = docs.select("doc_id", "text", "source", moment)
+
+    mixed = mix_sources(docs, Recipe((1,), budget=2, max_epochs=2))
+
+    assert bag(mixed) == bag(docs.union(docs))
+
+
 def test_a_corpus_without_words_has_no_targets(odd_docs):
     plan = plan_mix(odd_docs.where(F.col("text").isNull()), MIX)
 
