@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Working arrays are several times the size of their texts, so batches are cut to this many bytes.
 _SLICE_BYTES = 2 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_REMEMBERED_BYTES = 64 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -66,6 +67,30 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+class Memo:
+    """Gives the bytes that ``compute`` has for distinct strings, and asks it only for new ones.
+
+    All are forgotten whenever they fill ``max_bytes``.
+    """
+
+    def __init__(self, compute: ArrayFunction, max_bytes: int = _REMEMBERED_BYTES) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known = pa.schema({"key": pa.string(), "result": pa.binary()}).empty_table()
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        known = self._known if self._known.nbytes < self._max_bytes else self._known[:0]
+        # The given keys are the fewer, so they are hashed and the known ones looked up.
+        codes = pc.index_in(known["key"], keys).fill_null(-1).to_numpy()
+        places = np.full(len(keys), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        if len(new := keys.filter(places < 0)):
+            places[places < 0] = np.arange(len(known), len(known) + len(new))
+            learned = pa.table([new, self._compute(new)], schema=known.schema)
+            known = pa.concat_tables([known, learned]).combine_chunks()
+        self._known = known
+        return known["result"].take(places).combine_chunks()
+
+
 class Words(NamedTuple):
     """The words of several texts, one text after the other."""
 

@@ -8,9 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from matchform.llm.batches import ArrayFunction, list_array, map_slices, offsets_of, split_words
+from matchform.llm.batches import (
+    ArrayFunction,
+    Memo,
+    list_array,
+    map_slices,
+    offsets_of,
+    split_words,
+)
 
-_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 # Looking a slice's words up costs as much as there are remembered ones, so slices are large.
 _SLICE_BYTES = 8 << 20
@@ -71,7 +77,7 @@ class _WorkerEncoder:
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
         self.tokenizer, self.kind = tokenizer, kind
         self.separator_ids = _ids(tokenizer, _SEPARATOR)
-        self.known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self.ids_of_words = Memo(self._in_calls)
 
     def one_by_one(self, texts: pa.Array) -> pa.Array:
         encoded = (np.array(_ids(self.tokenizer, text), self.kind) for text in texts.to_pylist())
@@ -79,19 +85,13 @@ class _WorkerEncoder:
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts.cast(pa.string()))
-        known = self.known if self.known.nbytes < _REMEMBERED_BYTES else self.known[:0]
-        # The slice's words are the fewer, so they are hashed and the known ones looked up.
-        codes = pc.index_in(known["word"], words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = np.arange(len(known), len(known) + len(new))
-        calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))
-        learned = (pa.table({"word": part, "ids": self._together(part)}) for part in calls)
-        self.known = pa.concat_tables([known, *learned]).combine_chunks()
-        ids = self.known["ids"].combine_chunks().take(places[words.codes])
+        ids = self.ids_of_words(words.vocabulary).take(words.codes)
         return pc.binary_join(list_array(ids, words.counts), b"")
 
+    def _in_calls(self, words: pa.Array) -> pa.Array:
+        calls = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
+        return pa.concat_arrays([self._together(part) for part in calls])
+
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode words in one call, unless the separator's id would not tell them apart."""
         joined = f" {_SEPARATOR} ".join([*words.to_numpy(zero_copy_only=False), ""])
