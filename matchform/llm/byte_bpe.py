@@ -2,15 +2,21 @@
 
 SentencePiece merges characters, not bytes, and always takes the adjacent pair whose joined piece
 scores highest. Giving each byte a character of its own and each piece its negated rank as score
-makes that the lowest-rank-first rule of byte-level BPE. Normalisation is the identity, and
-pre-tokens are encoded one by one, so no merge crosses their bounds. Nothing is trained.
+makes that the lowest-rank-first rule of byte-level BPE. Normalisation is the identity, and a
+character that no piece holds follows each pre-token, so no merge crosses their bounds. Nothing is
+trained.
+
+Most of a corpus repeats the same words. Texts are therefore cut into fragments at places that no
+pre-token can span, and a task splits and encodes each distinct fragment once.
 """
 
 import base64
+import string
 import struct
-from array import array
 from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +28,29 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from matchform.llm.batches import ArrayFunction, list_array, map_slices
+from matchform.llm.batches import ArrayFunction, Memo, list_array, map_slices, offsets_of
+from matchform.llm.tokenizing import pack_ids
 
 # The customary pre-tokens: contractions, then runs of letters, digits, symbols or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# By that pattern, such a fragment is a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-z]+$"
 
 # A code point that Arrow's Unicode tables leave unassigned, and that newer tables may know.
 _RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 
 # Byte b becomes the letter U+0100 + b. None of those has a special meaning to SentencePiece.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
+_FIRST_LETTER = 0x100
+_BYTE_TO_LETTER = {byte: _FIRST_LETTER + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+# Stands for no byte, and so is encoded as the unknown piece.
+_SEPARATOR = ord("|")
+_PRE_TOKENS_PER_CALL = 64
+_ID = np.dtype("<i4")
+
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# ASCII controls and the space, then the first UTF-8 bytes of all other white space.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # Enumeration values of SentencePiece's ModelProto.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _CONTROL_PIECE = 1, 2, 3
@@ -45,17 +63,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class _Model(NamedTuple):
+    serialised: bytes
+    tokens: pa.Array
+
+
 class ByteBpe:
     """Column functions that encode and decode by one vocabulary, whose ranks are its ids.
 
     All work row by row without a shuffle, so repeated rows, null ids, other columns and empty
-    tables need no care. The model, about a megabyte per 50,000 tokens, is broadcast.
+    tables need no care. The model, under two megabytes per 50,000 tokens, is broadcast.
     """
 
     def __init__(
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
     ) -> None:
-        self._model = spark.sparkContext.broadcast(serialise_model(ranks))
+        serialised = serialise_model(ranks)
+        self._model = spark.sparkContext.broadcast(_Model(serialised, _tokens(serialised)))
         self._pattern = pattern
 
     def encode(self, text: Column) -> Column:
@@ -140,22 +164,36 @@ def _to_bytes(piece: str) -> bytes:
     return piece.translate(_LETTER_TO_BYTE).encode("latin-1")
 
 
-class _Memo(dict):
-    """The results of ``compute`` for short strings, forgotten when there are too many."""
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binaries end to end, and how many each has."""
+    joined = pc.binary_join(list_array(values.cast(pa.binary()), [len(values)]), b"")[0]
+    return np.frombuffer(joined.as_buffer(), np.uint8), pc.binary_length(values).to_numpy()
 
-    CAPACITY = 400_000
-    LONGEST_KEY = 64
 
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self.compute = compute
+def _fragments(texts: pa.Array) -> pa.ListArray:
+    """Each text, cut only where ``SPLIT_PATTERN`` splits both parts as it does the whole.
 
-    def __missing__(self, key: str) -> bytes:
-        result = self.compute(key)
-        if len(self) >= self.CAPACITY:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
-            self[key] = result
-        return result
+    That is after an ASCII letter that another kind of ASCII character follows, and before a space
+    that something other than white space follows.
+    """
+    data, lengths = _bytes_of(texts)
+    bounds, is_letter = offsets_of(lengths), _IS_ASCII_LETTER[data]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    in_same_text = ~is_cut[1:-1]
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & in_same_text & ~_MAY_BEGIN_SPACE[data[1:]]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    fragments = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
+    return list_array(fragments, np.diff(np.searchsorted(cuts, bounds)))
+
+
+def _encode_lists(lists: pa.ListArray, encode: ArrayFunction) -> pa.Array:
+    """The packed ids of each list's strings, end to end. Equal strings are encoded once."""
+    strings = lists.flatten().dictionary_encode()
+    packed = encode(strings.dictionary).take(strings.indices)
+    return pc.binary_join(list_array(packed, pc.list_value_length(lists).to_numpy()), b"")
 
 
 def _splitter(pattern: str) -> Callable[[pa.Array], Iterator[list[str]]]:
@@ -180,34 +218,68 @@ def _splitter(pattern: str) -> Callable[[pa.Array], Iterator[list[str]]]:
     return split
 
 
-def _encoder(model: bytes, pattern: str) -> ArrayFunction:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    unknown, split = processor.unk_id(), _splitter(pattern)
+def _encoder(model: _Model, pattern: str) -> ArrayFunction:
+    split, encode_pre_tokens = _splitter(pattern), _pre_token_encoder(model)
 
-    def encode_pre_token(pre_token: str) -> bytes:
-        letters = _to_letters(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no series of merges would lead to it.
-        whole = processor.piece_to_id(letters)
-        return array("i", processor.encode(letters) if whole == unknown else [whole]).tobytes()
+    def split_and_encode(texts: pa.Array) -> pa.Array:
+        return _encode_lists(pa.array(split(texts), pa.list_(pa.string())), encode_pre_tokens)
 
-    ids_of = _Memo(encode_pre_token).__getitem__
+    @Memo
+    def encode_fragments(fragments: pa.Array) -> pa.Array:
+        needs_split = pc.invert(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        words = encode_pre_tokens(pc.if_else(needs_split, "", fragments))
+        others = split_and_encode(fragments.filter(needs_split))
+        return pc.replace_with_mask(words, needs_split, others)
 
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split(texts)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, np.array([len(own) // ids.itemsize for own in packed]))
+        if pattern == SPLIT_PATTERN:
+            packed = _encode_lists(_fragments(texts), encode_fragments)
+        else:
+            packed = split_and_encode(texts)
+        data, lengths = _bytes_of(packed)
+        return list_array(data.view(_ID), lengths // _ID.itemsize)
 
     return encode
 
 
-def _decoder(model: bytes) -> ArrayFunction:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    unknown = processor.unk_id()
-    known = [
-        None if processor.is_control(rank) else _to_bytes(processor.id_to_piece(rank))
-        for rank in range(unknown)
-    ]
-    tokens = pa.array([*known, None], pa.binary())
+def _pre_token_encoder(model: _Model) -> ArrayFunction:
+    """A function that gives the packed ids of each pre-token."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model.serialised)
+    tokens = model.tokens
+    single_ids = pack_ids(np.arange(len(tokens), dtype=_ID), np.ones(len(tokens), int))
+
+    def merge(pre_tokens: pa.Array) -> pa.Array:
+        data, lengths = _bytes_of(pre_tokens)
+        points = np.insert(data.astype("<u2") + _FIRST_LETTER, np.cumsum(lengths), _SEPARATOR)
+        letters = points.tobytes().decode("utf-16-le")
+        calls = pairwise([*offsets_of(lengths + 1)[::_PRE_TOKENS_PER_CALL], len(letters)])
+        encoded = (processor.encode(letters[start:stop]) for start, stop in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), _ID)
+        is_end = ids == processor.unk_id()
+        return pack_ids(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+    def encode(pre_tokens: pa.Array) -> pa.Array:
+        pre_tokens = pre_tokens.cast(pa.binary())
+        # A pre-token that is a token stays whole, even if no series of merges would lead to it.
+        whole = single_ids.take(pc.index_in(pre_tokens, tokens))
+        packed = pc.if_else(pc.equal(pre_tokens, b""), b"", whole)
+        merged = merge(pre_tokens.filter(packed.is_null()))
+        return pc.replace_with_mask(packed, packed.is_null(), merged)
+
+    return encode
+
+
+def _tokens(serialised: bytes) -> pa.Array:
+    """The bytes of each id; null for a free rank and for the unknown piece, which comes last."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=serialised)
+    ranks = list(range(processor.unk_id()))
+    pieces = zip(processor.id_to_piece(ranks), processor.is_control(ranks), strict=True)
+    known = [None if is_free else _to_bytes(piece) for piece, is_free in pieces]
+    return pa.array([*known, None], pa.binary())
+
+
+def _decoder(model: _Model) -> ArrayFunction:
+    tokens, unknown = model.tokens, len(model.tokens) - 1
 
     def decode(id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(unknown).to_numpy()

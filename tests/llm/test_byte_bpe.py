@@ -1,11 +1,13 @@
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from matchform.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, serialise_model
+from matchform.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, _fragments, read_ranks, serialise_model
 from matchform.llm.queries import byte_bpe_round_trip
 from matchform.llm.tables import tokenizer_file
 from matchform.sources.literal import literal_table
@@ -14,10 +16,8 @@ from tests.llm.corpus import ODD_ROWS, bag, digest, documents, stored_rows
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def library_encoder(ranks):
-    encoding = tiktoken.Encoding(
-        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+def library_encoder(ranks, pattern=SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -72,6 +72,32 @@ def test_every_character_is_split_off_as_by_the_library(spark):
     assert [row["text"] for row in found.to_pylist() if row["ids"] != encode(row["text"])] == []
 
 
+def test_fragments_split_as_their_whole_text_does():
+    texts = ["".join(own) for n in range(6) for own in product("s' \n1.é\u2003", repeat=n)]
+    split = regex.compile(SPLIT_PATTERN).findall
+
+    for text, fragments in zip(texts, _fragments(pa.array(texts)).to_pylist(), strict=True):
+        assert [pre_token for part in fragments for pre_token in split(part)] == split(text)
+
+
+def test_another_pattern_may_join_words(spark):
+    ranks, pattern = BYTES | {b"a ": 256, b"a b": 257}, r"[^\n]+|\n"
+    texts = ["a b a c\na b", "", "a"]
+    codec, encode = ByteBpe(spark, ranks, pattern), library_encoder(ranks, pattern)
+
+    found = documents(spark, enumerate(texts)).select("text", codec.encode(F.col("text")))
+
+    assert dict(found.collect()) == {text: encode(text) for text in texts}
+
+
+def test_a_batch_of_empty_texts_has_no_ids(spark):
+    docs = documents(spark, [(1, None), (2, "")])
+
+    found = docs.select(ByteBpe(spark, BYTES).round_trip(F.col("text"))).collect()
+
+    assert [tuple(coded) for (coded,) in found] == [([], b"")] * 2
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     codec = ByteBpe(spark, BYTES | {b"bc": 300, b"ab": 301, b"xyz": 305})
 
