@@ -6,6 +6,10 @@ a tree is followed just deep enough to hold no more than a leaf of documents: on
 are unusual, more where boilerplate crowds it. Candidates are the documents that share a leaf, and
 next-door neighbours, which have the longest prefixes of all and tie the leaves together.
 
+Every further label also parts some similar pairs. A region that is still overfull at the deepest
+level that is safe for the threshold is therefore connected as a whole, however large it is and
+however unlike its documents are, and left to the exact comparison.
+
 The trees are range-partitioned, which divides a crowded region among tasks like any other.
 """
 
@@ -29,6 +33,8 @@ from matchform.sources.scratch import stage
 _LABEL, _SHORTEST_PREFIX = np.dtype(">u2"), 2
 # A pair at the threshold fails the comparison of sketches about once in 50,000 times.
 _SKETCH_DEVIATIONS = 4.5
+# A depth is safe if such a pair is parted in all trees no more often than that.
+_PARTED_SHARE = 1 / 50_000
 
 # A scan of the trees gives links, and the entries at both ends of its range for their seam.
 _SCANNED = pa.schema(
@@ -52,6 +58,13 @@ class Forest:
     leaf_size: int = 16
     seed: int = 0
 
+    def safe_depth(self, similarity: float) -> int:
+        """The most labels that a pair of ``similarity`` all but surely shares in some tree, or 1
+        if the trees are too few even for that."""
+        depths = range(1, self.max_depth + 1)
+        safe = (d for d in depths if (1 - similarity**d) ** self.trees <= _PARTED_SHARE)
+        return max(safe, default=1)
+
 
 def signature(forest: Forest, text: Column, width: int) -> Column:
     """A struct of ``n_shingles``, one of ``keys`` per tree, and a ``sketch`` of 2 bits a hash."""
@@ -62,8 +75,9 @@ def signature(forest: Forest, text: Column, width: int) -> Column:
 def candidate_links(forest: Forest, signed: DataFrame, similarity: float) -> DataFrame:
     """Links that connect all candidates among ``signed``, which has a ``node`` per signature.
 
-    A candidate is dropped if its sketches put it far below ``similarity``. Each task reports
-    a spanning forest of the rest, so there are fewer links than entries in the trees.
+    Outside overfull regions, a candidate is dropped if its sketches put it far below
+    ``similarity``. Equal texts have equal keys and sketches, so they are always connected. Each
+    task reports a spanning forest, so there are fewer links than entries in the trees.
     """
 
     def scan_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +121,8 @@ def _sign(forest: Forest, texts: pa.Array, width: int) -> pa.Array:
 
 def _link_run(forest: Forest, run: pa.Table, similarity: float) -> pa.Table:
     """Spanning links for the candidates among consecutive entries."""
-    left, right = _prefix_neighbours(_to_matrix(run["key"], _LABEL), forest.leaf_size)
+    keys = _to_matrix(run["key"], _LABEL)
+    left, right = _prefix_neighbours(keys, forest.leaf_size)
     sketches = _to_matrix(run["sketch"], np.uint8)
     high, low = np.hsplit(sketches[left] ^ sketches[right], 2)
     # Two bits of differing hashes still agree a quarter of the time.
@@ -115,8 +130,20 @@ def _link_run(forest: Forest, run: pa.Table, similarity: float) -> pa.Table:
     spread = math.sqrt(hashes_n * differ * (1 - differ))
     allowed = hashes_n * differ + _SKETCH_DEVIATIONS * spread
     plausible = np.bitwise_count(high | low).sum(axis=1) <= allowed
+    chained = _overfull_places(keys[:, : 1 + forest.safe_depth(similarity)], forest.leaf_size)
+    left, right = np.append(left[plausible], chained), np.append(right[plausible], chained + 1)
     nodes = run["node"].to_numpy()
-    return spanning_links(nodes[left[plausible]], nodes[right[plausible]])
+    return spanning_links(nodes[left], nodes[right])
+
+
+def _overfull_places(prefixes: np.ndarray, leaf_size: int) -> np.ndarray:
+    """The places among sorted prefixes that share an overfull region with the next place."""
+    goes_on = (prefixes[1:] == prefixes[:-1]).all(axis=1)
+    region = np.append(0, np.cumsum(~goes_on))
+    is_overfull = np.bincount(region) > leaf_size
+    # The regions at both ends may continue in another batch or task, and so be of any size.
+    is_overfull[[0, -1]] = True
+    return np.flatnonzero(goes_on & is_overfull[region[:-1]])
 
 
 def _prefix_neighbours(keys: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:

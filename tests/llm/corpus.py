@@ -30,6 +30,12 @@ def prose(seed: int, words_n: int) -> str:
     return " ".join("".join(draw.choices("aeioubklmnrst", k=5)) for _ in range(words_n))
 
 
+def pair_in_a_crowd(seed: int, own_words_n: int) -> list[str]:
+    """Texts around one passage: half of each page, and nearly all of the first and last text."""
+    lengths = [own_words_n, *[100] * 150, own_words_n]
+    return [f"{prose(seed, 100)} {prose(1000 * seed + n, own)}" for n, own in enumerate(lengths)]
+
+
 LONG_TEXT = prose(0, 60_000)
 
 # Rows of id, text and source: nulls everywhere, blanks, ties, a repeated row and a repeated id.

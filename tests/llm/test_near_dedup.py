@@ -7,13 +7,22 @@ import pyarrow as pa
 import pytest
 
 from matchform.llm import near_dedup
-from matchform.llm.lsh_forest import _prefix_neighbours
+from matchform.llm.components import spanning_links
+from matchform.llm.lsh_forest import Forest, _prefix_neighbours, candidate_links
 from matchform.llm.near_dedup import Similarity, near_duplicates
 from matchform.llm.queries import near_duplicate_groups
 from matchform.llm.queries_sql import NEAR_DUPLICATE_GROUPS_SQL
 from matchform.llm.shingles import exact_sets, hashed_sets, min_hashes, overlaps
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, as_on_a_cluster, bag, documents, prose, sql_over_documents
+from tests.llm.corpus import (
+    ODD_ROWS,
+    as_on_a_cluster,
+    bag,
+    documents,
+    pair_in_a_crowd,
+    prose,
+    sql_over_documents,
+)
 
 
 def shingles(text, width):
@@ -87,6 +96,36 @@ def test_pages_around_boilerplate_are_ruled_out_without_being_compared(spark, mo
     assert compared == [10]
 
 
+def test_near_and_equal_pairs_are_found_in_a_crowd_that_is_half_like_them(spark):
+    texts = [*pair_in_a_crowd(1, 11), *pair_in_a_crowd(2, 11), *pair_in_a_crowd(3, 0)]
+    rows, shallow = list(enumerate(texts)), Forest(trees=64, max_depth=1, leaf_size=2)
+
+    with as_on_a_cluster(spark):
+        found = near_duplicates(documents(spark, rows), forest=shallow)
+
+    dropped = found.where("NOT kept").select("doc_id", "component_id")
+    assert bag(dropped) == bag([(151, 0), (303, 152), (455, 304)])
+    assert bag(found) == bag(brute_force(rows, Similarity()))
+
+
+@pytest.mark.parametrize("shared_labels", [3, 8])
+@pytest.mark.parametrize("entries_n", [17, 2_000])
+def test_an_overfull_region_stays_connected_across_tasks(spark, shared_labels, entries_n):
+    draw = random.Random(0)
+    prefix = bytes(2 + 2 * shared_labels)
+    rows = [
+        (node, [prefix + draw.randbytes(18 - len(prefix))], draw.randbytes(32))
+        for node in range(entries_n)
+    ]
+    signed = spark.createDataFrame(rows, "node long, keys array<binary>, sketch binary")
+
+    with as_on_a_cluster(spark):
+        links = candidate_links(Forest(), signed, 0.8).toArrow()
+
+    joined = spanning_links(links["node"].to_numpy(), links["parent"].to_numpy())
+    assert joined["parent"].to_pylist() == [0] * (entries_n - 1)
+
+
 def test_a_region_is_followed_deeper_only_where_it_is_crowded():
     sparse = [(0, 1, 1, 1), (0, 1, 2, 1), (0, 1, 3, 1)]
     crowded = [(0, 2, 1, 1), (0, 2, 1, 2), (0, 2, 1, 3), (0, 2, 2, 1), (0, 2, 3, 1)]
