@@ -1,13 +1,24 @@
+from functools import partial
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from matchform.llm.lsh_forest import Forest
+from matchform.llm.near_dedup import drop_near_duplicates
 from matchform.llm.queries import labelled_chain
 from matchform.llm.tables import read_table
 from matchform.sources.scratch import stage
-from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, bag, documents, prose, stored_rows
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    ODD_ROWS,
+    bag,
+    documents,
+    pair_in_a_crowd,
+    prose,
+    stored_rows,
+)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -61,6 +72,17 @@ def test_near_copies_go_by_five_words_and_each_id_stays_once(spark, small_folder
     assert bag(kept) == bag((doc_id, *CLASHING_NAMES) for doc_id in staying)
 
 
+def test_near_copies_go_from_a_crowd_of_boilerplate(spark, small_folder, monkeypatch):
+    # Shallow trees are overfull with few pages.
+    shallow = partial(drop_near_duplicates, forest=Forest(trees=64, max_depth=1, leaf_size=2))
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", shallow)
+    rows = list(enumerate([*pair_in_a_crowd(1, 11), *pair_in_a_crowd(2, 11)]))
+
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, rows), small_folder)
+
+    assert bag(kept.drop("source")) == bag(row for row in rows if row[0] not in (151, 303))
+
+
 def test_an_empty_table_passes_through_every_stage(spark, small_folder, odd_docs):
     results = results_of_stages(spark, odd_docs.limit(0), small_folder)
 
