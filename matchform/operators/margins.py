@@ -6,68 +6,108 @@ A season's ratings solve, for every team,
 
 where the added 1 draws teams with few games towards 0. The system is symmetric and positive
 definite, so preconditioned conjugate gradients solve it in a few dozen passes over the pairings,
-where plain averaging would need hundreds. All seasons are iterated together as joins and
-aggregates, and a team that most others have met is salted.
+where plain averaging would need hundreds. All seasons are iterated together.
+
+Teams are numbered once, within blocks, so that a block's values travel as plain arrays. The games
+between two blocks form a tile. Tiles stay where they are cached, and a pass shuffles only arrays.
 """
 
 from collections.abc import Mapping
 from itertools import chain
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.games import margin
-from matchform.operators.history import stack_sides
-from matchform.operators.salting import SALT, SALTS, for_every_salt, salts_for, with_own_salts
+from matchform.functions.games import home_margin
+from matchform.operators.salting import salted_join
 from matchform.sources.scratch import LoopState, stage, stage_result
 
+# Bounds a tile at about 32 MB, however many games a season has.
+SIDES_PER_BLOCK = 2**22
+
 _TEAM, _OPPONENT = ["season", "team_id"], ["season", "opponent_team"]
+_PLACE, _OPPONENT_PLACE = ["block", "slot"], ["opponent_block", "opponent_slot"]
+_BLOCK, _OPPONENT_BLOCK = ["season", "block"], ["season", "opponent_block"]
 
 
 def margin_ratings(
     games: DataFrame, tolerance: float = 1e-6, max_iterations: int = 1_000
 ) -> DataFrame:
     """One row per season and team, each equation holding to within ``tolerance`` points."""
-    spark = games.sparkSession
 
     def rate() -> DataFrame:
-        pairings = stage(
-            stack_sides(games)
-            .groupBy(*_TEAM, "opponent_team")
-            .agg(
-                F.count("*").alias("meetings"),
-                F.sum(margin("points_for", "points_against")).alias("margin"),
-            )
-        )
-        totals = F.sum("meetings").alias("games_n"), F.sum("margin").alias("margin")
-        teams = stage(pairings.groupBy(*_TEAM).agg(*totals, salts_for(spark, F.count("*"))))
-        opponents = teams.select(*_TEAM, SALTS).toDF(*_OPPONENT, SALTS)
-        dealt = with_own_salts(pairings, opponents, _OPPONENT, spread_by=["team_id"])
-        solved = _solve(stage(dealt.drop("margin")), teams, tolerance, max_iterations)
+        hosted = games.select("season", "week", "home_team", "away_team", home_margin())
+        hosted = stage(hosted.toDF("season", "week", "team_id", "opponent_team", "margin"))
+        teams = stage(_numbered_teams(hosted))
+        tiles = _tiles(hosted, teams).persist()
+        try:
+            solved = _solve(tiles, teams, tolerance, max_iterations)
+        finally:
+            tiles.unpersist()
+        ratings = solved.select(*_BLOCK, F.posexplode("rating").alias("slot", "rating"))
+        rated = teams.join(ratings.hint("merge"), ["season", *_PLACE])
         mean_margin = (F.col("margin") / F.col("games_n")).alias("mean_margin")
-        return solved.select(*_TEAM, "games_n", mean_margin, "rating")
+        return rated.select(*_TEAM, "games_n", mean_margin, "rating")
 
-    return stage_result(spark, rate)
+    return stage_result(games.sparkSession, rate)
 
 
-def _solve(
-    pairings: DataFrame, teams: DataFrame, tolerance: float, max_iterations: int
-) -> DataFrame:
+def _numbered_teams(hosted: DataFrame) -> DataFrame:
+    """Each team's totals in a season, its ``block`` and its ``slot`` there, counted from 0."""
+    per_season = hosted.groupBy("season").count().collect()
+    blocks_n = _per_season({season: ceil(2 * n / SIDES_PER_BLOCK) for season, n in per_season})
+    sides = F.stack(F.lit(2), "team_id", "margin", "opponent_team", -F.col("margin"))
+    return (
+        hosted.select("season", sides.alias("team_id", "margin"))
+        .groupBy(*_TEAM)
+        .agg(F.count("*").alias("games_n"), F.sum("margin").alias("margin"))
+        .withColumn("block", F.pmod(F.xxhash64("team_id"), blocks_n.cast("bigint")))
+        .withColumn("slot", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("team_id")) - 1)
+    )
+
+
+def _tiles(hosted: DataFrame, teams: DataFrame) -> DataFrame:
+    """For two blocks, the ``slots`` and ``opponent_slots`` of all sides played between them."""
+    places = teams.select(*_TEAM, *_PLACE)
+    opponents = places.toDF(*_OPPONENT, *_OPPONENT_PLACE)
+    placed = salted_join(hosted, opponents, _OPPONENT, ["team_id", "week"]).drop("opponent_team")
+    placed = salted_join(placed, places, _TEAM, [*_OPPONENT_PLACE, "week"], counted_in=hosted)
+    ends = [*_PLACE, *_OPPONENT_PLACE]
+    both_ways = F.stack(F.lit(2), *ends, *_OPPONENT_PLACE, *_PLACE).alias(*ends)
+    blocks_n = teams.select(*_BLOCK).distinct().count()
+    return (
+        stage(placed.select("season", *ends))
+        .select("season", both_ways)
+        .repartition(max(blocks_n, 1), *_OPPONENT_BLOCK)
+        .groupBy(*_OPPONENT_BLOCK, "block")
+        .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("slot", "opponent_slot")))
+    )
+
+
+def _solve(tiles: DataFrame, teams: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
     """Conjugate gradients with one table per iteration; only a few sums per season are collected.
 
     This is the single-reduction form (Chronopoulos and Gear, 1989), which derives both step
     sizes from one aggregate. ``gap`` is by how much a team's rating misses its equation.
     """
-    weight, gap = F.col("games_n") + 1, F.col("gap")
-    start = teams.withColumn("gap", F.col("margin") / weight).withColumns(
-        dict.fromkeys(("rating", "direction", "direction_effect"), F.lit(0.0))
+    weight = (F.col("games_n") + 1).alias("weight")
+    team = F.struct("slot", weight, (F.col("margin") / weight).alias("gap"))
+    zeros = F.array_repeat(F.lit(0.0), F.size("gap"))
+    start = (
+        teams.groupBy(*_BLOCK)
+        .agg(F.sort_array(F.collect_list(team)).alias("teams"))
+        .select(*_BLOCK, "teams.weight", "teams.gap")
+        .withColumns(dict.fromkeys(("rating", "direction", "direction_effect"), zeros))
     )
-    state = LoopState(_with_gap_effect(start, pairings))
+    state = LoopState(_with_gap_effect(stage(start), tiles))
+    largest_gap = F.greatest(F.array_max("gap"), -F.array_min("gap"))
+    measures = F.max(largest_gap), F.sum(_times_gap("gap")), F.sum(_times_gap("gap_effect"))
     energies, strides = {}, {}
     for _ in range(max_iterations):
-        sums = state.rows.groupBy("season").agg(
-            F.max(F.abs(gap)), F.sum(weight * gap * gap), F.sum(weight * gap * F.col("gap_effect"))
-        )
+        sums = state.rows.groupBy("season").agg(*measures)
         unsolved = [row for row in sums.collect() if row[1] > tolerance]
         if not unsolved:
             return state.rows
@@ -79,34 +119,59 @@ def _solve(
                 curvature -= momenta[season] * energy / previous_strides[season]
             strides[season], energies[season] = energy / curvature, energy
 
-        momentum, stride = _per_season(momenta), _per_season(strides)
-        direction = gap + momentum * F.col("direction")
-        effect = F.col("gap_effect") + momentum * F.col("direction_effect")
-        moved = state.rows.withColumns(
-            {
-                "direction": direction,
-                "direction_effect": effect,
-                "rating": F.col("rating") + stride * direction,
-                "gap": gap - stride * effect,
-            }
+        factors = {"momentum": _per_season(momenta), "stride": _per_season(strides)}
+        momentum, stride = map(F.col, factors)
+        direction = _plus("gap", "direction", momentum)
+        effect = _plus("gap_effect", "direction_effect", momentum)
+        moved = state.rows.withColumns(factors).select(
+            *_BLOCK,
+            "weight",
+            direction.alias("direction"),
+            effect.alias("direction_effect"),
+            _plus("rating", direction, stride).alias("rating"),
+            _plus("gap", effect, -stride).alias("gap"),
         )
-        state.advance(_with_gap_effect(moved, pairings))
+        state.advance(_with_gap_effect(moved, tiles))
     raise RuntimeError("margin ratings did not converge; raise max_iterations")
 
 
-def _with_gap_effect(state: DataFrame, pairings: DataFrame) -> DataFrame:
+def _with_gap_effect(state: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add how much each team's gap would shrink if every rating moved by its own gap."""
-    opponents = state.select("season", F.col("team_id").alias("opponent_team"), "gap", SALTS)
+
+    @F.pandas_udf("array<double>")
+    def opponents_total(slots: pd.Series, opponent_slots: pd.Series, gaps: pd.Series) -> pd.Series:
+        rows = zip(slots, opponent_slots, gaps, strict=True)
+        return pd.Series([np.bincount(own, gap[opponents]) for own, opponents, gap in rows])
+
+    opponents = state.select("season", F.col("block").alias("opponent_block"), "gap")
+    no_pull = F.array().cast("array<double>")
     pulls = (
-        pairings.join(for_every_salt(opponents), [*_OPPONENT, SALT])
-        .groupBy(*_TEAM)
-        .agg(F.sum(F.col("meetings") * F.col("gap")).alias("pull"))
+        tiles.join(opponents.hint("shuffle_hash"), _OPPONENT_BLOCK)
+        .select(*_BLOCK, opponents_total("slots", "opponent_slots", "gap").alias("pull"))
+        .groupBy(*_BLOCK)
+        .agg(F.aggregate(F.collect_list("pull"), no_pull, lambda a, b: _plus(a, b)).alias("pull"))
     )
-    effect = F.col("gap") - F.col("pull") / (F.col("games_n") + 1)
-    return state.join(pulls, _TEAM).withColumn("gap_effect", effect).drop("pull")
+    effect = _plus("gap", F.zip_with("pull", "weight", lambda pull, weight: -pull / weight))
+    return state.join(pulls.hint("merge"), _BLOCK).withColumn("gap_effect", effect).drop("pull")
+
+
+def _plus(left: Column | str, right: Column | str, factor: Column | float = 1.0) -> Column:
+    """``left + factor * right``, slot by slot. A slot that an array lacks counts as 0."""
+    return F.zip_with(left, right, lambda a, b: _or_zero(a) + factor * _or_zero(b))
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0.0))
+
+
+def _times_gap(values: str) -> Column:
+    """A block's sum of ``weight * gap * values``."""
+    weighted = F.zip_with("weight", "gap", lambda weight, gap: weight * gap)
+    products = F.zip_with(weighted, values, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
 
 
 def _per_season(values: Mapping[int, float]) -> Column:
     """The value of the row's season, or 0 for a season that has none."""
     lookup = F.create_map(*map(F.lit, chain.from_iterable(values.items()))).cast("map<int,double>")
-    return F.coalesce(F.try_element_at(lookup, "season"), F.lit(0.0))
+    return _or_zero(F.try_element_at(lookup, "season"))
