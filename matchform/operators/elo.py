@@ -1,9 +1,9 @@
 """Elo ratings, updated one match week at a time.
 
 Each week's ratings depend on the previous week's, and games between leagues link all teams, so
-weeks must follow one another. The sides of all games are stored once, by week. A week then joins
-its sides to the ratings, with a much-playing team salted, and writes the next ratings. At the end
-all those tables are read as one, to give every game its ratings in a single join.
+weeks must follow one another. All games are stored once, by week. A week then joins its games to
+the ratings, with a much-playing team salted, and writes the next ratings. At the end all those
+tables are read as one, to give every game its ratings.
 """
 
 from dataclasses import dataclass
@@ -12,20 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.games import home_margin
-from matchform.operators.history import own_value, with_both_sides
-from matchform.operators.salting import SALT, SALTS, for_every_salt, salts_for, with_own_salts
+from matchform.operators.salting import (
+    SALT,
+    SALTS,
+    for_every_salt,
+    heavy_keys,
+    with_salt_per_key,
+    with_salts,
+)
 from matchform.schemas import ddl
-from matchform.sources.folders import child
+from matchform.sources.folders import COMPRESSION, child
 from matchform.sources.literal import literal_table
-from matchform.sources.scratch import new_scratch_folder, stage_result
+from matchform.sources.scratch import new_scratch_folder, stage, stage_result
 
 _CALENDAR = {"season": "int", "week": "int", "step": "int"}
-_SIDE = {
+# A game as its home team sees it.
+_TEAM_OF = {"home": "team_id", "away": "opponent_team"}
+_GAME = {
     "game_id": "string",
-    "team_id": "string",
-    "is_home": "int",
     "result": "double",
-    SALT: "bigint",
+    **dict.fromkeys(_TEAM_OF.values(), "string"),
+    **{team + SALT: "bigint" for team in _TEAM_OF.values()},
 }
 _RATING = {"team_id": "string", "rating": "double", SALTS: "bigint"}
 
@@ -56,57 +63,58 @@ def elo_ratings(games: DataFrame, rule: EloRule = STANDARD_ELO) -> DataFrame:
 
 def _play_all_weeks(games: DataFrame, rule: EloRule) -> DataFrame:
     spark = games.sparkSession
-    sides_folder, ratings_folder = new_scratch_folder(spark), new_scratch_folder(spark)
+    games_folder, ratings_folder = new_scratch_folder(spark), new_scratch_folder(spark)
     weeks = sorted(games.select("season", "week").distinct().collect())
-    sides = _sides_by_step(games, weeks)
+    games = _games_by_step(games, weeks)
 
-    busiest_week = salts_for(spark, F.max("count"))
-    teams = sides.groupBy("team_id", "step").count().groupBy("team_id").agg(busiest_week)
+    sides = games.select("step", F.explode(F.array(*_TEAM_OF.values())).alias("team_id"))
+    heavy = stage(heavy_keys(sides, ["team_id"], within="step"))
+    teams = with_salts(sides.select("team_id").distinct(), heavy, ["team_id"])
     teams = teams.withColumn("rating", F.lit(float(rule.initial_rating)))
     teams.write.parquet(child(ratings_folder, "step=0"))
-    stored_sides, stored_ratings = spark.read.schema(ddl(_SIDE)), spark.read.schema(ddl(_RATING))
-    teams = stored_ratings.parquet(child(ratings_folder, "step=0"))
-    sides = with_own_salts(sides, teams, ["team_id"], spread_by=["game_id"])
-    sides.hint("rebalance", "step").write.parquet(sides_folder, mode="append", partitionBy="step")
+    salted = with_salt_per_key(games, heavy, list(_TEAM_OF.values()), spread_by=["game_id"])
+    salted.hint("rebalance", "step").write.parquet(
+        games_folder, mode="append", partitionBy="step", compression=COMPRESSION
+    )
 
+    stored_games, stored_ratings = spark.read.schema(ddl(_GAME)), spark.read.schema(ddl(_RATING))
     home_change = rule.k_factor * (F.col("result") - rule.expected_home())
-    changes = F.stack(F.lit(2), "home_team", home_change, "away_team", -home_change)
+    changes = F.stack(F.lit(2), _TEAM_OF["home"], home_change, _TEAM_OF["away"], -home_change)
     moved = (F.max("rating") + F.zeroifnull(F.avg("change"))).alias("rating")
     for step in range(len(weeks) - 1):
         ratings = stored_ratings.parquet(child(ratings_folder, f"step={step}"))
-        rated = _rated_games(stored_sides.parquet(child(sides_folder, f"step={step}")), ratings)
+        rated = _rated_games(stored_games.parquet(child(games_folder, f"step={step}")), ratings)
         (
             rated.select(changes.alias("team_id", "change"))
             .unionByName(ratings, allowMissingColumns=True)
             .groupBy("team_id")
             .agg(moved, F.max(SALTS).alias(SALTS))
-            .write.parquet(child(ratings_folder, f"step={step + 1}"))
+            .write.parquet(child(ratings_folder, f"step={step + 1}"), compression=COMPRESSION)
         )
 
-    all_sides = spark.read.schema(ddl({**_SIDE, "step": "int"})).parquet(sides_folder)
+    all_games = spark.read.schema(ddl({**_GAME, "step": "int"})).parquet(games_folder)
     all_ratings = spark.read.schema(ddl({**_RATING, "step": "int"})).parquet(ratings_folder)
-    return _rated_games(all_sides, all_ratings, "step").select(
+    return _rated_games(all_games, all_ratings, "step").select(
         "game_id", "home_rating", "away_rating", rule.expected_home().alias("expected_home")
     )
 
 
-def _sides_by_step(games: DataFrame, weeks: list[tuple[int, int]]) -> DataFrame:
-    """Both sides of each game, with the home ``result`` and the week's number as ``step``."""
+def _games_by_step(games: DataFrame, weeks: list[tuple[int, int]]) -> DataFrame:
+    """Each game with its teams, the home ``result`` and the week's number as ``step``."""
     steps = [(*week, step) for step, week in enumerate(weeks)]
     # The calendar has one row per week, however many games there are.
     calendar = literal_table(games.sparkSession, _CALENDAR, steps)
+    teams = (F.col(f"{side}_team").alias(team) for side, team in _TEAM_OF.items())
     result = ((F.signum(home_margin()) + 1) / 2).alias("result")
-    return with_both_sides(games.join(F.broadcast(calendar), ["season", "week"])).select(
-        "step", "game_id", own_value("team").alias("team_id"), "is_home", result
-    )
-
-
-def _rated_games(sides: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
-    """One row per game with both teams and their ratings, from a single join."""
-    both_sides = [
-        F.expr(f"max({column}) FILTER (WHERE is_home = {is_home}) AS {side}_{name}")
-        for side, is_home in (("home", 1), ("away", 0))
-        for name, column in (("team", "team_id"), ("rating", "rating"))
-    ]
-    rated = sides.join(for_every_salt(ratings), [*keys, "team_id", SALT])
-    return rated.groupBy("game_id", "result").agg(*both_sides)
+    dated = games.join(F.broadcast(calendar), ["season", "week"])
+    return dated.select("step", "game_id", *teams, result)
+
+
+def _rated_games(games: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
+    """Add both teams' ratings to each game."""
+    # One week looks small enough to broadcast, but all weeks together are the whole table.
+    salted = for_every_salt(ratings).select(*keys, "team_id", SALT, "rating").hint("merge")
+    for side, team in _TEAM_OF.items():
+        on = [*keys, team, team + SALT]
+        games = games.join(salted.toDF(*on, f"{side}_rating"), on)
+    return games

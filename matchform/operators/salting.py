@@ -5,6 +5,7 @@ repeated for each salt. The join is then on the key and the salt.
 """
 
 from collections.abc import Sequence
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ MAX_HEAVY_KEYS = 10_000
 SALT, SALTS = "_salt", "_salts"
 
 _ROWS_PER_SALT = 64
-_KEY_HASH, _WANTED = "_key_hash", "_wanted"
+_KEY_HASH = "_key_hash"
 
 
 def salted_join(
@@ -37,13 +38,17 @@ def salted_join(
     return dealt.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
-def with_own_salts(
-    rows: DataFrame, salts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+def with_salt_per_key(
+    rows: DataFrame, heavy: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Give each row its ``SALT`` once, for many joins. ``salts`` has every key's ``SALTS``."""
-    wanted = salts.select(*keys, F.col(SALTS).alias(_WANTED))
-    joined = salted_join(rows, wanted, keys, spread_by)
-    return _deal_out(joined.withColumnRenamed(_WANTED, SALTS), spread_by)
+    """Salt rows once for many joins on each of several ``keys``, as the columns ``key + SALT``."""
+    for key in keys:
+        rows = with_salts(rows, heavy, [key]).withColumnRenamed(SALTS, key + SALTS)
+    counts = [key + SALTS for key in keys]
+    # A draw below the product of the counts leaves an even remainder by each of them.
+    dealt = _deal_out(rows.withColumn(SALTS, prod(map(F.col, counts))), spread_by)
+    salts = {key + SALT: F.pmod(SALT, key + SALTS) for key in keys}
+    return dealt.withColumns(salts).drop(SALT, *counts)
 
 
 def salts_for(spark: SparkSession, rows_n: Column) -> Column:
@@ -52,12 +57,19 @@ def salts_for(spark: SparkSession, rows_n: Column) -> Column:
     return F.least(F.ceil(rows_n / _ROWS_PER_SALT), F.lit(partitions)).alias(SALTS)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the most frequent keys, each with its ``SALTS``."""
+def heavy_keys(rows: DataFrame, keys: Sequence[str], within: str | None = None) -> DataFrame:
+    """The hashes of the most frequent keys, each with its ``SALTS``.
+
+    With ``within``, a key counts by the most rows that it has for one value of that column.
+    """
+    key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
+    if within is None:
+        counts = rows.groupBy(key_hash).count()
+    else:
+        parts = rows.groupBy(key_hash, within).count()
+        counts = parts.groupBy(_KEY_HASH).agg(F.max("count").alias("count"))
     return (
-        rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-        .count()
-        .where(F.col("count") > _ROWS_PER_SALT)
+        counts.where(F.col("count") > _ROWS_PER_SALT)
         .orderBy(F.desc("count"), _KEY_HASH)
         .limit(MAX_HEAVY_KEYS)
         .select(_KEY_HASH, salts_for(rows.sparkSession, F.col("count")))

@@ -7,6 +7,7 @@ from matchform.schemas import GAMES
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.made_up import THREE_TEAMS, games_of, listing
+from tests.watch import written_plans
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,14 @@ def test_margin_ratings_of_a_season_of_ties_are_zero(spark):
 def test_margin_ratings_never_return_an_unfinished_solution(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         margin_ratings(games_of(spark, THREE_TEAMS), max_iterations=1)
+
+
+def test_elo_never_broadcasts_the_ratings_or_games_of_a_week(spark):
+    games = games_of(spark, THREE_TEAMS)
+
+    with written_plans() as plans:
+        elo_ratings(games)
+
+    rating_plans = [plan for plan in plans if "home_rating" in plan]
+    assert len(rating_plans) == 6
+    assert not any("Broadcast" in plan for plan in rating_plans)
