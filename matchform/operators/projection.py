@@ -5,15 +5,24 @@ teams, so the season is played out many times. A game's outcome in a trial is a
 which both its sides agree on without meeting, and which no retry or partitioning changes.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.operators.history import own_value, stack_sides, with_both_sides
-from matchform.operators.salting import salted_join
+from matchform.operators.salting import (
+    SALT,
+    SALTS,
+    for_every_salt,
+    heavy_keys,
+    salted_join,
+    with_salts,
+)
 from matchform.sources.scratch import stage
 
-# Rows are shuffled once per batch of trials, and multiplied only inside the task that gets them.
-_TRIALS_PER_BATCH = 64
+# The trials of a batch are columns of one row, few enough for Spark to compile into one loop.
+_TRIALS_PER_BATCH = 32
 _DRAWS = 1 << 32
 
 
@@ -53,25 +62,42 @@ def project_season(
 
 def _title_shares(entries: DataFrame, trials: int) -> DataFrame:
     """The share of the trials that each team wins, for teams that win any."""
-    batches = F.sequence(F.lit(0), F.lit(trials - 1), F.lit(_TRIALS_PER_BATCH))
-    batch_end = F.least(F.col("batch") + _TRIALS_PER_BATCH, F.lit(trials)) - 1
-    home_wins = F.pmod(F.xxhash64("game", "trial"), F.lit(_DRAWS)) < F.col("probability") * _DRAWS
-    is_won = home_wins == (F.col("is_home") == 1)
-    contest = ["team_division", "batch", "trial"]
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    standings = (
-        entries.withColumn("batch", F.explode(batches))
-        .repartition(partitions, "team_division", "batch")
-        .withColumn("trial", F.explode(F.sequence("batch", batch_end)))
-        .groupBy(*contest, "team_id")
-        .agg((F.sum("wins_n") + F.count_if(is_won)).alias("wins_n"))
-    )
+    contest, offsets = ["team_division", SALT, "batch"], range(_TRIALS_PER_BATCH)
+    wins = []
+    for offset in offsets:
+        draw = F.xxhash64("game", F.col("batch") + offset).bitwiseAND(_DRAWS - 1)
+        is_won = (draw < F.col("probability") * _DRAWS).eqNullSafe(F.col("is_home") == 1)
+        won = (F.col("is_home").isNotNull() & is_won).cast("bigint")
+        wins.append(F.sum(F.col("wins_n") + won).alias(f"wins_{offset}"))
+    standings = _in_batches(entries, trials).groupBy(*contest, "team_id").agg(*wins)
+
     rivals = Window.partitionBy(*contest)
-    leaders = standings.withColumn("place", F.rank().over(rivals.orderBy(F.desc("wins_n"))))
-    share = (1 / F.count("*").over(rivals)).cast("decimal(28, 24)")
+    leads = (F.col(f"wins_{offset}") == F.max(f"wins_{offset}").over(rivals) for offset in offsets)
+    placed = standings.select(*contest, "team_id", F.array(*leads).alias("leads"))
+    leads = (F.col("leads")[offset] for offset in offsets)
+    leaders = F.array(*(F.when(lead, F.count_if(lead).over(rivals)) for lead in leads))
+    share = (1 / F.col("leaders_n")).cast("decimal(25, 24)") * F.col("count").cast("int")
     return (
-        leaders.where(F.col("place") == 1)
-        .withColumn("share", share)
+        placed.withColumn("leaders", leaders)
+        .select("team_id", "batch", F.posexplode("leaders").alias("offset", "leaders_n"))
+        .where(F.col("leaders_n").isNotNull() & (F.col("batch") + F.col("offset") < trials))
+        .groupBy("team_id", "leaders_n")
+        .count()
         .groupBy("team_id")
-        .agg((F.sum("share").cast("double") / trials).alias("division_win_prob"))
+        .agg((F.sum(share).cast("double") / trials).alias("division_win_prob"))
     )
+
+
+def _in_batches(entries: DataFrame, trials: int) -> DataFrame:
+    """Each entry once per ``batch`` of trials, multiplied only inside the task that gets it.
+
+    A division goes to one task, unless it is so large that several share out its batches.
+    """
+    division, batches_n = ["team_division"], ceil(trials / _TRIALS_PER_BATCH)
+    salts = F.least(SALTS, F.lit(batches_n)).cast("int")
+    salted = with_salts(entries, heavy_keys(entries, division), division)
+    salted = salted.withColumns({SALTS: salts, "stride": salts * _TRIALS_PER_BATCH})
+    batches = F.sequence(F.col(SALT) * _TRIALS_PER_BATCH, F.lit(trials - 1), "stride")
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = for_every_salt(salted).repartition(partitions, *division, SALT)
+    return spread.withColumn("batch", F.explode(batches))

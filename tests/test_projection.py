@@ -7,7 +7,7 @@ from pytest import approx
 from matchform.operators.projection import project_season
 from matchform.plans import models
 from matchform.sources.literal import literal_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.made_up import games_of, listing
 
 GAME = dict.fromkeys(["game_id", "home_team", "away_team"], "string")
@@ -60,3 +60,24 @@ def test_every_division_has_one_title_to_share(spark, small_folder):
     assert list(titles) == approx([1] * len(titles), abs=1e-9)
     wins_to_come = projection.expected_wins.sum() - projection.wins_n.sum()
     assert wins_to_come == approx(projection.remaining_n.sum() / 2)
+
+
+def test_batched_trials_of_a_large_division_equal_trials_played_one_by_one(spark):
+    trials, hosts = 70, [f"T{n}" for n in range(9)]
+    remaining = [(str(n), hosts[n % 9], "POOL", 0.5) for n in range(135)]
+    forecasts = literal_table(spark, FORECAST, remaining)
+    teams = literal_table(spark, TEAM, [(host, "N") for host in hosts])
+    games = games_of(spark, [listing(2024, 1, None, "T0", "POOL", (1, 1))])
+    played = forecasts.selectExpr("*", f"explode(sequence(0, {trials - 1})) AS trial")
+    won = played.where(f"pmod(xxhash64(xxhash64(42, game_id), trial), {2**32}) < {2**31}")
+    wins, chances = Counter((row.trial, row.home_team) for row in won.collect()), Counter()
+    for trial in range(trials):
+        most = max(wins[trial, host] for host in hosts)
+        leaders = [host for host in hosts if wins[trial, host] == most]
+        chances.update(dict.fromkeys(leaders, 1 / len(leaders) / trials))
+
+    projection = project_season(games, forecasts, teams, trials)
+
+    assert "trial#" not in physical_plan(projection)
+    projected = {row.team_id: row.division_win_prob for row in projection.collect()}
+    assert [projected[host] for host in hosts] == approx([chances[host] for host in hosts])
