@@ -24,9 +24,11 @@ from matchform.operators.history import (
 )
 from matchform.operators.lookback import Total, look_back
 from matchform.operators.matchups import attach_form
+from matchform.operators.prefilter import likely_among
 from matchform.operators.salting import salted_join
 from matchform.schemas import FEATURES, FIXTURE, GAMES, SIDE
 from matchform.seasons import SEASONS
+from matchform.sources.folders import COMPRESSION
 from matchform.sources.scratch import stage
 
 _FIXTURE_SIDE = ["fixture", "is_home"]
@@ -36,7 +38,8 @@ def split_schedule(
     listings: DataFrame, seasons: Sequence[int] = SEASONS
 ) -> tuple[DataFrame, DataFrame]:
     """The completed games and the upcoming ones, from a single pass over the schedule."""
-    listed = stage(latest_listings(listings, seasons, need_result=False).select(*GAMES))
+    listed = latest_listings(listings, seasons, need_result=False).select(*GAMES)
+    listed = stage(listed, compression=COMPRESSION)
     return listed.where(has_result()), listed.where(~has_result())
 
 
@@ -60,7 +63,8 @@ def attach_form_as_of(
     timeline = histories.unionByName(asking, allowMissingColumns=True)
     is_played, increments = F.col("fixture").isNull(), full_increments(histories)
     totals = {name: Total(F.when(is_played, value)) for name, value in increments.items()}
-    counted = stage(look_back(timeline, team, [*game_order(), "fixture"], totals))
+    counted = look_back(timeline, team, [*game_order(), "fixture"], totals)
+    counted = stage(counted, compression=COMPRESSION)
 
     game_no = F.col("games_played_before") + carried_totals(histories)["games_played_before"]
     played = counted.where(is_played).select(*SIDE, *views, game_no.alias("game_no"))
@@ -69,9 +73,10 @@ def attach_form_as_of(
         .withColumn("game_no", F.explode("recent_game_nos"))
         .select(*_FIXTURE_SIDE, *totals, *team, "game_no", F.col("gameday").alias("day"))
     )
+    recent = likely_among(played.drop("is_home"), wanted, [*team, "game_no"])
     # All coming games of a pooled team ask for the same few rows.
     form = (
-        salted_join(wanted, played.drop("is_home"), [*team, "game_no"], ["fixture"], "left")
+        salted_join(wanted, recent, [*team, "game_no"], ["fixture"], "left")
         .groupBy(*_FIXTURE_SIDE, *totals, "day")
         .agg(
             *(F.sum(column).alias(name) for name, column in RECENT_TOTALS.items()),
@@ -97,5 +102,6 @@ def _leave_out_own_result(sides: DataFrame, played: DataFrame, keys: Sequence[st
     # Counting back from the latest game, the numbers step over that of the own result.
     numbers = [earlier_n - age for age in range(1, RECENT_GAMES + 1)]
     recent = [F.when(holds_own & (no <= own_no), no - 1).otherwise(no) for no in numbers]
-    matched = salted_join(sides, played.select(*keys, own.alias("own")), keys, ["fixture"], "left")
+    results = likely_among(played, sides, keys).select(*keys, own.alias("own"))
+    matched = salted_join(sides, results, keys, ["fixture"], "left")
     return matched.withColumns({**totals, "recent_game_nos": F.array(*recent)})
