@@ -37,3 +37,21 @@ def test_a_sliced_window_shuffles_no_copies_of_its_values(spark, awkward_folder)
     (shuffled,) = (columns for columns in shuffled_columns(team_games) if "_lent" in columns)
 
     assert shuffled - set(team_games.columns) == {"_slice", "_lent"}
+
+
+def test_a_staged_frame_stores_totals_and_reads_as_the_frame(spark, awkward_folder):
+    staged = inputs.staged_frame(spark, awkward_folder)
+
+    stored = spark.read.parquet(*staged.inputFiles()).columns
+
+    assert not {"home_pregame_win_pct", "pregame_win_pct_diff"} & set(stored)
+    assert_same_rows(staged, inputs.frame(spark, awkward_folder), tolerance=0)
+
+
+def test_histories_are_thinned_before_fixtures_are_joined_to_them(spark):
+    games = games_of(spark, THREE_TEAMS)
+
+    with written_plans() as plans:
+        stage(upcoming_matchups(games.where("season = 2022"), games.where("season = 2023")))
+
+    assert ["bit_or" in plan for plan in plans] == [False, True, True]
