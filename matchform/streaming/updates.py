@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchform.functions.market import spread_bucket
 from matchform.jobs.maintain import merge_updates
 from matchform.operators.history import condense, current_form, stack_sides
+from matchform.operators.prefilter import likely_among
 from matchform.operators.salting import salted_join
 from matchform.operators.updates import feed_activity, game_changes
 from matchform.schemas import (
@@ -106,11 +107,13 @@ class TeamForm(StreamingJob):
         changes = game_changes(updates, self.seasons).select(*self.scores.schema, REMOVED)
         changes = stage(self.scores.deciding(changes))
         touched = self.scores.partitions_of(changes)
-        replaced = self.scores.read(touched).join(changes, "game_id", "left_semi")
+        replaced = likely_among(self.scores.read(touched), changes, ["game_id"])
+        replaced = replaced.join(changes, "game_id", "left_semi")
         affected = _sides_by_stretch(replaced.unionByName(changes.drop(REMOVED)))
         affected = stage(affected.select(*_PART_KEY).distinct())
 
         sides = _sides_by_stretch(self.scores.preview(changes, touched))
+        sides = likely_among(sides, affected, _PART_KEY)
         sides = stage(salted_join(sides, affected, _PART_KEY, ["game_id"], "left_semi"))
         parts = affected.join(_form_parts(sides), _PART_KEY, "left")
         self.parts.merge(parts.withColumn(REMOVED, F.col("sides").isNull()))

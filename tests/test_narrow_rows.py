@@ -55,3 +55,10 @@ def test_histories_are_thinned_before_fixtures_are_joined_to_them(spark):
         stage(upcoming_matchups(games.where("season = 2022"), games.where("season = 2023")))
 
     assert ["bit_or" in plan for plan in plans] == [False, True, True]
+
+
+def test_live_form_thins_stored_scores_before_joining_a_batch_to_them(spark, awkward_folder):
+    with written_plans() as plans:
+        streams.stream_team_form(spark, awkward_folder)
+
+    assert sum("bit_or" in plan for plan in plans) == 2
