@@ -34,7 +34,7 @@ def training_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """All splits with their gaps filled by the training medians, as the forest sees them."""
-    rows = inputs.staged_frame(spark, folder)
+    rows = inputs.compact_frame(spark, folder)
     preparation = FeaturePreparer().fit(rows.where(in_split(TRAIN)))
     filled = rows.withColumns({**preparation.columns(), "imputed_n": preparation.filled_count()})
     return filled.select("game_id", "split", LABEL, *FEATURES, "imputed_n")
@@ -42,7 +42,7 @@ def impute_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """All splits filled, centred and scaled by training statistics, for the logistic model."""
-    rows = inputs.staged_frame(spark, folder)
+    rows = inputs.compact_frame(spark, folder)
     preparation = FeaturePreparer(standardize=True).fit(rows.where(in_split(TRAIN)))
     return rows.withColumns(preparation.columns()).select("game_id", "split", LABEL, *FEATURES)
 

@@ -222,7 +222,7 @@ def recent_form_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The label and each slot of the feature vector, exactly as the forest receives them."""
-    frame = inputs.staged_frame(spark, folder)
+    frame = inputs.compact_frame(spark, folder)
     preparation = FeaturePreparer().fit(frame.where(in_split(TRAIN)))
     slots = F.posexplode(vector_to_array(F.col(FEATURE_VECTOR))).alias("slot", "value")
     return preparation.transform(frame).select("game_id", "split", LABEL, slots)

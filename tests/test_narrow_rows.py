@@ -40,7 +40,7 @@ def test_a_sliced_window_shuffles_no_copies_of_its_values(spark, awkward_folder)
 
 
 def test_a_staged_frame_stores_totals_and_reads_as_the_frame(spark, awkward_folder):
-    staged = inputs.staged_frame(spark, awkward_folder)
+    staged = inputs.compact_frame(spark, awkward_folder)
 
     stored = spark.read.parquet(*staged.inputFiles()).columns
 
