@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchform.operators.history import condense, stack_sides
+from matchform.operators.history import condense_before, stack_sides
 from matchform.operators.salting import salted_join
 from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import is_upsert, usable_updates
@@ -76,13 +76,8 @@ class WinProbability(StreamingJob):
 
     def _by_season(self, sides: DataFrame) -> DataFrame:
         """For each season, as ``as_of``: its own sides and the condensed ones before it."""
-        earlier = (
-            condense(sides.withColumn("as_of", F.col("season")), ["as_of"])
-            .withColumn("as_of", F.explode(F.lit(list(self.seasons))))
-            .where(F.col("as_of") > F.col("season"))
-        )
         own = sides.withColumn("as_of", F.col("season"))
-        return condense(earlier, ["as_of"]).unionByName(own, allowMissingColumns=True)
+        return condense_before(sides, self.seasons).unionByName(own, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
         return self.scores.read().select(*WIN_PROBABILITIES)
