@@ -16,11 +16,13 @@ from matchform.functions.games import game_order, has_result
 from matchform.operators.games import latest_listings
 from matchform.operators.history import condense, stack_sides
 from matchform.operators.per_key import last_per_key
+from matchform.operators.prefilter import likely_among, split_among
 from matchform.operators.salting import salted_join
 from matchform.operators.upcoming import attach_form_as_of
 from matchform.operators.updates import is_upsert, reports_result, usable_updates
 from matchform.schemas import FEATURES, FIXTURE, GAMES, UPDATE_VERSION
 from matchform.seasons import DEFAULT_SPLIT, SEASONS
+from matchform.sources.folders import COMPRESSION
 from matchform.sources.scratch import stage
 
 _KNOWN = ["known_from", "known_until"]
@@ -37,7 +39,7 @@ def game_day_features(
     Days after that of the feed's first message are replayed, and a game that was moved may appear
     on several. ``label`` is its final outcome, null if it ends up without one.
     """
-    versions = stage(_game_versions(listings, updates, seasons))
+    versions = stage(_game_versions(listings, updates, seasons), compression=COMPRESSION)
     feed_start = updates.agg(F.min("received_at").cast("date")).first()[0] or date.max
     day = F.col("gameday")
     is_replayed = (day > feed_start) & (F.col("week") >= first_week) & _is_known_on(day)
@@ -45,9 +47,10 @@ def game_day_features(
         {"as_of": day, "game_and_day": F.concat_ws("@", "game_id", day)}
     )
     results = versions.where(reports_result())
-    histories = stage(_histories_as_known(stack_sides(results, keep=_KNOWN), fixtures))
+    histories = _histories_as_known(stack_sides(results, keep=_KNOWN), fixtures, seasons)
+    histories = stage(histories, compression=COMPRESSION)
     features = attach_form_as_of(fixtures, histories, key="game_and_day", views=["as_of"])
-    final = results.where(F.col("known_until").isNull())
+    final = likely_among(results.where(F.col("known_until").isNull()), fixtures, ["game_id"])
     labels = final.select("game_id", F.col("home_win").alias("label"))
     return features.join(labels, "game_id", "left").select(*FIXTURE, *FEATURES, "label")
 
@@ -56,25 +59,28 @@ def _game_versions(listings: DataFrame, updates: DataFrame, seasons: Sequence[in
     """Whatever decided a game from the day ``known_from`` to before ``known_until``; null is open.
 
     Updates are first reduced to one per game and day, which bounds a game's window by the calendar.
+    A game without updates has one version, and as a rule is not shuffled.
     """
     listed = latest_listings(listings, seasons, need_result=False)
     listed = listed.select(*GAMES, F.lit("upsert").alias("change_kind"))
     next_day = F.date_add(F.col("received_at").cast("date"), 1)
     received = usable_updates(updates, seasons).withColumn("known_from", next_day)
     daily = last_per_key(received, ["game_id", "known_from"], list(UPDATE_VERSION))
+    updated, untouched = split_among(listed, received, ["game_id"])
 
     in_time = Window.partitionBy("game_id").orderBy("known_from")
     version = F.struct(*UPDATE_VERSION)
     return (
-        listed.unionByName(daily, allowMissingColumns=True)
+        updated.unionByName(daily, allowMissingColumns=True)
         .withColumn("decides", version == F.max(version).over(in_time))
         .where("decides")
         .withColumn("known_until", F.lead("known_from").over(in_time))
         .select(*GAMES, "change_kind", *_KNOWN)
+        .unionByName(untouched, allowMissingColumns=True)
     )
 
 
-def _histories_as_known(sides: DataFrame, fixtures: DataFrame) -> DataFrame:
+def _histories_as_known(sides: DataFrame, fixtures: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """For each day ``as_of`` on which a team has a fixture, its sides that were known by then."""
     position = F.struct(*game_order())
     calendar = stage(
@@ -82,10 +88,19 @@ def _histories_as_known(sides: DataFrame, fixtures: DataFrame) -> DataFrame:
         .groupBy("team_id")
         .agg(F.min(position).alias("first_fixture"), F.collect_set("gameday").alias("days"))
     )
-    sides = stage(salted_join(sides, calendar.drop("days"), ["team_id"], ["game_id"]))
-    is_constant = F.coalesce(*_KNOWN).isNull() & (position < F.col("first_fixture"))
-    varying = sides.where(~is_constant).drop("first_fixture")
-    kept = stage(condense(sides.where(is_constant)).unionByName(varying, allowMissingColumns=True))
+    replayed = calendar.withColumn("season", F.explode(F.lit(list(seasons)))).where(
+        F.col("season") >= F.col("first_fixture.season")
+    )
+    # Seasons before that of a team's first fixture need no join to be known to precede it.
+    always_known = F.coalesce(*_KNOWN).isNull()
+    late, early = split_among(sides.where(always_known), replayed, ["team_id", "season"])
+    late = late.unionByName(sides.where(~always_known))
+    late = salted_join(late, calendar.drop("days"), ["team_id"], ["game_id"])
+    late = stage(late, compression=COMPRESSION)
+    is_constant = always_known & (position < F.col("first_fixture"))
+    constant = early.unionByName(late.where(is_constant).drop("first_fixture"))
+    varying = late.where(~is_constant).drop("first_fixture")
+    kept = stage(condense(constant).unionByName(varying, allowMissingColumns=True))
     return (
         salted_join(kept, calendar.select("team_id", "days"), ["team_id"], ["game_id"])
         .withColumn("as_of", F.explode("days"))
