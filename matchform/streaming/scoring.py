@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchform.ml.training import load_model
 from matchform.operators.history import condense_before, stack_sides
 from matchform.operators.salting import salted_join
 from matchform.operators.upcoming import attach_form_as_of
@@ -52,7 +53,7 @@ class WinProbability(StreamingJob):
 
     @cached_property
     def model(self) -> PipelineModel:
-        return PipelineModel.load(self.model_folder)
+        return load_model(self.model_folder)
 
     def writer(self) -> DataStreamWriter:
         if not self.history.exists():
